@@ -9,8 +9,10 @@ checkpoint root (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crease.plans import gold, refresh, silver
+from crease.plans import corrections, gold, innings, official, quality, refresh, registry, seasons, silver, teams
+from crease.operators.ranking import top_with_ties
 from crease.session import scratch_folder
 from crease.sources import storage
 from crease.sources.tables import read_raw
@@ -136,3 +138,225 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.medallion_refresh(spark, root, scratch_folder(spark, "medallion-refresh"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def load_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_duplicates_report(read_raw(spark, root, "cricket_matches"), read_raw(spark, root, "deliveries"))
+
+
+def delivery_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Rule breaks of the landed balls, also written to a quarantine table read back here."""
+    return _quarantined(spark, quality.delivery_rule_breaks(read_raw(spark, root, "deliveries")), "deliveries")
+
+
+def match_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Rule breaks of the landed match rows, also written to a quarantine table read back here."""
+    return _quarantined(spark, quality.match_rule_breaks(read_raw(spark, root, "cricket_matches")), "matches")
+
+
+def _quarantined(spark: SparkSession, breaks: DataFrame, table: str) -> DataFrame:
+    store = scratch_folder(spark, f"{table}-validation")
+    storage.overwrite_table(breaks, store, "quarantine", f"{table}_rule_breaks")
+    return storage.read_table(spark, store, "quarantine", f"{table}_rule_breaks")
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.referential_integrity_report(
+        read_raw(spark, root, "cricket_matches"), read_raw(spark, root, "deliveries"),
+        read_raw(spark, root, "ball_feed"), read_raw(spark, root, "match_corrections"))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile({name: read_raw(spark, root, name) for name in RAW_TABLE_NAMES})
+
+
+def result_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.result_consistency_check(latest_matches(spark, root), dedup_deliveries(spark, root))
+
+
+# ---------------------------------------------------------------- registers and corrections
+
+
+def venue_canonicalize(spark: SparkSession, root: str) -> DataFrame:
+    return registry.venue_canonicalize(read_raw(spark, root, "cricket_matches"), read_raw(spark, root, "venues"))
+
+
+def player_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return registry.player_name_resolution(read_raw(spark, root, "deliveries"), read_raw(spark, root, "players"))
+
+
+def match_corrections_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge corrections into a stored copy of the latest match table; unknown-match changes are set aside."""
+    store = scratch_folder(spark, "corrections-merge")
+    changes = read_raw(spark, root, "match_corrections")
+    storage.overwrite_table(latest_matches(spark, root), store, "silver", "matches")
+    current = storage.read_table(spark, store, "silver", "matches")
+    storage.overwrite_table(corrections.unknown_changes(current, changes), store, "quarantine", "match_corrections")
+    storage.overwrite_table(corrections.match_corrections_merge(current, changes), store, "silver", "matches_merged")
+    return storage.read_table(spark, store, "silver", "matches_merged")
+
+
+def match_result_history(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.match_result_history(latest_matches(spark, root), read_raw(spark, root, "match_corrections"))
+
+
+# ---------------------------------------------------------------- innings
+
+
+def innings_totals(spark: SparkSession, root: str) -> DataFrame:
+    return innings.innings_totals(dedup_deliveries(spark, root))
+
+
+def score_progression(spark: SparkSession, root: str) -> DataFrame:
+    return innings.score_progression(dedup_deliveries(spark, root))
+
+
+def fall_of_wickets(spark: SparkSession, root: str) -> DataFrame:
+    return innings.fall_of_wickets(dedup_deliveries(spark, root))
+
+
+def chase_state(spark: SparkSession, root: str) -> DataFrame:
+    return innings.chase_state(latest_matches(spark, root), dedup_deliveries(spark, root))
+
+
+def partnerships_by_wicket(spark: SparkSession, root: str) -> DataFrame:
+    return innings.partnerships_by_wicket(dedup_deliveries(spark, root))
+
+
+def milestone_balls(spark: SparkSession, root: str) -> DataFrame:
+    return innings.milestone_balls(dedup_deliveries(spark, root))
+
+
+def hat_tricks(spark: SparkSession, root: str) -> DataFrame:
+    return innings.hat_tricks(dedup_deliveries(spark, root))
+
+
+def super_over_summary(spark: SparkSession, root: str) -> DataFrame:
+    return innings.super_over_summary(dedup_deliveries(spark, root), latest_matches(spark, root))
+
+
+# ---------------------------------------------------------------- standard scoring
+
+
+def official_batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return official.official_batting_scorecard(dedup_deliveries(spark, root))
+
+
+def official_bowling_figures(spark: SparkSession, root: str) -> DataFrame:
+    return official.official_bowling_figures(dedup_deliveries(spark, root))
+
+
+def career_batting(spark: SparkSession, root: str) -> DataFrame:
+    return official.career_batting(official_batting_scorecard(spark, root))
+
+
+def career_bowling(spark: SparkSession, root: str) -> DataFrame:
+    return official.career_bowling(official_bowling_figures(spark, root))
+
+
+def batter_vs_bowler(spark: SparkSession, root: str) -> DataFrame:
+    return official.batter_vs_bowler(dedup_deliveries(spark, root))
+
+
+def highest_individual_scores(spark: SparkSession, root: str) -> DataFrame:
+    return official.highest_individual_scores(official_batting_scorecard(spark, root), latest_matches(spark, root))
+
+
+def batter_form_rolling(spark: SparkSession, root: str) -> DataFrame:
+    return official.batter_form_rolling(official_batting_scorecard(spark, root), latest_matches(spark, root))
+
+
+def player_profile(spark: SparkSession, root: str) -> DataFrame:
+    return official.player_profile(read_raw(spark, root, "players"), player_name_resolution(spark, root),
+                                   career_batting(spark, root), career_bowling(spark, root))
+
+
+def highest_team_totals(spark: SparkSession, root: str) -> DataFrame:
+    totals = innings_totals(spark, root).where(F.col("inning").isin(1, 2))
+    top = top_with_ties(totals, "runs", 20)
+    return top.select(F.col("rank").cast("int"), "match_id", "inning", "batting_team", "bowling_team", "runs",
+                      "wickets", "overs")
+
+
+# ---------------------------------------------------------------- seasons
+
+
+def _season_balls(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.with_season(dedup_deliveries(spark, root), latest_matches(spark, root))
+
+
+def dot_ball_stats(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.dot_ball_stats(_season_balls(spark, root))
+
+
+def boundary_percentage(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.boundary_percentage(_season_balls(spark, root))
+
+
+def extras_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.extras_breakdown(_season_balls(spark, root))
+
+
+def dismissal_kind_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.dismissal_kind_breakdown(_season_balls(spark, root))
+
+
+def season_runs_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.season_runs_rollup(_season_balls(spark, root))
+
+
+def phase_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.phase_pivot(_season_balls(spark, root))
+
+
+def top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.top_run_scorers(_season_balls(spark, root))
+
+
+def top_wicket_takers(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.top_wicket_takers(_season_balls(spark, root))
+
+
+def nationality_splits(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.nationality_splits(_season_balls(spark, root), player_name_resolution(spark, root),
+                                      read_raw(spark, root, "players"))
+
+
+def umpire_appearances(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.umpire_appearances(latest_matches(spark, root))
+
+
+def player_of_match_awards(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.player_of_match_awards(latest_matches(spark, root))
+
+
+# ---------------------------------------------------------------- teams and grounds
+
+
+def points_table_nrr(spark: SparkSession, root: str) -> DataFrame:
+    return teams.points_table_nrr(latest_matches(spark, root), innings_totals(spark, root))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return teams.head_to_head(latest_matches(spark, root))
+
+
+def winning_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return teams.winning_streaks(latest_matches(spark, root))
+
+
+def close_finishes(spark: SparkSession, root: str) -> DataFrame:
+    return teams.close_finishes(latest_matches(spark, root), innings_totals(spark, root))
+
+
+def venue_chasing_record(spark: SparkSession, root: str) -> DataFrame:
+    matches = latest_matches(spark, root)
+    canonical = registry.venue_canonicalize(read_raw(spark, root, "cricket_matches"), read_raw(spark, root, "venues"))
+    return teams.venue_chasing_record(matches, canonical, innings_totals(spark, root))
+
+
+def player_team_spells(spark: SparkSession, root: str) -> DataFrame:
+    return teams.player_team_spells(dedup_deliveries(spark, root), latest_matches(spark, root))
