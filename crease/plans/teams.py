@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import balls_quota, count_where, pct
+from crease.operators.joins import join_on_group_keys
 from crease.plans.innings import INNINGS_TOTALS_SQL
 from crease.plans.registry import VENUE_CANONICALIZE_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
@@ -64,7 +65,7 @@ def points_table_nrr(matches: DataFrame, totals: DataFrame) -> DataFrame:
         F.sum(F.when(bowling, c("runs"))).alias("_against_runs"),
         F.sum(F.when(bowling, overs)).alias("_against_overs"))
     nrr = (F.try_divide(c("_for_runs"), c("_for_overs")) - F.try_divide(c("_against_runs"), c("_against_overs")))
-    standings = table.join(rates.select("season", "team", nrr.alias("nrr")), ["season", "team"], "left")
+    standings = join_on_group_keys(table, rates.select("season", "team", nrr.alias("nrr")), ["season", "team"])
     standings = standings.withColumn("points", c("won") * 2 + c("no_result"))
     order = Window.partitionBy("season").orderBy(c("points").desc(), c("nrr").desc_nulls_last())
     return standings.select("season", "team", "played", "won", "lost", "no_result", "points", "nrr",
@@ -100,7 +101,7 @@ def winning_streaks(matches: DataFrame) -> DataFrame:
     longest = runs.groupBy("season", "team").agg(
         F.max(F.when(c("outcome") == "W", c("_len"))).alias("_w"),
         F.max(F.when(c("outcome") == "L", c("_len"))).alias("_l"))
-    joined = counts.join(longest, ["season", "team"], "left")
+    joined = join_on_group_keys(counts, longest, ["season", "team"])
     return joined.select("season", "team", "matches",
                          F.coalesce(c("_w"), F.lit(0)).cast("int").alias("longest_win_streak"),
                          F.coalesce(c("_l"), F.lit(0)).cast("int").alias("longest_loss_streak"))
