@@ -15,7 +15,9 @@ from crease.plans import corrections, gold, innings, official, quality, refresh,
 from crease.operators.ranking import top_with_ties
 from crease.session import scratch_folder
 from crease.sources import storage
-from crease.sources.tables import read_raw
+from crease.sources.tables import raw_path, read_raw
+from crease.streaming import feed
+from crease.streaming import jobs as streams
 
 RAW_TABLE_NAMES = ["cricket_matches", "deliveries", "ball_feed", "match_corrections", "players", "venues"]
 
@@ -360,3 +362,43 @@ def venue_chasing_record(spark: SparkSession, root: str) -> DataFrame:
 
 def player_team_spells(spark: SparkSession, root: str) -> DataFrame:
     return teams.player_team_spells(dedup_deliveries(spark, root), latest_matches(spark, root))
+
+
+# ---------------------------------------------------------------- live feed
+
+
+def _classified_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.classify(read_raw(spark, root, "ball_feed"))
+
+
+def feed_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ball rows of the valid feed messages; malformed ones go to a quarantine table with a reason."""
+    store = scratch_folder(spark, "feed-parse")
+    classified = _classified_feed(spark, root)
+    storage.overwrite_table(feed.quarantined_messages(classified), store, "quarantine", "ball_feed")
+    return feed.valid_messages(classified)
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_event_report(feed.valid_messages(_classified_feed(spark, root)))
+
+
+def live_score(spark: SparkSession, root: str) -> DataFrame:
+    """The live score table as a batch over the whole feed (the stream's final state)."""
+    return feed.live_score(feed.kept_balls(feed.valid_messages(_classified_feed(spark, root), keep_payload=True)))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_reconciliation(live_score(spark, root), dedup_deliveries(spark, root))
+
+
+def live_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.live_score_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "live-score"))
+
+
+def live_over_summary_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.live_over_summary_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "live-overs"))
+
+
+def feed_volume_windows(spark: SparkSession, root: str) -> DataFrame:
+    return streams.feed_volume_windows_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "feed-volume"))
