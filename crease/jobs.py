@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.plans import corrections, gold, innings, official, quality, refresh, registry, seasons, silver, teams
+from crease.plans import (
+    corrections,
+    gold,
+    innings,
+    official,
+    quality,
+    refresh,
+    registry,
+    seasons,
+    silver,
+    summaries,
+    teams,
+)
 from crease.operators.ranking import top_with_ties
 from crease.session import scratch_folder
 from crease.sources import storage
@@ -402,3 +414,31 @@ def live_over_summary_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_volume_windows(spark: SparkSession, root: str) -> DataFrame:
     return streams.feed_volume_windows_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "feed-volume"))
+
+
+# ---------------------------------------------------------------- summaries, samples and exports
+
+
+def approx_distinct_batters(spark: SparkSession, root: str) -> DataFrame:
+    balls = seasons.with_season(dedup_deliveries(spark, root), latest_matches(spark, root), ("venue",))
+    return summaries.approx_distinct_batters(balls)
+
+
+def approx_first_innings_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    firsts = innings_totals(spark, root).where(F.col("inning") == 1)
+    venues = latest_matches(spark, root).select(F.col("id").alias("match_id"), "venue")
+    return summaries.approx_first_innings_quantiles(firsts.join(venues, "match_id", "inner"))
+
+
+def stratified_delivery_sample(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.stratified_delivery_sample(_season_balls(spark, root))
+
+
+def approx_top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.approx_top_run_scorers(summaries.batter_run_summary(dedup_deliveries(spark, root)))
+
+
+def season_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    seasons_of = latest_matches(spark, root).select(F.col("id").alias("match_id"), "season")
+    balls = dedup_deliveries(spark, root).join(seasons_of, "match_id", "left")
+    return summaries.season_partitioned_export(spark, balls, scratch_folder(spark, "season-export"))
