@@ -15,6 +15,7 @@ from crease.plans import (
     corrections,
     gold,
     innings,
+    models,
     official,
     quality,
     refresh,
@@ -442,3 +443,38 @@ def season_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     seasons_of = latest_matches(spark, root).select(F.col("id").alias("match_id"), "season")
     balls = dedup_deliveries(spark, root).join(seasons_of, "match_id", "left")
     return summaries.season_partitioned_export(spark, balls, scratch_folder(spark, "season-export"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def _chase_rows(spark: SparkSession, root: str) -> DataFrame:
+    matches = latest_matches(spark, root)
+    state = innings.chase_state(matches, dedup_deliveries(spark, root))
+    return state.join(matches.select(F.col("id").alias("match_id"), "match_year"), "match_id", "inner")
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the chase model on seasons to 2023 (stored for the live scorer) and score 2024-2026."""
+    model_path = f"{scratch_folder(spark, 'chase-model')}/model"
+    return models.win_probability_model(_chase_rows(spark, root), model_path)
+
+
+def first_innings_projection(spark: SparkSession, root: str) -> DataFrame:
+    matches = latest_matches(spark, root).select(F.col("id").alias("match_id"), "match_year")
+    deliveries = dedup_deliveries(spark, root)
+    states = models.state_after_balls(innings.score_progression(deliveries))
+    totals = innings.innings_totals(deliveries).where(F.col("inning") == 1).select("match_id", "runs")
+    rows = states.join(totals, "match_id", "inner").join(matches, "match_id", "inner")
+    return models.first_innings_projection(rows)
+
+
+def live_win_probability_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the chase model on past seasons, store it, and score live chases ball by ball from the feed."""
+    from pyspark.ml import PipelineModel
+
+    store = scratch_folder(spark, "live-win-probability")
+    models.fit_chase_model(_chase_rows(spark, root)).write().overwrite().save(f"{store}/model")
+    model = PipelineModel.load(f"{store}/model")
+    return streams.live_win_probability_stream(spark, raw_path(root, "ball_feed"), store, model,
+                                               latest_matches(spark, root))

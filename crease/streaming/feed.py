@@ -87,6 +87,10 @@ def quarantined_messages(classified: DataFrame) -> DataFrame:
                                                             "reason")
 
 
+KEPT_FIELDS = ["rev", "event_id", "total_runs", "batter_runs", "extras_type", "wicket_kind", "bowler", "event_time",
+               "batting_team"]
+
+
 def kept_balls(messages: DataFrame) -> DataFrame:
     """One message per ball: redeliveries collapse to the earliest copy, then the highest rev wins.
 
@@ -100,11 +104,8 @@ def kept_balls(messages: DataFrame) -> DataFrame:
     unique = first_copy.select(c("m._e").alias("event_id"),
                                *[c(f"m.{x}").alias(x) for x in PARSED_COLUMNS if x != "event_id"])
     best = unique.groupBy("match_id", "inning", "over", "ball").agg(
-        F.max(F.struct("rev", "event_id", "total_runs", "batter_runs", "extras_type", "wicket_kind", "bowler",
-                       "event_time")).alias("k"))
-    return best.select("match_id", "inning", "over", "ball",
-                       *[c(f"k.{x}").alias(x) for x in ("rev", "event_id", "total_runs", "batter_runs",
-                                                        "extras_type", "wicket_kind", "bowler", "event_time")])
+        F.max(F.struct(*KEPT_FIELDS)).alias("k"))
+    return best.select("match_id", "inning", "over", "ball", *[c(f"k.{x}").alias(x) for x in KEPT_FIELDS])
 
 
 def _counted_wicket() -> F.Column:
@@ -266,3 +267,10 @@ FROM ls FULL JOIN fs ON ls.match_id = fs.match_id AND ls.inning = fs.inning"""
 
 
 FEED_RECONCILIATION_SQL = _feed_reconciliation_sql()
+
+
+def as_ball_rows(balls: DataFrame) -> DataFrame:
+    """Kept feed balls in the columns of the silver ball table that chase states read."""
+    return balls.select("match_id", "inning", "over", "ball", "batting_team", "total_runs", "extras_type",
+                        F.when(c("wicket_kind").isNotNull(), 1).otherwise(0).alias("is_wicket"),
+                        c("wicket_kind").alias("dismissal_kind"))

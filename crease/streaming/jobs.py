@@ -139,3 +139,26 @@ def feed_volume_windows_stream(spark: SparkSession, feed_path: str, store_root:
     """Maintain per-window feed volumes (ten-minute arrival windows); returns the stored table."""
     run_feed_stream(spark, feed_path, store_root, ["arrival_day", "received_at"], _window_rows, land_by=["arrival_day"], **options)
     return current_table(spark, store_root, WINDOW_KEYS)
+
+
+def live_win_probability_stream(spark: SparkSession, feed_path: str, store_root: str, model, matches: DataFrame,
+                                **options) -> DataFrame:
+    """Score the chasing side's win chance before each second-innings ball as feed messages arrive.
+
+    ``model`` is the fitted chase model and ``matches`` the match table that
+    supplies each chase's target. Returns the stored table of
+    (match_id, over, ball) with the state and ``win_prob``.
+    """
+    from crease.plans.innings import chase_state
+    from crease.plans.models import score_chase
+
+    def recompute(landed: DataFrame, keys: DataFrame) -> DataFrame:
+        chases = keys.where(c("inning") == 2)
+        balls = feed.as_ball_rows(_touched_balls(landed, chases, ["match_id", "inning"]))
+        state = chase_state(matches.withColumn("id", c("id").cast("bigint")), balls)
+        scored = score_chase(model, state)
+        return scored.select("match_id", "over", "ball", "runs_needed", "balls_left", "wickets_left", "win_prob")
+
+    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], recompute,
+                    land_by=["match_id"], **options)
+    return current_table(spark, store_root, ["match_id", "over", "ball"])
