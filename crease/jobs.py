@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crease.plans import (
     corrections,
     gold,
+    graph,
     innings,
     models,
     official,
@@ -478,3 +479,10 @@ def live_win_probability_stream(spark: SparkSession, root: str) -> DataFrame:
     model = PipelineModel.load(f"{store}/model")
     return streams.live_win_probability_stream(spark, raw_path(root, "ball_feed"), store, model,
                                                latest_matches(spark, root))
+
+
+def dismissal_graph_rank(spark: SparkSession, root: str) -> DataFrame:
+    from crease.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return graph.dismissal_graph_rank(dedup_deliveries(spark, root))
