@@ -15,6 +15,7 @@ from crease.plans import (
     corrections,
     gold,
     graph,
+    incremental,
     innings,
     models,
     official,
@@ -486,3 +487,19 @@ def dismissal_graph_rank(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint_root(spark)
     return graph.dismissal_graph_rank(dedup_deliveries(spark, root))
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+
+def deliveries_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.deliveries_incremental_merge(spark, read_raw(spark, root, "deliveries"),
+                                                    scratch_folder(spark, "deliveries-merge"))
+
+
+def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    changes = read_raw(spark, root, "match_corrections")
+    matches = corrections.match_corrections_merge(latest_matches(spark, root), changes)
+    return incremental.incremental_gold_refresh(
+        spark, read_raw(spark, root, "deliveries"), matches, changes.select("match_id").distinct(),
+        scratch_folder(spark, "incremental-gold"))
