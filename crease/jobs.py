@@ -28,7 +28,7 @@ from crease.plans import (
     teams,
 )
 from crease.operators.ranking import top_with_ties
-from crease.session import scratch_folder
+from crease.session import checkpoint_root, scratch_folder
 from crease.sources import storage
 from crease.sources.tables import raw_path, read_raw
 from crease.streaming import feed
@@ -463,6 +463,7 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_innings_projection(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
     matches = latest_matches(spark, root).select(F.col("id").alias("match_id"), "match_year")
     deliveries = dedup_deliveries(spark, root)
     states = models.state_after_balls(innings.score_progression(deliveries))
@@ -483,8 +484,6 @@ def live_win_probability_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dismissal_graph_rank(spark: SparkSession, root: str) -> DataFrame:
-    from crease.session import checkpoint_root
-
     checkpoint_root(spark)
     return graph.dismissal_graph_rank(dedup_deliveries(spark, root))
 

@@ -45,9 +45,14 @@ def _pipeline(features: list[str], estimator) -> Pipeline:
 
 
 def fit_chase_model(state: DataFrame, last_training_year: int = 2023) -> PipelineModel:
-    """Logistic model of ``chase_won`` from the pre-ball state, fitted on seasons up to the cut-off."""
+    """Logistic model of ``chase_won`` from the pre-ball state, fitted on seasons up to the cut-off.
+
+    The training rows are checkpointed first (reliably, under the session's
+    checkpoint folder): the scaler and every optimizer pass then read stored
+    rows instead of recomputing the chase states.
+    """
     training = chase_features(state.where(c("match_year") <= last_training_year)).withColumn(
-        "label", c("chase_won").cast("double"))
+        "label", c("chase_won").cast("double")).checkpoint()
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4)
     return _pipeline(CHASE_FEATURES, model).fit(training)
 
@@ -61,6 +66,7 @@ def score_chase(model: PipelineModel, state: DataFrame) -> DataFrame:
 def win_probability_model(state: DataFrame, model_path: str | None = None, last_training_year: int = 2023,
                           scored_years: tuple[int, int] = (2024, 2026)) -> DataFrame:
     """Fit on seasons up to ``last_training_year``, store the model, score the ``scored_years`` seasons."""
+    state = state.checkpoint()
     model = fit_chase_model(state, last_training_year)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -86,7 +92,7 @@ def first_innings_projection(states: DataFrame, last_training_year: int = 2023,
     runs_at_mark, wickets_at_mark and the final total as ``runs``.
     """
     rows = states.withColumn("runs_x_wickets", c("runs_at_mark") * c("wickets_at_mark")).withColumn(
-        "label", c("runs").cast("double"))
+        "label", c("runs").cast("double")).checkpoint()
     model = _pipeline(PROJECTION_FEATURES, LinearRegression(featuresCol="features", labelCol="label")).fit(
         rows.where(c("match_year") <= last_training_year))
     recent = rows.where(c("match_year").between(*scored_years))

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.merge import bucket_of
 from crease.schemas import RAW_BALL_FEED
 from crease.streaming import feed
 
@@ -31,6 +32,10 @@ c = F.col
 
 Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Landed messages are partitioned by a hash bucket of the match id (a fixed number of folders, however many
+# matches the feed carries) or by arrival day, so recomputation reads only the partitions a batch touched.
+LAND_BUCKETS = 32
+
 
 def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,8 +58,8 @@ def run_feed_stream(spark: SparkSession, feed_path: str, store_root: str, touche
 
     ``touched`` names the landed columns that identify the keys a batch
     changes; ``recompute(landed, touched_keys)`` returns the table's rows for
-    those keys. ``land_by`` adds partition columns to the landed messages so
-    recomputation reads only the affected partitions.
+    those keys. ``land_by`` (``bucket`` or ``arrival_day``) partitions the
+    landed messages; recomputation reads only the partitions the batch touched.
     """
     landed_path, log_path = f"{store_root}/landed", f"{store_root}/log"
     quarantine_path = f"{store_root}/quarantine"
@@ -64,13 +69,20 @@ def run_feed_stream(spark: SparkSession, feed_path: str, store_root: str, touche
         classified = feed.classify(batch).withColumn("batch_id", F.lit(batch_id))
         if "arrival_day" in land_by:
             classified = classified.withColumn("arrival_day", F.to_date("received_at"))
+        if "bucket" in land_by:
+            classified = classified.withColumn("bucket", bucket_of(c("match_id"), LAND_BUCKETS))
         classified = classified.persist()
         try:
             _write_batch(classified, landed_path, land_by)
             _write_batch(feed.quarantined_messages(classified).withColumn("batch_id", F.lit(batch_id)),
                          quarantine_path, ["batch_id"])
-            keys = classified.select(*touched).distinct()
-            rows = recompute(spark.read.parquet(landed_path), keys)
+            keys = classified.select(*touched, *[p for p in land_by if p != "batch_id"]).distinct()
+            landed = spark.read.parquet(landed_path)
+            for part in land_by:
+                if part != "batch_id":
+                    hit = [r[0] for r in keys.select(part).distinct().collect()]
+                    landed = landed.where(c(part).isin(hit))
+            rows = recompute(landed, keys)
             _write_batch(rows.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
         finally:
             classified.unpersist()
@@ -109,8 +121,7 @@ def _over_rows(landed: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _window_rows(landed: DataFrame, keys: DataFrame) -> DataFrame:
-    days = keys.select("arrival_day").distinct()
-    recent = landed.join(days, "arrival_day", "left_semi")
+    recent = landed
     touched = keys.select(F.window("received_at", f"{WINDOW_MINUTES} minutes").start.alias("window_start")).distinct()
     return feed.feed_volume_windows(recent, WINDOW_MINUTES).join(touched, "window_start", "left_semi")
 
@@ -124,14 +135,14 @@ WINDOW_KEYS = ["window_start"]
 def live_score_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
     """Maintain the live score per innings from the feed stream; returns the stored table."""
     run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _score_rows,
-                    land_by=["match_id"], **options)
+                    land_by=["bucket"], **options)
     return current_table(spark, store_root, SCORE_KEYS)
 
 
 def live_over_summary_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
     """Maintain per-over summaries of each live innings from the feed stream; returns the stored table."""
     run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _over_rows,
-                    land_by=["match_id"], **options)
+                    land_by=["bucket"], **options)
     return current_table(spark, store_root, OVER_KEYS)
 
 
@@ -160,5 +171,5 @@ def live_win_probability_stream(spark: SparkSession, feed_path: str, store_root:
         return scored.select("match_id", "over", "ball", "runs_needed", "balls_left", "wickets_left", "win_prob")
 
     run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], recompute,
-                    land_by=["match_id"], **options)
+                    land_by=["bucket"], **options)
     return current_table(spark, store_root, ["match_id", "over", "ball"])
