@@ -19,11 +19,15 @@ c = F.col
 
 
 def batch_bounds(raw: DataFrame, batches: int) -> list:
-    """Upper ``loaded_at`` bounds of ``batches`` roughly equal batches (approximate quantiles), last = max."""
-    seconds = raw.select(c("loaded_at").cast("double").alias("t"))
-    cuts = seconds.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
-    top = seconds.agg(F.max("t")).first()[0]
-    return sorted(set(cuts + [top]))
+    """Upper ``loaded_at`` bounds of ``batches`` roughly equal batches (approximate quantiles), last = max.
+
+    One aggregation pass; only ``batches`` numbers reach the driver.
+    """
+    t = c("loaded_at").cast("double")
+    fractions = [i / batches for i in range(1, batches)]
+    cuts = F.percentile_approx(t, fractions, 1000) if fractions else F.array().cast("array<double>")
+    row = raw.agg(cuts.alias("cuts"), F.max(t).alias("top")).first()
+    return sorted(set(list(row["cuts"] or []) + [row["top"]]))
 
 
 def _done(spark: SparkSession, progress_path: str) -> float | None:
@@ -38,7 +42,7 @@ def _mark(spark: SparkSession, progress_path: str, batch: int, high_water: float
 
 def merge_batch(spark: SparkSession, state_path: str, batch_rows: DataFrame, buckets: int, staging: str) -> DataFrame:
     """Merge one batch into the stored latest-load ball rows; returns the touched match ids."""
-    touched = batch_rows.select("match_id").distinct()
+    touched = batch_rows.select("match_id").distinct().checkpoint()
     stored = read_bucketed(spark, state_path)
     candidates = batch_rows
     if stored is not None:
@@ -64,7 +68,8 @@ def run_incremental(spark: SparkSession, raw: DataFrame, store_root: str, batche
             low = upper
             continue
         t = c("loaded_at").cast("double")
-        rows = raw.where((t > low) & (t <= upper) if low is not None else t <= upper)
+        # The batch is materialised once (reliably, under the checkpoint folder); the merge reads it several times.
+        rows = raw.where((t > low) & (t <= upper) if low is not None else t <= upper).checkpoint()
         touched = merge_batch(spark, state_path, rows, buckets, f"{store_root}/staging/deliveries-{number}")
         if on_batch is not None:
             on_batch(touched, number)
