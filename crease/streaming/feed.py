@@ -77,14 +77,28 @@ def classify(feed: DataFrame) -> DataFrame:
         c("p.rev").alias("rev"), c("p.commentary").alias("commentary"), reason.alias("reason"))
 
 
+def _select_where(classified: DataFrame, keep, columns: list[str]) -> DataFrame:
+    """Rows passing ``keep`` (a function of the row struct), with ``columns``, parsing each payload once.
+
+    The test sits inside a generator over a one-element array, so the
+    optimizer cannot push it below the projection that parses the payload
+    (a pushed filter would parse every payload a second time).
+    """
+    extra = [] if "reason" in columns else ["reason"]
+    rows = F.filter(F.array(F.struct(*columns, *extra)), keep)
+    return classified.select(F.inline(rows)).select(*columns)
+
+
 def valid_messages(classified: DataFrame, keep_payload: bool = False) -> DataFrame:
     """The valid messages' parsed columns (and the raw payload, to break redelivery ties)."""
-    return classified.where(c("reason").isNull()).select(*PARSED_COLUMNS, *(["payload"] if keep_payload else []))
+    return _select_where(classified, lambda m: m["reason"].isNull(),
+                         PARSED_COLUMNS + (["payload"] if keep_payload else []))
 
 
 def quarantined_messages(classified: DataFrame) -> DataFrame:
-    return classified.where(c("reason").isNotNull()).select("event_id", "match_id", "received_at", "payload",
-                                                            "reason")
+    """The malformed messages with their raw payload and the reason they were set aside."""
+    return _select_where(classified, lambda m: m["reason"].isNotNull(),
+                         ["event_id", "match_id", "received_at", "payload", "reason"])
 
 
 KEPT_FIELDS = ["rev", "event_id", "total_runs", "batter_runs", "extras_type", "wicket_kind", "bowler", "event_time",
