@@ -502,3 +502,16 @@ def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     return incremental.incremental_gold_refresh(
         spark, read_raw(spark, root, "deliveries"), matches, changes.select("match_id").distinct(),
         scratch_folder(spark, "incremental-gold"))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def bowler_phase_economy(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.bowler_phase_economy(_season_balls(spark, root))
+
+
+def batting_position_stats(spark: SparkSession, root: str) -> DataFrame:
+    deliveries = dedup_deliveries(spark, root)
+    return official.batting_position_stats(official.official_batting_scorecard(deliveries),
+                                           official.batting_positions(deliveries), latest_matches(spark, root))

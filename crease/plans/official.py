@@ -263,3 +263,45 @@ SELECT p.player_id, p.player_name, p.full_name, p.country,
 FROM players p LEFT JOIN res ON p.player_name = res.name AND res.status = 'unique'
 LEFT JOIN cb ON p.player_name = cb.batter LEFT JOIN cw ON p.player_name = cw.bowler""".replace(
     "{resolution}", PLAYER_NAME_RESOLUTION_SQL)
+
+
+def batting_positions(deliveries: DataFrame) -> DataFrame:
+    """Each batter's position in an innings: order of first arrival at the crease.
+
+    At a batter's first ball the striker precedes the non-striker, so the
+    openers are 1 and 2. The ranking window covers one innings.
+    """
+    arrivals = deliveries.select("match_id", "inning", F.explode(F.array(
+        F.struct(c("batter").alias("name"), c("over"), c("ball"), F.lit(0).alias("end")),
+        F.struct(c("non_striker").alias("name"), c("over"), c("ball"), F.lit(1).alias("end")))).alias("a"))
+    first = arrivals.groupBy("match_id", "inning", c("a.name").alias("batter")).agg(
+        F.min(F.struct("a.over", "a.ball", "a.end")).alias("_first"))
+    order = Window.partitionBy("match_id", "inning").orderBy("_first", "batter")
+    return first.select("match_id", "inning", "batter", F.row_number().over(order).cast("int").alias("position"))
+
+
+def batting_position_stats(card: DataFrame, positions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Runs, outs, average and strike rate by season and batting position (standard scoring)."""
+    seasons = matches.select(c("id").alias("match_id"), "season")
+    rows = card.join(positions, ["match_id", "inning", "batter"], "inner").join(seasons, "match_id", "inner")
+    stats = rows.groupBy("season", "position").agg(
+        F.count(F.lit(1)).alias("innings"), F.sum("runs").alias("runs"), F.sum("balls_faced").alias("balls"),
+        F.sum("out").cast("bigint").alias("outs"))
+    return stats.select("season", "position", "innings", "runs", "balls", "outs",
+                        ratio("runs", "outs", None).alias("average"), pct("runs", "balls", None).alias("strike_rate"))
+
+
+BATTING_POSITION_STATS_SQL = f"""
+WITH {LATEST_MATCHES_CTE}, {DEDUP_DELIVERIES_CTE}, s AS ({OFFICIAL_BATTING_SCORECARD_SQL}),
+a AS (SELECT match_id, inning, batter AS name, "over", ball, 0 AS e FROM dd
+      UNION ALL SELECT match_id, inning, non_striker, "over", ball, 1 FROM dd),
+f AS (SELECT match_id, inning, name, min(("over", ball, e)) AS k FROM a GROUP BY ALL),
+pos AS (SELECT match_id, inning, name, CAST(row_number() OVER (PARTITION BY match_id, inning ORDER BY k, name)
+               AS INTEGER) AS position FROM f),
+j AS (SELECT lm.season, pos.position, s.runs, s.balls_faced, s.out FROM s
+      JOIN pos ON s.match_id = pos.match_id AND s.inning = pos.inning AND s.batter = pos.name
+      JOIN lm ON s.match_id = lm.id)
+SELECT season, position, count(*) AS innings, {bsum('runs')} AS runs, {bsum('balls_faced')} AS balls,
+       {bsum('out')} AS outs, CAST(SUM(runs) AS DOUBLE) / NULLIF(SUM(out), 0) AS average,
+       CAST(SUM(runs) AS DOUBLE) / NULLIF(SUM(balls_faced), 0) * 100 AS strike_rate
+FROM j GROUP BY season, position"""

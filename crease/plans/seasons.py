@@ -212,3 +212,24 @@ cty AS (SELECT res.name, CASE WHEN status = 'unique' THEN coalesce(p.country, 'U
 SELECT season, coalesce(cty.country, 'Unresolved') AS country, {bsum('batsman_runs')} AS runs,
        {cnt("extras_type <> 'wides'")} AS balls, count(DISTINCT batter) AS batters
 FROM b LEFT JOIN cty ON b.batter = cty.name GROUP BY 1, 2""".replace("{resolution}", PLAYER_NAME_RESOLUTION_SQL)
+
+
+def bowler_phase_economy(balls: DataFrame) -> DataFrame:
+    """Standard-scoring bowling per season, bowler and phase: legal balls, runs charged, dots, wickets, economy."""
+    charged = c("batsman_runs") + F.when(c("extras_type").isin("wides", "noballs"), c("extra_runs")).otherwise(0)
+    legal = is_legal()
+    stats = balls.withColumn("phase", phase("over")).groupBy("season", "bowler", "phase").agg(
+        count_where(legal).alias("legal_balls"),
+        F.sum(charged).alias("runs_conceded"),
+        count_where(legal & (charged == 0)).alias("dots"),
+        count_where(is_credited_wicket()).alias("wickets"))
+    return stats.withColumn("economy", F.try_divide(c("runs_conceded"), c("legal_balls") / 6))
+
+
+BOWLER_PHASE_ECONOMY_SQL = f"""{_SEASON_BALLS},
+p AS (SELECT *, {phase_sql()} AS phase,
+             batsman_runs + CASE WHEN extras_type IN ('wides', 'noballs') THEN extra_runs ELSE 0 END AS charged FROM b)
+SELECT season, bowler, phase, {cnt(legal())} AS legal_balls, {bsum('charged')} AS runs_conceded,
+       {cnt(legal() + ' AND charged = 0')} AS dots, {cnt(f"is_wicket = 1 AND dismissal_kind IN {CREDITED}")} AS wickets,
+       CAST(SUM(charged) AS DOUBLE) / NULLIF({cnt(legal())} / 6, 0) AS economy
+FROM p GROUP BY season, bowler, phase"""

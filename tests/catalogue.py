@@ -92,6 +92,8 @@ STATED = {
     "gold_refresh": (jobs.gold_refresh, summaries.GOLD_REFRESH_SQL),
     "medallion_refresh": (jobs.medallion_refresh, summaries.MEDALLION_REFRESH_SQL),
     "approx_top_run_scorers": (jobs.approx_top_run_scorers, summaries.APPROX_TOP_RUN_SCORERS_SQL),
+    "bowler_phase_economy": (jobs.bowler_phase_economy, seasons.BOWLER_PHASE_ECONOMY_SQL),
+    "batting_position_stats": (jobs.batting_position_stats, official.BATTING_POSITION_STATS_SQL),
 }
 
 # Jobs whose results are one row per ball; the slow row-by-row comparison runs on the smallest tables only.
