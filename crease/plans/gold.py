@@ -5,10 +5,9 @@ balls faced, byes are charged to the bowler, run outs credit the bowler,
 ``overs_bowled`` is a decimal, a five counts as a boundary); the standard-scoring
 cards live in :mod:`crease.plans.official`.
 
-Batting and bowling measures are aggregated once at the innings grain. The
-season tables roll up from that grain instead of rescanning the ball table,
-and Spark reuses the single shuffle of the enriched balls for both the season
-totals and the milestone roll-up.
+Batting and bowling measures are defined once, at the innings grain. The
+season tables roll up from that grain; each branch reads only the columns it
+needs from the ball table, and distinct counts run as two-level aggregations.
 """
 
 from __future__ import annotations
