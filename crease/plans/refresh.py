@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.plans import gold, silver
 from crease.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 from crease.sources.bronze import read_landed
-from crease.sources.storage import overwrite_table, read_table, stored_row_counts
+from crease.sources.storage import overwrite_tables, read_table, stored_row_counts
 from crease.sources.tables import raw_path
 
 # Bronze table name -> landed raw table it holds.
@@ -31,45 +31,52 @@ def bronze_ingest(spark: SparkSession, landing_root: str, store_root: str, fmt:
     ``quarantine.<table>`` with file name and reason. Returns the stored
     bronze deliveries table.
     """
+    writes = []
     for table, raw in BRONZE_TABLES.items():
         rows, quarantine = read_landed(spark, raw_path(landing_root, raw), RAW_SCHEMAS[raw], fmt,
                                        REQUIRED_COLUMNS[raw])
-        overwrite_table(rows, store_root, "bronze", table)
-        overwrite_table(quarantine, store_root, "quarantine", table)
+        writes += [(rows, "bronze", table), (quarantine, "quarantine", table)]
+    overwrite_tables(writes, store_root)
     return read_table(spark, store_root, "bronze", "deliveries")
 
 
 def silver_refresh(spark: SparkSession, raw_matches: DataFrame, raw_deliveries: DataFrame,
                    store_root: str) -> DataFrame:
     """Write ``silver.matches`` and ``silver.deliveries`` by the cleaning rules; audit the stored counts."""
-    overwrite_table(silver.clean_matches(raw_matches), store_root, "silver", "matches")
-    overwrite_table(silver.clean_deliveries(raw_deliveries), store_root, "silver", "deliveries")
+    overwrite_tables([(silver.clean_matches(raw_matches), "silver", "matches"),
+                      (silver.clean_deliveries(raw_deliveries), "silver", "deliveries")], store_root)
     return stored_row_counts(spark, store_root, SILVER_TABLES)
 
 
 def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str) -> DataFrame:
     """Write the eleven gold tables from silver matches and deliveries; audit the stored counts.
 
-    The enriched balls feed seven tables, so they are persisted (pruned to the
-    silver columns plus match context) for the duration of the refresh and
-    released afterwards. Season tables take their milestones from the stored
+    The enriched balls feed seven tables, so they are persisted (the silver
+    columns plus match context) and materialised once for the duration of the
+    refresh, then released. Independent tables are written as concurrent
+    jobs; the season tables follow, taking their milestones from the stored
     scorecards instead of recomputing them.
     """
     enriched = silver.enrich_deliveries(deliveries, matches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overwrite_table(gold.match_summary(matches), store_root, "gold", "match_summary")
-        overwrite_table(gold.team_season_stats(matches), store_root, "gold", "team_season_stats")
-        overwrite_table(gold.toss_analysis(matches), store_root, "gold", "toss_analysis")
-        overwrite_table(gold.toss_venue_analysis(matches), store_root, "gold", "toss_venue_analysis")
-        overwrite_table(gold.batting_scorecard(enriched), store_root, "gold", "batting_scorecard")
-        overwrite_table(gold.bowling_scorecard(enriched), store_root, "gold", "bowling_scorecard")
+        enriched.count()
+        overwrite_tables([
+            (gold.batting_scorecard(enriched), "gold", "batting_scorecard"),
+            (gold.bowling_scorecard(enriched), "gold", "bowling_scorecard"),
+            (gold.partnership_stats(enriched), "gold", "partnership_stats"),
+            (gold.venue_stats(enriched), "gold", "venue_stats"),
+            (gold.phase_stats(enriched), "gold", "phase_stats"),
+            (gold.match_summary(matches), "gold", "match_summary"),
+            (gold.team_season_stats(matches), "gold", "team_season_stats"),
+            (gold.toss_analysis(matches), "gold", "toss_analysis"),
+            (gold.toss_venue_analysis(matches), "gold", "toss_venue_analysis"),
+        ], store_root)
         batting = read_table(spark, store_root, "gold", "batting_scorecard")
         bowling = read_table(spark, store_root, "gold", "bowling_scorecard")
-        overwrite_table(gold.batter_season_stats(enriched, batting), store_root, "gold", "batter_season_stats")
-        overwrite_table(gold.bowler_season_stats(enriched, bowling), store_root, "gold", "bowler_season_stats")
-        overwrite_table(gold.partnership_stats(enriched), store_root, "gold", "partnership_stats")
-        overwrite_table(gold.venue_stats(enriched), store_root, "gold", "venue_stats")
-        overwrite_table(gold.phase_stats(enriched), store_root, "gold", "phase_stats")
+        overwrite_tables([
+            (gold.batter_season_stats(enriched, batting), "gold", "batter_season_stats"),
+            (gold.bowler_season_stats(enriched, bowling), "gold", "bowler_season_stats"),
+        ], store_root)
     finally:
         enriched.unpersist()
     return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES)

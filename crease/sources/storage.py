@@ -7,6 +7,7 @@ named ``layer.table`` in audits.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,18 @@ def overwrite_table(df: DataFrame, store_root: str, layer: str, name: str, fmt:
     return path
 
 
+def overwrite_tables(writes: list[tuple[DataFrame, str, str]], store_root: str, parallel: int = 4) -> None:
+    """Write independent tables ``(df, layer, name)`` as concurrent Spark jobs.
+
+    Small tables (the match-side ones) leave most executors idle when written
+    one after another; submitting independent writes together lets the
+    scheduler fill the cluster. Each write still replaces its table whole.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(overwrite_table, df, store_root, layer, name) for df, layer, name in writes]:
+            future.result()
+
+
 def read_table(spark: SparkSession, store_root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(table_path(store_root, layer, name))
 
