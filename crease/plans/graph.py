@@ -38,6 +38,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
     """
     nodes = edges.select(c("src").alias("node")).union(edges.select(c("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("r"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = edges.join(out, "src").select("src", "dst", (c("w") / c("out_w")).alias("p")).checkpoint()
     dangling = nodes.join(out.select(c("src").alias("node")), "node", "left_anti").checkpoint()

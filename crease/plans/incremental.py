@@ -27,6 +27,8 @@ def batch_bounds(raw: DataFrame, batches: int) -> list:
     fractions = [i / batches for i in range(1, batches)]
     cuts = F.percentile_approx(t, fractions, 1000) if fractions else F.array().cast("array<double>")
     row = raw.agg(cuts.alias("cuts"), F.max(t).alias("top")).first()
+    if row["top"] is None:
+        return []
     return sorted(set(list(row["cuts"] or []) + [row["top"]]))
 
 

@@ -153,3 +153,19 @@ def test_repartitioned_input_gives_the_same_scorecard(spark, data_root):
     b = gold.batting_scorecard(silver.enrich_deliveries(silver.clean_deliveries(raw.repartition(13, F.rand(3))),
                                                         matches.repartition(5)))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_pagerank_of_an_empty_graph_is_empty(spark):
+    from crease.plans import graph
+
+    edges = spark.createDataFrame([], "src string, dst string, w long")
+    assert graph.pagerank(edges).count() == 0
+
+
+def test_incremental_merge_of_an_empty_landing_is_empty(spark):
+    from crease.plans import incremental
+    from crease.session import scratch_folder
+
+    raw = spark.createDataFrame([], RAW_DELIVERIES)
+    assert incremental.batch_bounds(raw, 4) == []
+    incremental.run_incremental(spark, raw, scratch_folder(spark, "test-empty"))
