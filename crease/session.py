@@ -19,9 +19,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "crease", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "crease", conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults plus ``conf``.
+
+    ``master=None`` leaves the master to the environment (e.g. ``spark-submit --master``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
