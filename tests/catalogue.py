@@ -2,6 +2,7 @@
 
 from crease import jobs
 from crease.plans import (
+    blocks,
     corrections,
     gold,
     incremental,
@@ -94,8 +95,34 @@ STATED = {
     "approx_top_run_scorers": (jobs.approx_top_run_scorers, summaries.APPROX_TOP_RUN_SCORERS_SQL),
     "bowler_phase_economy": (jobs.bowler_phase_economy, seasons.BOWLER_PHASE_ECONOMY_SQL),
     "batting_position_stats": (jobs.batting_position_stats, official.BATTING_POSITION_STATS_SQL),
+    "table_scan": (blocks.table_scan, blocks.TABLE_SCAN_SQL),
+    "overwrite_table": (blocks.overwrite_table, blocks.OVERWRITE_TABLE_SQL),
+    "shared_cache": (blocks.shared_cache, blocks.SHARED_CACHE_SQL),
+    "project_rename": (blocks.project_rename, blocks.PROJECT_RENAME_SQL),
+    "conform_schema": (blocks.conform_schema, blocks.CONFORM_SCHEMA_SQL),
+    "fill_defaults": (blocks.fill_defaults, blocks.FILL_DEFAULTS_SQL),
+    "indicator_flag": (blocks.indicator_flag, blocks.INDICATOR_FLAG_SQL),
+    "milestone_bands": (blocks.milestone_bands, blocks.MILESTONE_BANDS_SQL),
+    "split_by_category": (blocks.split_by_category, blocks.SPLIT_BY_CATEGORY_SQL),
+    "range_bucket": (blocks.range_bucket, blocks.RANGE_BUCKET_SQL),
+    "group_sum": (blocks.group_sum, blocks.GROUP_SUM_SQL),
+    "group_count": (blocks.group_count, blocks.GROUP_COUNT_SQL),
+    "group_count_distinct": (blocks.group_count_distinct, blocks.GROUP_COUNT_DISTINCT_SQL),
+    "group_max": (blocks.group_max, blocks.GROUP_MAX_SQL),
+    "conditional_count": (blocks.conditional_count, blocks.CONDITIONAL_COUNT_SQL),
+    "conditional_sum": (blocks.conditional_sum, blocks.CONDITIONAL_SUM_SQL),
+    "group_first": (blocks.group_first, blocks.GROUP_FIRST_SQL),
+    "reaggregate": (blocks.reaggregate, blocks.REAGGREGATE_SQL),
+    "union_roles": (blocks.union_roles, blocks.UNION_ROLES_SQL),
+    "date_parts": (blocks.date_parts, blocks.DATE_PARTS_SQL),
+    "unordered_pair_key": (blocks.unordered_pair_key, blocks.UNORDERED_PAIR_KEY_SQL),
+    "percentage": (blocks.percentage, blocks.PERCENTAGE_SQL),
+    "rate_per_over": (blocks.rate_per_over, blocks.RATE_PER_OVER_SQL),
+    "rounded_ratio": (blocks.rounded_ratio, blocks.ROUNDED_RATIO_SQL),
+    "guarded_ratio": (blocks.guarded_ratio_average, blocks.GUARDED_RATIO_SQL),
+    "weighted_points": (blocks.weighted_points, blocks.WEIGHTED_POINTS_SQL),
 }
 
 # Jobs whose results are one row per ball; the slow row-by-row comparison runs on the smallest tables only.
-PER_BALL = {"clean_deliveries", "enrich_deliveries", "deliveries_dedup", "score_progression", "bronze_ingest",
+PER_BALL = {"table_scan", "fill_defaults", "indicator_flag", "range_bucket", "unordered_pair_key", "clean_deliveries", "enrich_deliveries", "deliveries_dedup", "score_progression", "bronze_ingest",
             "deliveries_incremental_merge", "chase_state", "feed_parse_quarantine"}
