@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from crease.functions import as_double, count_where, is_counted_wicket, iso_date, missing
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
-from crease.plans.sqltext import bsum, cnt
+from crease.plans.sqltext import cnt
 
 c = F.col
 
