@@ -121,14 +121,15 @@ def latest_delivery_rows(raw: DataFrame) -> DataFrame:
 
     The per-match latest load time is a small map-side-combined aggregate; a
     semi join keeps the rows of that load (broadcast when the aggregate is
-    small, a skew-split shuffle join otherwise). Copies collapse in a
-    whole-row ``distinct``: a hash aggregation keyed on every column, which
-    combines copies inside each task before shuffling on the full row, so
-    even a heavily repeated landing spreads over all tasks.
+    small, a skew-split shuffle join otherwise). Rows equal in ball key and
+    load time are copies of one landed row, so copies collapse by that key:
+    the de-duplication combines copies inside each task before shuffling on
+    the ball key, so even a heavily repeated landing spreads over all tasks,
+    and columns a consumer does not use are pruned at the Parquet scan.
     """
     latest = raw.groupBy("match_id").agg(F.max("loaded_at").alias("loaded_at"))
     kept = raw.join(latest, ["match_id", "loaded_at"], "left_semi")
-    return kept.distinct()
+    return kept.dropDuplicates(BALL_KEY + ["loaded_at"])
 
 
 def deliveries_dedup(raw: DataFrame) -> DataFrame:
