@@ -77,7 +77,7 @@ def matches_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deliveries_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return dedup_deliveries(spark, root)
+    return silver.deliveries_dedup(read_raw(spark, root, "deliveries"), whole_rows=True)
 
 
 # ---------------------------------------------------------------- gold

@@ -50,7 +50,8 @@ def merge_batch(spark: SparkSession, state_path: str, batch_rows: DataFrame, buc
     if stored is not None:
         current = stored.join(touched, "match_id", "left_semi").drop("bucket")
         candidates = current.unionByName(batch_rows.select(*current.columns))
-    replace_matches(spark, state_path, silver.latest_delivery_rows(candidates), touched, buckets, staging)
+    replace_matches(spark, state_path, silver.latest_delivery_rows(candidates, whole_rows=True), touched, buckets,
+                    staging)
     return touched
 
 

@@ -116,7 +116,7 @@ def matches_latest_version(raw: DataFrame) -> DataFrame:
 BALL_KEY = ["match_id", "inning", "over", "ball"]
 
 
-def latest_delivery_rows(raw: DataFrame) -> DataFrame:
+def latest_delivery_rows(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Raw ball rows of each match's latest landed file, exact copies collapsed.
 
     The per-match latest load time is a small map-side-combined aggregate; a
@@ -126,18 +126,22 @@ def latest_delivery_rows(raw: DataFrame) -> DataFrame:
     the de-duplication combines copies inside each task before shuffling on
     the ball key, so even a heavily repeated landing spreads over all tasks,
     and columns a consumer does not use are pruned at the Parquet scan.
+    ``whole_rows`` collapses copies with a whole-row hash ``distinct``
+    instead: the same rows, cheaper when every column is kept (no column can
+    be pruned then, and a hash aggregation avoids sorting text columns).
     """
     latest = raw.groupBy("match_id").agg(F.max("loaded_at").alias("loaded_at"))
     kept = raw.join(latest, ["match_id", "loaded_at"], "left_semi")
-    return kept.dropDuplicates(BALL_KEY + ["loaded_at"])
+    return kept.distinct() if whole_rows else kept.dropDuplicates(BALL_KEY + ["loaded_at"])
 
 
-def deliveries_dedup(raw: DataFrame) -> DataFrame:
+def deliveries_dedup(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """One cleaned row per ball from each match's latest landed file.
 
     A re-sent file replaces its whole match: balls missing from it disappear.
+    Pass ``whole_rows=True`` when every column will be used.
     """
-    return clean_deliveries(latest_delivery_rows(raw))
+    return clean_deliveries(latest_delivery_rows(raw, whole_rows))
 
 
 def _clean_matches_sql(source: str) -> str:
