@@ -45,7 +45,7 @@ class WordTokens(dict):
     more than texts do, so few need a tokenizer run.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, most: int = 800_000):
         self.most = most
         self.whole = Tokenizer.from_str(tokenizer_json)
         # Lower-case ASCII words need no normalising: they go through in one run, told apart by their last ids.
