@@ -21,7 +21,7 @@ from crease.sources.tables import raw_path
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 
 
 def word_count(text: str) -> F.Column:
