@@ -71,7 +71,7 @@ def rule_failures(docs: DataFrame, text_col: str = "text", name: str = "rules")
     return measured.select(*docs.columns, both.alias(name))
 
 
-def host_verdicts(failures: DataFrame, host_col: str = "source", trusted_rate: float = 0.05, rejected_rate: float = 0.6) -> DataFrame:
+def host_verdicts(failures: DataFrame, host_col: str = "source", trusted_rate: float = 0.05, rejected_rate: float = 0.9) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and ``strikes_allowed``.
 
     A document counts as failed when it breaks any rule. The beta prior has
