@@ -18,7 +18,7 @@ from crease import jobs
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "root"])
+                  and list(inspect.signature(fn).parameters) in (["spark", "root"], ["spark", "root", "store"]))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. batting_scorecard")
     parser.add_argument("root", nargs="?", help="folder holding the raw Parquet tables")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--store", help="lasting folder of a job that writes tables, streams or merges")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master (default: the environment's)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     from crease.session import build_session
 
     spark = build_session(args.master, f"crease-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = getattr(jobs, args.job)(spark, args.root, **({"store": args.store} if args.store else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

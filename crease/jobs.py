@@ -2,8 +2,9 @@
 
 These are the entry points a scheduler or notebook calls. They read the raw
 tables with their declared schemas and apply the dataset operators of
-:mod:`crease.plans`; jobs that write use a fresh folder below the session's
-checkpoint root (``spark.checkpoint.dir``).
+:mod:`crease.plans`. Jobs that write take a lasting folder as ``store``, where a
+later run replaces tables or resumes streams and merges; without one they use a
+fresh folder below the session's checkpoint root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -139,22 +140,22 @@ def row_count_audit_of(spark: SparkSession, root: str, names: list[str]) -> Data
     return storage.row_count_audit({name: read_raw(spark, root, name) for name in names})
 
 
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.bronze_ingest(spark, root, scratch_folder(spark, "bronze-ingest"))
+def bronze_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return refresh.bronze_ingest(spark, root, store or scratch_folder(spark, "bronze-ingest"))
 
 
-def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return refresh.silver_refresh(spark, read_raw(spark, root, "cricket_matches"),
-                                  read_raw(spark, root, "deliveries"), scratch_folder(spark, "silver-refresh"))
+                                  read_raw(spark, root, "deliveries"), store or scratch_folder(spark, "silver-refresh"))
 
 
-def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return refresh.gold_refresh(spark, _matches(spark, root), _deliveries(spark, root),
-                                scratch_folder(spark, "gold-refresh"))
+                                store or scratch_folder(spark, "gold-refresh"))
 
 
-def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.medallion_refresh(spark, root, scratch_folder(spark, "medallion-refresh"))
+def medallion_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return refresh.medallion_refresh(spark, root, store or scratch_folder(spark, "medallion-refresh"))
 
 
 # ---------------------------------------------------------------- data quality
@@ -212,8 +213,9 @@ def match_corrections_merge(spark: SparkSession, root: str) -> DataFrame:
     storage.overwrite_table(latest_matches(spark, root), store, "silver", "matches")
     current = storage.read_table(spark, store, "silver", "matches")
     storage.overwrite_table(corrections.unknown_changes(current, changes), store, "quarantine", "match_corrections")
-    storage.overwrite_table(corrections.match_corrections_merge(current, changes), store, "silver", "matches_merged")
-    return storage.read_table(spark, store, "silver", "matches_merged")
+    # A table cannot be replaced while it is read, so the merged rows are checkpointed first.
+    storage.overwrite_table(corrections.match_corrections_merge(current, changes).checkpoint(), store, "silver", "matches")
+    return storage.read_table(spark, store, "silver", "matches")
 
 
 def match_result_history(spark: SparkSession, root: str) -> DataFrame:
@@ -407,16 +409,16 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_reconciliation(live_score(spark, root), dedup_deliveries(spark, root))
 
 
-def live_score_stream(spark: SparkSession, root: str) -> DataFrame:
-    return streams.live_score_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "live-score"))
+def live_score_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return streams.live_score_stream(spark, raw_path(root, "ball_feed"), store or scratch_folder(spark, "live-score"))
 
 
-def live_over_summary_stream(spark: SparkSession, root: str) -> DataFrame:
-    return streams.live_over_summary_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "live-overs"))
+def live_over_summary_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return streams.live_over_summary_stream(spark, raw_path(root, "ball_feed"), store or scratch_folder(spark, "live-overs"))
 
 
-def feed_volume_windows(spark: SparkSession, root: str) -> DataFrame:
-    return streams.feed_volume_windows_stream(spark, raw_path(root, "ball_feed"), scratch_folder(spark, "feed-volume"))
+def feed_volume_windows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return streams.feed_volume_windows_stream(spark, raw_path(root, "ball_feed"), store or scratch_folder(spark, "feed-volume"))
 
 
 # ---------------------------------------------------------------- summaries, samples and exports
@@ -441,10 +443,10 @@ def approx_top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
     return summaries.approx_top_run_scorers(summaries.batter_run_summary(dedup_deliveries(spark, root)))
 
 
-def season_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+def season_partitioned_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     seasons_of = latest_matches(spark, root).select(F.col("id").alias("match_id"), "season")
     balls = dedup_deliveries(spark, root).join(seasons_of, "match_id", "left")
-    return summaries.season_partitioned_export(spark, balls, scratch_folder(spark, "season-export"))
+    return summaries.season_partitioned_export(spark, balls, store or scratch_folder(spark, "season-export"))
 
 
 # ---------------------------------------------------------------- models
@@ -491,17 +493,19 @@ def dismissal_graph_rank(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental maintenance
 
 
-def deliveries_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+def deliveries_incremental_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return incremental.deliveries_incremental_merge(spark, read_raw(spark, root, "deliveries"),
-                                                    scratch_folder(spark, "deliveries-merge"))
+                                                    store or scratch_folder(spark, "deliveries-merge"))
 
 
-def incremental_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
-    changes = read_raw(spark, root, "match_corrections")
-    matches = corrections.match_corrections_merge(latest_matches(spark, root), changes)
+def incremental_gold_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Batting scorecard kept in ``store``: later runs recompute only matches with new balls, match rows or corrections."""
+    corrected = read_raw(spark, root, "match_corrections")
+    matches = corrections.match_corrections_merge(latest_matches(spark, root), corrected)
+    landed = read_raw(spark, root, "cricket_matches").select(F.col("id").alias("match_id"), F.col("loaded_at").alias("changed_at"))
     return incremental.incremental_gold_refresh(
-        spark, read_raw(spark, root, "deliveries"), matches, changes.select("match_id").distinct(),
-        scratch_folder(spark, "incremental-gold"))
+        spark, read_raw(spark, root, "deliveries"), matches, {"match_rows": landed, "corrections": corrected},
+        store or scratch_folder(spark, "incremental-gold"))
 
 
 # ---------------------------------------------------------------- further reports

@@ -1,44 +1,9 @@
-"""Replacing whole matches in a stored table that is bucketed by match id.
-
-Without a transactional table format, an upsert rewrites the affected
-buckets: the stored rows of the touched buckets minus the replaced matches,
-plus the new rows, are staged first (a table cannot be overwritten while it is
-being read) and then swapped in with dynamic partition overwrite, which
-replaces exactly those buckets. Replaying the same replacement gives the same
-table.
-"""
+"""Hash buckets of match ids, for tables partitioned by match."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-BUCKET = "bucket"
 
 
 def bucket_of(match_id: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(match_id.cast("bigint")), F.lit(buckets)).cast("int")
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def replace_matches(spark: SparkSession, path: str, new_rows: DataFrame, touched: DataFrame, buckets: int,
-                    staging_path: str) -> None:
-    """Replace all stored rows of the ``touched`` match ids (one column ``match_id``) by ``new_rows``."""
-    touched = touched.select(F.col("match_id").cast("bigint").alias("match_id")).distinct()
-    fresh = new_rows.withColumn(BUCKET, bucket_of(F.col("match_id"), buckets))
-    stored = read_bucketed(spark, path)
-    if stored is not None:
-        hit = [r[0] for r in touched.select(bucket_of(F.col("match_id"), buckets).alias("b")).distinct().collect()]
-        kept = (stored.where(F.col(BUCKET).isin(hit))
-                .join(touched, stored["match_id"].cast("bigint") == touched["match_id"], "left_anti"))
-        fresh = kept.unionByName(fresh.select(*stored.columns))
-    fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))

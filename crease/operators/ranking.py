@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ranked(df: DataFrame, by: str, partition_by: list[str] | None = None, rank_name: str = "rank") -> DataFrame:
+    """All rows with ``rank = 1 + (rows with a greater `by`)``, within each group of ``partition_by``."""
+    order = Window.partitionBy(*(partition_by or [])).orderBy(F.col(by).desc())
+    return df.select("*", F.rank().over(order).alias(rank_name))
+
+
 def top_with_ties(df: DataFrame, by: str, k: int, partition_by: list[str] | None = None,
                   rank_name: str = "rank") -> DataFrame:
-    """Rows whose ``rank = 1 + (rows with a greater `by`)`` is at most ``k``, with that rank.
+    """Rows whose rank is at most ``k``, ties included; rows without a ``by`` are left out.
 
-    Without ``partition_by`` the cut-off (the k-th largest value) comes from a
-    bounded top-k (each task keeps k rows) evaluated as a scalar subquery, and
-    the filter keeps every row at or above it, ties included; only the kept
-    rows are ranked. With ``partition_by`` rows are ranked within each group
-    (groups are leaderboards, e.g. one season's players).
+    The filter on the rank lets every task keep only its own first ``k`` ranks
+    before the shuffle, so one pass over the input is enough and what meets in
+    one place is small.
     """
-    if partition_by:
-        order = Window.partitionBy(*partition_by).orderBy(F.col(by).desc())
-        ranked = df.select("*", F.rank().over(order).alias(rank_name))
-        return ranked.where(F.col(rank_name) <= k)
-    cutoff = df.where(F.col(by).isNotNull()).orderBy(F.col(by).desc()).limit(k).agg(F.min(by)).scalar()
-    kept = df.where(F.col(by) >= cutoff)
-    return kept.select("*", F.rank().over(Window.orderBy(F.col(by).desc())).alias(rank_name))
+    return ranked(df.where(F.col(by).isNotNull()), by, partition_by, rank_name).where(F.col(rank_name) <= k)

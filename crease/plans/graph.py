@@ -24,17 +24,14 @@ def dismissal_edges(deliveries: DataFrame) -> DataFrame:
         c("player_dismissed").alias("src"), c("bowler").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
 
 
-# Below this many nodes the per-step ranks are written as one partition (one small file per step).
-SMALL_GRAPH_NODES = 200_000
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_iterations: int = 400,
              check_every: int = 10) -> DataFrame:
     """Ranks (summing to 1) of ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + dangling mass / N)``.
 
     Each step reads the previous step's checkpointed ranks (twice: for the
     links and for the dangling mass), so plans stay one step deep. Iterates
-    until the L1 change over ``check_every`` steps falls below ``tolerance``.
+    until the L1 change over ``check_every`` steps falls below ``tolerance``;
+    raises an error if that takes more than ``max_iterations`` steps.
     """
     nodes = edges.select(c("src").alias("node")).union(edges.select(c("dst").alias("node"))).distinct().checkpoint()
     n = nodes.count()
@@ -52,14 +49,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
         lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         ranks = nodes.join(contrib, "node", "left").select(
             "node", ((1 - damping) / n + damping * (F.coalesce(c("c"), F.lit(0.0)) + lost / n)).alias("r"))
-        ranks = ranks.coalesce(1).checkpoint() if n < SMALL_GRAPH_NODES else ranks.checkpoint()
-        if step % check_every == 0 or step == max_iterations:
+        ranks = ranks.checkpoint()
+        if step % check_every == 0:
             change = ranks.join(previous.withColumnRenamed("r", "r0"), "node").agg(
                 F.sum(F.abs(c("r") - c("r0")))).first()[0]
             previous = ranks
             if change < tolerance:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} steps")
 
 
 def dismissal_graph_rank(deliveries: DataFrame, **options) -> DataFrame:

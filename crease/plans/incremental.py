@@ -1,114 +1,145 @@
 """Incremental maintenance of the silver ball table and the batting scorecard.
 
-Landed ball rows are consumed in batches of increasing ``loaded_at``. A
-progress table records each finished batch's upper bound, written only after
-the batch's data, so a restart skips finished batches and redoes at most the
-interrupted one; redoing a batch changes nothing because a match's rows are
-always recomputed from its latest load.
+Landed ball rows are consumed in batches of increasing ``loaded_at``. Each
+batch is written once, into a folder of its own, and counts from the moment
+a progress row names that folder. Stored batches are never rewritten: a
+stop during a write leaves a folder that nothing refers to, and the next run does that
+batch again. All rows of a match's latest load share one ``loaded_at`` and so
+lie in one batch, which readers find by taking each match's latest load.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.merge import read_bucketed, replace_matches
 from crease.plans import gold, silver
+from crease.sources.storage import path_exists
 
 c = F.col
 
+PROGRESS = "part string, number int, high_water double, folder string"
+
 
-def batch_bounds(raw: DataFrame, batches: int) -> list:
-    """Upper ``loaded_at`` bounds of ``batches`` roughly equal batches (approximate quantiles), last = max.
+def batch_bounds(raw: DataFrame, batches: int, after: float | None = None) -> list[float]:
+    """Upper ``loaded_at`` bounds of about ``batches`` equal batches of the rows landed later than ``after``.
 
     One aggregation pass; only ``batches`` numbers reach the driver.
     """
     t = c("loaded_at").cast("double")
     fractions = [i / batches for i in range(1, batches)]
     cuts = F.percentile_approx(t, fractions, 1000) if fractions else F.array().cast("array<double>")
-    row = raw.agg(cuts.alias("cuts"), F.max(t).alias("top")).first()
-    if row["top"] is None:
-        return []
-    return sorted(set(list(row["cuts"] or []) + [row["top"]]))
-
-
-def _done(spark: SparkSession, progress_path: str) -> float | None:
-    progress = read_bucketed(spark, progress_path)
-    return None if progress is None else progress.agg(F.max("high_water")).first()[0]
-
-
-def _mark(spark: SparkSession, progress_path: str, batch: int, high_water: float) -> None:
-    spark.createDataFrame([(batch, float(high_water))], "batch int, high_water double").write.mode(
-        "append").parquet(progress_path)
-
-
-def merge_batch(spark: SparkSession, state_path: str, batch_rows: DataFrame, buckets: int, staging: str) -> DataFrame:
-    """Merge one batch into the stored latest-load ball rows; returns the touched match ids."""
-    touched = batch_rows.select("match_id").distinct().checkpoint()
-    stored = read_bucketed(spark, state_path)
-    candidates = batch_rows
-    if stored is not None:
-        current = stored.join(touched, "match_id", "left_semi").drop("bucket")
-        candidates = current.unionByName(batch_rows.select(*current.columns))
-    replace_matches(spark, state_path, silver.latest_delivery_rows(candidates, whole_rows=True), touched, buckets,
-                    staging)
-    return touched
-
-
-def run_incremental(spark: SparkSession, raw: DataFrame, store_root: str, batches: int = 4, buckets: int = 16,
-                    on_batch=None, stop_after: int | None = None) -> None:
-    """Consume ``raw`` ball rows batch by batch into ``<store>/state/deliveries``, resuming after a stop.
-
-    ``on_batch(touched_ids)`` runs after each merged batch (e.g. to refresh
-    derived tables); ``stop_after`` stops after that many batches of this run.
+    new = raw if after is None else raw.where(t > after)
+    row = new.agg(cuts.alias("cuts"), F.max(t).alias("top")).first()
+    return [] if row["top"] is None else sorted({*(row["cuts"] or []), row["top"]})
+
+
+class BatchLog:
+    """Batches of named parts (``deliveries``, ``batting_scorecard``, ...) below one store folder."""
+
+    def __init__(self, spark: SparkSession, store_root: str):
+        self.spark, self.root = spark, store_root.rstrip("/")
+        self.progress_path = f"{self.root}/progress"
+
+    def entries(self, part: str) -> list:
+        """Finished batches of a part in order: ``number``, ``high_water``, ``folder`` (one small row a batch)."""
+        if not path_exists(self.spark, self.progress_path):
+            return []
+        rows = self.spark.read.schema(PROGRESS).parquet(self.progress_path).where(c("part") == part)
+        return sorted(rows.collect(), key=lambda r: r["number"])
+
+    def high_water(self, part: str) -> float | None:
+        return max((r["high_water"] for r in self.entries(part)), default=None)
+
+    def add(self, part: str, high_water: float, rows: DataFrame | None = None) -> None:
+        """Write ``rows`` into a new folder and record it; without rows, record the mark alone."""
+        number, folder = len(self.entries(part)), ""
+        if rows is not None:
+            folder = f"{self.root}/{part}/{uuid.uuid4().hex}"
+            rows.write.parquet(folder)
+        self.spark.createDataFrame([(part, number, float(high_water), folder)], PROGRESS).coalesce(1).write.mode(
+            "append").parquet(self.progress_path)
+
+    def read(self, part: str) -> DataFrame | None:
+        """All rows of a part's finished batches, with the number of their batch as ``batch``."""
+        frames = [(r["number"], r["folder"]) for r in self.entries(part) if r["folder"]]
+        if not frames:
+            return None
+        rows = self.spark.read.parquet(*[folder for _, folder in frames])
+        numbers = F.create_map(*[F.lit(x) for n, folder in frames for x in (folder.rsplit("/", 1)[1], n)])
+        return rows.withColumn("batch", numbers[F.element_at(F.split(F.input_file_name(), "/"), -2)])
+
+
+def run_incremental(log: BatchLog, raw: DataFrame, batches: int = 4, on_batch=None, stop_after: int | None = None) -> None:
+    """Consume the ``raw`` ball rows not yet consumed, batch by batch, into the log's part ``deliveries``.
+
+    ``on_batch(rows, high_water)`` runs before a batch is recorded, so what it derives
+    is redone with the batch after a stop. ``stop_after`` ends the run after so many batches.
     """
-    state_path, progress_path = f"{store_root}/state/deliveries", f"{store_root}/state/_progress"
-    high_water = _done(spark, progress_path)
-    bounds = batch_bounds(raw, batches)
-    low, processed = None, 0
-    for number, upper in enumerate(bounds):
-        if high_water is not None and upper <= high_water:
-            low = upper
-            continue
-        t = c("loaded_at").cast("double")
-        # The batch is materialised once (reliably, under the checkpoint folder); the merge reads it several times.
-        rows = raw.where((t > low) & (t <= upper) if low is not None else t <= upper).checkpoint()
-        touched = merge_batch(spark, state_path, rows, buckets, f"{store_root}/staging/deliveries-{number}")
+    low, t = log.high_water("deliveries"), c("loaded_at").cast("double")
+    for upper in batch_bounds(raw, batches, low)[:stop_after]:
+        rows = raw.where(t <= upper if low is None else (t > low) & (t <= upper))
+        rows = silver.latest_delivery_rows(rows, whole_rows=True)
         if on_batch is not None:
-            on_batch(touched, number)
-        _mark(spark, progress_path, number, upper)
-        low, processed = upper, processed + 1
-        if stop_after is not None and processed >= stop_after:
-            return
+            on_batch(rows, upper)
+        log.add("deliveries", upper, rows)
+        low = upper
+
+
+def stored_deliveries(log: BatchLog) -> DataFrame:
+    """The raw ball rows of each match's latest load among all finished batches."""
+    return silver.latest_delivery_rows(log.read("deliveries").drop("batch"), whole_rows=True)
 
 
 def deliveries_incremental_merge(spark: SparkSession, raw: DataFrame, store_root: str, **options) -> DataFrame:
     """The silver ball table kept by batch merges: one cleaned row per ball of each match's latest load."""
-    run_incremental(spark, raw, store_root, **options)
-    state = spark.read.parquet(f"{store_root}/state/deliveries").drop("bucket")
-    return silver.clean_deliveries(state.withColumn("match_id", c("match_id").cast("bigint")))
+    log = BatchLog(spark, store_root)
+    run_incremental(log, raw, **options)
+    if log.read("deliveries") is None:
+        return silver.clean_deliveries(raw.limit(0))
+    return silver.clean_deliveries(stored_deliveries(log))
 
 
-def incremental_gold_refresh(spark: SparkSession, raw: DataFrame, matches: DataFrame, changed_matches: DataFrame,
-                             store_root: str, buckets: int = 16, **options) -> DataFrame:
-    """Keep a stored batting scorecard current, recomputing only the matches each increment touches.
+def incremental_gold_refresh(spark: SparkSession, raw: DataFrame, matches: DataFrame, changes: dict[str, DataFrame],
+                             store_root: str, **options) -> DataFrame:
+    """Keep a stored batting scorecard current, recomputing only the matches that changed since the last run.
 
-    ``matches`` is the corrected match table (one row per id) and
-    ``changed_matches`` the ids whose match row changed since the last run;
-    after the ball batches those matches are recomputed too.
+    ``matches`` is the corrected match table (one row per id). Each of ``changes``,
+    e.g. landed match rows and corrections, has ``match_id`` and ``changed_at``; matches with
+    rows later than the latest of their kind in the last run are recomputed from the stored balls.
     """
-    card_path = f"{store_root}/gold/batting_scorecard"
-    state_path = f"{store_root}/state/deliveries"
-
-    def refresh(touched: DataFrame, number) -> None:
-        balls = spark.read.parquet(state_path).drop("bucket").join(touched, "match_id", "left_semi")
-        card = gold.batting_scorecard(silver.enrich_deliveries(silver.clean_deliveries(balls), matches))
-        replace_matches(spark, card_path, card, touched, buckets, f"{store_root}/staging/card-{number}")
-
-    run_incremental(spark, raw, store_root, buckets=buckets, on_batch=refresh, **options)
-    known = spark.read.parquet(state_path).select("match_id").distinct()
-    refresh(changed_matches.join(known, "match_id", "left_semi"), "changes")
-    return spark.read.parquet(card_path).drop("bucket")
+    log = BatchLog(spark, store_root)
+    seen = {kind: log.high_water(kind) for kind in changes}
+
+    def card(balls: DataFrame) -> DataFrame:
+        return gold.batting_scorecard(silver.enrich_deliveries(silver.clean_deliveries(balls), matches))
+
+    def refresh(balls: DataFrame, high_water: float) -> None:
+        # Batches follow load times, so a match's newest batch holds the card of its latest load.
+        log.add("batting_scorecard", high_water, card(balls))
+
+    run_incremental(log, raw, on_batch=refresh, **options)
+    if log.read("deliveries") is None:
+        return card(raw.limit(0))
+    at, touched = c("changed_at").cast("double"), None
+    latest = {kind: rows.agg(F.max(at)).first()[0] for kind, rows in changes.items()}
+    for kind in [k for k, top in latest.items() if top is not None and seen[k] is not None and top > seen[k]]:
+        new = changes[kind].where(at > seen[kind]).select(c("match_id").cast("bigint").alias("match_id"))
+        touched = new if touched is None else touched.unionAll(new)
+    if touched is not None:
+        # Written out, the ids no longer share a plan with the match table that the balls join next.
+        folder = f"{log.root}/changed_matches/{uuid.uuid4().hex}"
+        touched.distinct().write.parquet(folder)
+        ids = spark.read.parquet(folder)
+        refresh(stored_deliveries(log).join(ids, "match_id", "left_semi"), max(filter(None, latest.values())))
+    for kind, top in latest.items():
+        if top is not None and (seen[kind] is None or top > seen[kind]):
+            log.add(kind, top)
+    cards = log.read("batting_scorecard")
+    newest = cards.groupBy("match_id").agg(F.max("batch").alias("batch"))
+    return cards.join(newest, ["match_id", "batch"], "left_semi").drop("batch")
 
 
 def _incremental_gold_refresh_sql() -> str:

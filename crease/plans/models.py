@@ -28,7 +28,7 @@ def chase_features(state: DataFrame) -> DataFrame:
     needed = F.greatest(c("runs_needed"), F.lit(0))
     return state.select(
         "*",
-        F.least(F.try_divide(needed * 6, F.greatest(balls, F.lit(1))), F.lit(36.0)).alias("rate_needed"),
+        F.log1p(needed * 6 / F.greatest(balls, F.lit(1))).alias("rate_needed"),
         F.log1p(needed).alias("log_runs_needed"),
         (balls * wickets / 120.0).alias("resources"),
         F.try_divide(needed, wickets + 1).alias("runs_per_wicket"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import count_where, is_credited_wicket, is_legal, pct, phase, sum_where
-from crease.operators.ranking import top_with_ties
+from crease.operators.ranking import ranked, top_with_ties
 from crease.plans.registry import PLAYER_NAME_RESOLUTION_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
 from crease.plans.sqltext import CREDITED, bsum, cnt, legal, phase as phase_sql
@@ -110,12 +110,13 @@ def nationality_splits(balls: DataFrame, resolution: DataFrame, players: DataFra
         c("name").alias("batter"),
         F.when(c("status") == "unique", F.coalesce(c("country"), F.lit("Unknown"))).otherwise(
             F.lit("Unresolved")).alias("country"))
-    tagged = balls.join(countries, "batter", "left").withColumn(
+    # Sum per season and batter first: the join then moves one row a batter, not every ball.
+    batters = balls.groupBy("season", "batter").agg(
+        F.sum("batsman_runs").alias("runs"), count_where(c("extras_type") != "wides").alias("balls"))
+    tagged = batters.join(countries, "batter", "left").withColumn(
         "country", F.coalesce(c("country"), F.lit("Unresolved")))
     return tagged.groupBy("season", "country").agg(
-        F.sum("batsman_runs").alias("runs"),
-        count_where(c("extras_type") != "wides").alias("balls"),
-        F.count_distinct("batter").alias("batters"))
+        F.sum("runs").alias("runs"), F.sum("balls").alias("balls"), F.count("batter").alias("batters"))
 
 
 def umpire_appearances(matches: DataFrame) -> DataFrame:
@@ -134,8 +135,7 @@ def player_of_match_awards(matches: DataFrame) -> DataFrame:
     """Player-of-the-match awards per player and season, ranked within the season."""
     awarded = matches.where(~c("player_of_match").isin("No Award", "NA"))
     counts = awarded.groupBy("season", "player_of_match").agg(F.count(F.lit(1)).alias("awards"))
-    ranked = top_with_ties(counts, "awards", 2 ** 31 - 1, ["season"])
-    return ranked.select("season", "player_of_match", "awards", c("rank").cast("int"))
+    return ranked(counts, "awards", ["season"]).select("season", "player_of_match", "awards", c("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- statements

@@ -57,14 +57,15 @@ def points_table_nrr(matches: DataFrame, totals: DataFrame) -> DataFrame:
         c("id").alias("match_id"), "season", "team", "target_overs")
     joined = counted.join(innings, "match_id", "inner")
     quota = F.coalesce(balls_quota("target_overs"), F.lit(120))
-    overs = F.when(c("wickets") >= 10, quota).otherwise(c("legal_balls")) / 6
+    # Whole balls are summed and divided once, so equal rates are equal to the last digit.
+    balls = F.when(c("wickets") >= 10, quota).otherwise(c("legal_balls"))
     batting, bowling = c("bat") == c("team"), c("bowl") == c("team")
     rates = joined.groupBy("season", "team").agg(
         F.sum(F.when(batting, c("runs"))).alias("_for_runs"),
-        F.sum(F.when(batting, overs)).alias("_for_overs"),
+        F.sum(F.when(batting, balls)).alias("_for_balls"),
         F.sum(F.when(bowling, c("runs"))).alias("_against_runs"),
-        F.sum(F.when(bowling, overs)).alias("_against_overs"))
-    nrr = (F.try_divide(c("_for_runs"), c("_for_overs")) - F.try_divide(c("_against_runs"), c("_against_overs")))
+        F.sum(F.when(bowling, balls)).alias("_against_balls"))
+    nrr = (F.try_divide(c("_for_runs") * 6, c("_for_balls")) - F.try_divide(c("_against_runs") * 6, c("_against_balls")))
     standings = join_on_group_keys(table, rates.select("season", "team", nrr.alias("nrr")), ["season", "team"])
     standings = standings.withColumn("points", c("won") * 2 + c("no_result"))
     order = Window.partitionBy("season").orderBy(c("points").desc(), c("nrr").desc_nulls_last())

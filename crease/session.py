@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,21 +32,16 @@ def build_session(master: str | None = "local[*]", app_name: str = "crease", con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder that ``spark.checkpoint.dir`` names; an error if it is not set.
 
-    Jobs that cut lineage or keep state write below it, never to a
-    machine-local folder. A local-mode session that names none (a single
-    machine, as in tests) gets a fresh folder of its own; on a cluster an
-    unset folder is an error.
+    Jobs that cut lineage or keep intermediate results write below it, so it must be a
+    folder that the driver and all executors share.
     """
     sc = spark.sparkContext
     directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crease-"))
-        directory = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(directory)
     return directory.rstrip("/")
 

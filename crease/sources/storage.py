@@ -18,22 +18,32 @@ def table_path(store_root: str, layer: str, name: str) -> str:
     return f"{store_root.rstrip('/')}/{layer}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system its path names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def overwrite_table(df: DataFrame, store_root: str, layer: str, name: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> str:
     """Replace a stored table's rows and schema with ``df``; returns the table's path.
 
     With ``partition_by``, only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), each of them completely.
+    (dynamic partition overwrite), each of them completely. Formats that keep a
+    schema of their own are told to replace it (``overwriteSchema``).
     """
     path = table_path(store_root, layer, name)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.option("overwriteSchema", "true")
     writer.save(path)
     return path
 
 
-def overwrite_tables(writes: list[tuple[DataFrame, str, str]], store_root: str, parallel: int = 4) -> None:
+def overwrite_tables(writes: list[tuple[DataFrame, str, str]], store_root: str, fmt: str = "parquet",
+                     parallel: int = 4) -> None:
     """Write independent tables ``(df, layer, name)`` as concurrent Spark jobs.
 
     Small tables (the match-side ones) leave most executors idle when written
@@ -41,7 +51,7 @@ def overwrite_tables(writes: list[tuple[DataFrame, str, str]], store_root: str,
     scheduler fill the cluster. Each write still replaces its table whole.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(overwrite_table, df, store_root, layer, name) for df, layer, name in writes]:
+        for future in [pool.submit(overwrite_table, df, store_root, layer, name, fmt) for df, layer, name in writes]:
             future.result()
 
 
@@ -53,10 +63,9 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each named frame, counted in one Spark job.
 
     Each count is a global aggregate (per-partition partial counts, one tiny
-    final merge); the frames are read, never collected.
+    final merge), so an empty table has a row with 0; the frames are read, never collected.
     """
-    counts = [df.select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
-              .groupBy("table_name").agg(F.count("_one").alias("row_count"))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 

@@ -13,6 +13,7 @@ from crease.plans import graph, incremental, innings, models, silver
 from crease.plans.innings import INNINGS_TOTALS_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, DELIVERIES_DEDUP_SQL, LATEST_MATCHES_CTE
 from crease.session import scratch_folder
+from crease.sources import storage
 from crease.sources.tables import read_raw
 from crease.streaming import feed
 from crease.streaming import jobs as streams
@@ -155,12 +156,38 @@ def test_over_summary_and_volume_streams_equal_their_batch_definitions(spark, sm
 def test_incremental_merge_resumes_after_a_stop(spark, small):
     raw = read_raw(spark, small, "deliveries")
     store = scratch_folder(spark, "test-incremental")
-    incremental.run_incremental(spark, raw, store, batches=5, stop_after=2)
+    log = incremental.BatchLog(spark, store)
+    incremental.run_incremental(log, raw, batches=5, stop_after=2)
+    first = log.entries("deliveries")
+    # A stop during the next write leaves a folder that no progress row names.
+    raw.limit(50).write.parquet(f"{store}/deliveries/unfinished")
     merged = incremental.deliveries_incremental_merge(spark, raw, store, batches=5)
     _, want = duck_result(DELIVERIES_DEDUP_SQL, small)
     assert_rows_equal([tuple(r) for r in merged.collect()], want)
     replayed = incremental.deliveries_incremental_merge(spark, raw, store, batches=5)
     assert merged.count() == replayed.count() == len(want)
+    assert log.entries("deliveries")[:2] == first
+
+
+def test_gold_refresh_recomputes_only_changed_matches(spark, data_root):
+    root, store = os.path.join(data_root, "sf0.001"), scratch_folder(spark, "test-gold-increments")
+    raw, matches = read_raw(spark, root, "deliveries"), jobs.latest_matches(spark, root)
+    landed = matches.selectExpr("id AS match_id", "timestamp'2024-01-01' AS changed_at")
+    before = incremental.incremental_gold_refresh(spark, raw, matches, {"match_rows": landed}, store, batches=2)
+    one = before.where("season IS NOT NULL").first()["match_id"]
+    log, n = incremental.BatchLog(spark, store), before.count()
+    batches = len(log.entries("batting_scorecard"))
+    renamed = matches.withColumn("season", F.when(F.col("id") == one, "moved").otherwise(F.col("season")))
+    again = landed.unionAll(landed.where(F.col("match_id") == one).withColumn("changed_at", F.lit("2024-02-01").cast("timestamp")))
+    after = incremental.incremental_gold_refresh(spark, raw, renamed, {"match_rows": again}, store, batches=2)
+    assert after.count() == n and {r[0] for r in after.where("season = 'moved'").select("match_id").collect()} == {one}
+    assert len(log.entries("batting_scorecard")) == batches + 1
+    newest = log.read("batting_scorecard").where(F.col("batch") == batches)
+    assert {r[0] for r in newest.select("match_id").collect()} == {one}
+
+
+def test_audit_counts_an_empty_table(spark):
+    assert storage.row_count_audit({"a": spark.range(3), "b": spark.range(0)}).collect() == [("a", 3), ("b", 0)]
 
 
 def test_incremental_merge_does_not_depend_on_batch_sizes(spark, data_root):

@@ -168,4 +168,4 @@ def test_incremental_merge_of_an_empty_landing_is_empty(spark):
 
     raw = spark.createDataFrame([], RAW_DELIVERIES)
     assert incremental.batch_bounds(raw, 4) == []
-    incremental.run_incremental(spark, raw, scratch_folder(spark, "test-empty"))
+    incremental.run_incremental(incremental.BatchLog(spark, scratch_folder(spark, "test-empty")), raw)
