@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.texts import stored
+from crease.session import scratch_folder
 
 SCHEMA = "struct<properties: map<string, struct<type: string>>, required: array<string>, additionalProperties: boolean>"
 ID = ["conv_id", "call_id"]
@@ -50,24 +51,67 @@ def argument_errors(arguments: Column, schema: Column) -> Column:
 def call_levels(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level``: 0 for calls that need none, else one more than the highest level needed.
 
-    Each step gives all calls whose needs are met their level, in every
-    conversation at once, so there are as many steps as the longest chain is deep.
-    Calls in a circle, and those that need them, get no level. A needed call that does not exist is ignored.
+    Chains of calls that need one other each are followed by doubling, so a
+    chain takes steps in the logarithm of its length. Calls that need several
+    then get their levels step by step, all conversations at once: as many steps
+    as such calls are nested deep. Calls in a circle, and those that need them, get
+    no row. A needed call that does not exist is ignored, as are needs where ``conv_id`` is null.
     """
     ids = calls.select(*ID)
     needs = calls.select(*ID, F.explode(F.array_distinct("needs")).alias("need"))
-    known = ids.select("conv_id", F.col("call_id").alias("need"))
-    waiting = stored(needs.join(known, ["conv_id", "need"], "left_semi"), "call-needs")
-    level, free = 0, stored(ids.join(waiting.select(*ID).distinct(), ID, "left_anti").withColumn("level", F.lit(0)), "call-levels")
-    levels = free
-    while not waiting.isEmpty() and not free.isEmpty():
-        level += 1
-        met = free.select("conv_id", F.col("call_id").alias("need"))
-        left = stored(waiting.join(met, ["conv_id", "need"], "left_anti"), "call-needs")
-        free = waiting.select(*ID).distinct().join(left.select(*ID).distinct(), ID, "left_anti").withColumn("level", F.lit(level))
-        free = stored(free, "call-levels")
-        levels, waiting = levels.unionByName(free), left
-    return levels
+    needs = stored(needs.join(ids.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_semi"), "call-needs")
+    counts = needs.groupBy(*ID).agg(F.count("*").alias("n"), F.min("need").alias("top"))
+    chains = stored(chain_tops(counts.filter("n = 1").select(*ID, "top")), "call-chains")
+
+    merges = needs.join(counts.filter("n > 1").select(*ID), ID, "left_semi")
+    free = ids.join(needs.select(*ID).distinct(), ID, "left_anti").withColumn("level", F.lit(0).cast("long"))
+    tops = stored_levels(free, _through_chains(merges, chains))
+    ends = tops.select("conv_id", F.col("call_id").alias("top"), "level")
+    return tops.unionByName(chains.join(ends, ["conv_id", "top"]).select(*ID, (F.col("level") + F.col("steps")).alias("level")))
+
+
+def chain_tops(links: DataFrame) -> DataFrame:
+    """Follow each call's one need (``top``) up to a call that is not in ``links``: adds the number of ``steps`` to it.
+
+    Every round doubles the distance covered. While a chain has an open end some
+    call reaches it each round, so once none does, those still moving are in or behind circles; they are left out.
+    """
+    now, moving, before = links.select(*ID, "top", F.lit(1).cast("long").alias("steps")), None, None
+    while moving is None or 0 < moving != before:
+        before = moving
+        further = now.select("conv_id", F.col("call_id").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"))
+        now = stored(now.drop("moved").join(further, ["conv_id", "top"], "left").select(
+            *ID, F.coalesce("next", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved")
+        ), "call-chains")
+        moving = now.filter("moved").count()
+    return now.filter("NOT moved").drop("moved")
+
+
+def _through_chains(merges: DataFrame, chains: DataFrame) -> DataFrame:
+    """Point every need at the top of its chain, ``steps`` away; the top itself is 0 away."""
+    up = chains.select("conv_id", F.col("call_id").alias("need"), "top", "steps")
+    return merges.join(up, ["conv_id", "need"], "left").select(*ID, F.coalesce("top", "need").alias("top"), F.coalesce("steps", F.lit(0)).alias("steps"))
+
+
+def stored_levels(free: DataFrame, merges: DataFrame) -> DataFrame:
+    """Levels of ``free`` and of the calls in ``merges`` (one row a need), which come after all their ``top`` calls.
+
+    Each step writes a folder of its own, and one scan reads them all, so the plan does not grow with the steps.
+    """
+    spark, folder, written = free.sparkSession, scratch_folder(free.sparkSession, "call-levels"), []
+    waiting = stored(merges.withColumn("after", F.lit(None).cast("long")), "call-merges")
+    while True:
+        written.append(f"{folder}/{len(written)}")
+        free.write.parquet(written[-1])
+        latest = spark.read.schema(free.schema).parquet(written[-1])
+        if waiting.isEmpty() or latest.isEmpty():
+            return spark.read.schema(free.schema).parquet(*written)
+        found = latest.select("conv_id", F.col("call_id").alias("top"), "level")
+        waiting = waiting.join(found, ["conv_id", "top"], "left").select(*ID, "top", "steps", F.coalesce("after", F.col("level") + F.col("steps")).alias("after"))
+        waiting = stored(waiting, "call-merges")
+        ready = waiting.groupBy(*ID).agg((F.max("after") + 1).alias("level"), F.every(F.col("after").isNotNull()).alias("ready"))
+        free = ready.filter("ready").select(*ID, "level")
+        waiting = waiting.join(ready.filter("NOT ready").select(*ID), ID, "left_semi")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

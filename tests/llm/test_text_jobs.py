@@ -229,3 +229,20 @@ def test_tool_calls(spark):
     assert got[1, "b"]["errors"] == ["missing q", "n is string, not number", "unknown z"]
     assert got[1, "a"]["record"] == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found"}'
     assert json.loads(got[2, "a"]["record"]) == {"arguments_text": "nope", "id": "a", "name": "other"}
+
+
+def test_levels_of_deep_and_nested_calls(spark):
+    rng = random.Random(9)
+    needs = {k: [k - 1] if k else [] for k in range(70)}
+    needs |= {k: rng.sample(range(70, k), min(k - 70, rng.choice([0, 1, 1, 1, 2, 3]))) for k in range(70, 130)}
+    needs |= {200: [202], 201: [200], 202: [201], 203: [202], 204: [203, 5], 205: [205], 206: [205, 204], 207: [3, 999]}
+    expected = {}
+    for _ in needs:
+        for k, those in needs.items():
+            those = [n for n in those if n in needs]
+            if all(n in expected for n in those):
+                expected[k] = 1 + max((expected[n] for n in those), default=-1)
+    rows = [(c, str(k), [str(n) for n in those]) for c in (1, 2) for k, those in needs.items()] + [(None, "1", ["1"])]
+    got = tool_calls.call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")).collect()
+    assert sorted((r[0], int(r[1]), r[2]) for r in got if r[0]) == sorted((c, k, v) for c in (1, 2) for k, v in expected.items())
+    assert [tuple(r) for r in got if r[0] is None] == [(None, "1", 0)]
