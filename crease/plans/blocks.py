@@ -235,6 +235,20 @@ def weighted_points(spark: SparkSession, root: str) -> DataFrame:
     return stats.select("season", "team", "wins", "no_results", points("wins", "no_results").alias("points"))
 
 
+def left_join_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each ball with its match's season and venue looked up by id; balls without a match row keep NULLs."""
+    found = _matches(spark, root).select("id", "season", "venue")
+    balls = _deliveries(spark, root).select("match_id", "inning", "over", "ball")
+    return balls.join(found, balls["match_id"] == found["id"], "left").drop("id")
+
+
+def left_join_using(spark: SparkSession, root: str) -> DataFrame:
+    """Season and team results joined with the team's toss wins on both shared column names, which appear once."""
+    matches = _matches(spark, root)
+    tosses = matches.groupBy("season", c("toss_winner").alias("team")).agg(F.count(F.lit(1)).alias("toss_wins"))
+    return gold.team_season_stats(matches).select("season", "team", "wins").join(tosses, ["season", "team"], "left")
+
+
 # ---------------------------------------------------------------- statements
 
 _M = f"({CLEAN_MATCHES_SQL})"
@@ -272,12 +286,12 @@ GROUP_COUNT_DISTINCT_SQL = (f"SELECT season, batting_team, count(DISTINCT match_
                             f"count(DISTINCT batter) AS batters FROM {_E} GROUP BY season, batting_team")
 GROUP_MAX_SQL = (f"SELECT season, batter, max(batsman_runs) AS best_ball, max(\"over\") AS last_over "
                  f"FROM {_E} GROUP BY season, batter")
-CONDITIONAL_COUNT_SQL = (f"SELECT match_id, inning, bowler, {cnt(chr(39).join(['extras_type = ', 'wides', '']))} AS wides, "
-                         f"{cnt(chr(39).join(['extras_type = ', 'noballs', '']))} AS no_balls, "
-                         f"{cnt('is_wicket = 1')} AS wickets FROM {_D} GROUP BY match_id, inning, bowler")
-CONDITIONAL_SUM_SQL = (f"SELECT match_id, inning, bowler, "
-                       f"{bsum(chr(39).join(['CASE WHEN extras_type = ', 'none', ' THEN total_runs ELSE 0 END']))} "
-                       f"AS dot_runs FROM {_D} GROUP BY match_id, inning, bowler")
+CONDITIONAL_COUNT_SQL = f"""
+SELECT match_id, inning, bowler, {cnt("extras_type = 'wides'")} AS wides, {cnt("extras_type = 'noballs'")} AS no_balls,
+       {cnt('is_wicket = 1')} AS wickets FROM {_D} GROUP BY match_id, inning, bowler"""
+CONDITIONAL_SUM_SQL = f"""
+SELECT match_id, inning, bowler, {bsum("CASE WHEN extras_type = 'none' THEN total_runs ELSE 0 END")} AS dot_runs
+FROM {_D} GROUP BY match_id, inning, bowler"""
 GROUP_FIRST_SQL = (f"SELECT match_id, season, inning, batting_team, batter, dismissal_kind, fielder, dismissed_by "
                    f"FROM ({gold.BATTING_SCORECARD_SQL})")
 REAGGREGATE_SQL = (f"SELECT season, batter, count(*) AS innings, {bsum('runs_scored')} AS runs, "
@@ -301,6 +315,11 @@ GUARDED_RATIO_SQL = (f"SELECT season, batter, {bsum('batsman_runs')} AS runs, {c
                      f"{r(div('SUM(batsman_runs)', cnt('player_dismissed = batter')), 2)} "
                      f"ELSE CAST(SUM(batsman_runs) AS DOUBLE) END AS average FROM {_E} GROUP BY season, batter")
 WEIGHTED_POINTS_SQL = f"SELECT season, team, wins, no_results, points FROM ({gold.TEAM_SEASON_STATS_SQL})"
+LEFT_JOIN_LOOKUP_SQL = f"""
+SELECT d.match_id, d.inning, d."over", d.ball, m.season, m.venue FROM {_D} d LEFT JOIN {_M} m ON d.match_id = m.id"""
+LEFT_JOIN_USING_SQL = f"""
+SELECT season, team, wins, toss_wins FROM ({gold.TEAM_SEASON_STATS_SQL})
+LEFT JOIN (SELECT season, toss_winner AS team, count(*) AS toss_wins FROM {_M} GROUP BY ALL) USING (season, team)"""
 SHARED_CACHE_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({getattr(gold, name.upper() + '_SQL')})"
     for name in ["batting_scorecard", "bowling_scorecard", "batter_season_stats", "bowler_season_stats",

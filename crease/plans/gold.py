@@ -12,7 +12,7 @@ needs from the ball table, and distinct counts run as two-level aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import band, count_where, flag, guarded_ratio, pair_key, pct, per_over, phase, ratio, split_by
@@ -105,7 +105,7 @@ def batting_innings(enriched: DataFrame, with_dismissal: bool = True) -> DataFra
     return enriched.groupBy(*BATTING_KEYS).agg(*measures)
 
 
-def _batting_card(innings: DataFrame) -> DataFrame:
+def batting_card(innings: DataFrame) -> DataFrame:
     runs = c("runs_scored")
     return innings.select(
         *BATTING_KEYS, "runs_scored", "balls_faced", "fours", "sixes", "boundaries", "got_out",
@@ -121,18 +121,28 @@ def _batting_card(innings: DataFrame) -> DataFrame:
 
 def batting_scorecard(enriched: DataFrame) -> DataFrame:
     """A batter's line per innings: runs, balls (wides included), boundaries, dismissal, milestones."""
-    return _batting_card(batting_innings(enriched))
+    return batting_card(batting_innings(enriched))
 
 
-def batter_season_stats(enriched: DataFrame, scorecard: DataFrame | None = None) -> DataFrame:
-    """Season batting rows per batter and team, with milestones per batter (all teams) attached.
+def batter_season_stats(enriched: DataFrame) -> DataFrame:
+    """Season batting rows per batter and team, with milestones per batter (all teams) attached."""
+    return batter_seasons(batting_innings(enriched, with_dismissal=False))
 
-    Totals roll up from the innings grain. Milestones come from the batting
-    scorecard grouped by season and batter and are joined on both; a NULL
-    season joins nothing, so those rows keep NULL milestones. ``scorecard``
-    may be a stored batting scorecard to reuse.
+
+def _over_all_teams(player: str, values: dict[str, F.Column]) -> list[F.Column]:
+    """Season values of a player over the rows of all their teams; NULL where season or player is NULL."""
+    known = c("season").isNotNull() & c(player).isNotNull()
+    same = Window.partitionBy("season", player)
+    return [F.when(known, value.over(same)).alias(name) for name, value in values.items()]
+
+
+def batter_seasons(innings: DataFrame) -> DataFrame:
+    """Roll :func:`batting_innings` up to seasons in one aggregation.
+
+    Milestones belong to a batter's whole season, so they are combined over
+    the few rows (one a team) that the aggregation leaves of it.
     """
-    innings = batting_innings(enriched, with_dismissal=False)
+    runs = c("runs_scored")
     totals = innings.groupBy("season", "batting_team", "batter").agg(
         F.count_distinct("match_id").alias("matches"),
         F.sum("balls_faced").alias("balls_faced"),
@@ -142,24 +152,18 @@ def batter_season_stats(enriched: DataFrame, scorecard: DataFrame | None = None)
         F.sum("sixes").alias("sixes"),
         F.sum("boundaries").alias("boundaries"),
         F.sum("got_out").alias("dismissals"),
+        F.max("runs_scored").alias("_highest"),
+        count_where((runs >= 50) & (runs < 100)).alias("_fifties"),
+        count_where(runs >= 100).alias("_hundreds"),
+        count_where((runs == 0) & (c("got_out") == 1)).alias("_ducks"),
     )
-    card = scorecard if scorecard is not None else innings.select(
-        "season", "batter", "runs_scored", band("runs_scored", 50, 100).alias("is_fifty"),
-        band("runs_scored", 100).alias("is_hundred"),
-        flag((c("runs_scored") == 0) & (c("got_out") == 1)).alias("is_duck"))
-    milestones = card.groupBy("season", "batter").agg(
-        F.max("runs_scored").alias("highest_score"),
-        F.sum("is_fifty").alias("fifties"),
-        F.sum("is_hundred").alias("hundreds"),
-        F.sum("is_duck").alias("ducks"),
-    )
-    joined = totals.join(milestones, ["season", "batter"], "left")
-    return joined.select(
+    return totals.select(
         "season", "batter", "batting_team", "matches", "balls_faced", "runs_scored",
         "highest_score_ball", "fours", "sixes", "boundaries", "dismissals",
         guarded_ratio("runs_scored", "dismissals", 2, c("runs_scored").cast("double")).alias("batting_avg"),
         pct("runs_scored", "balls_faced").alias("strike_rate"),
-        "highest_score", "fifties", "hundreds", "ducks",
+        *_over_all_teams("batter", {"highest_score": F.max("_highest"), "fifties": F.sum("_fifties"),
+                                    "hundreds": F.sum("_hundreds"), "ducks": F.sum("_ducks")}),
     )
 
 
@@ -201,9 +205,14 @@ def bowling_scorecard(enriched: DataFrame) -> DataFrame:
     )
 
 
-def bowler_season_stats(enriched: DataFrame, scorecard: DataFrame | None = None) -> DataFrame:
+def bowler_season_stats(enriched: DataFrame) -> DataFrame:
     """Season bowling rows per bowler and team, with best figures and hauls per bowler attached."""
-    innings = bowling_innings(enriched)
+    return bowler_seasons(bowling_innings(enriched))
+
+
+def bowler_seasons(innings: DataFrame) -> DataFrame:
+    """Roll :func:`bowling_innings` (or a stored bowling scorecard) up to seasons in one aggregation."""
+    wickets = c("wickets")
     totals = innings.groupBy("season", "bowling_team", "bowler").agg(
         F.count_distinct("match_id").alias("matches"),
         F.sum("balls_bowled").alias("balls_bowled"),
@@ -211,20 +220,15 @@ def bowler_season_stats(enriched: DataFrame, scorecard: DataFrame | None = None)
         F.sum("wickets").alias("wickets"),
         F.sum("wides").alias("wides"),
         F.sum("no_balls").alias("no_balls"),
+        F.max("wickets").alias("_best"),
+        count_where(wickets >= 5).alias("_fives"),
+        count_where((wickets >= 3) & (wickets < 5)).alias("_threes"),
     )
-    card = scorecard if scorecard is not None else innings.select(
-        "season", "bowler", "wickets", band("wickets", 3, 5).alias("is_three_wicket_haul"),
-        band("wickets", 5).alias("is_five_wicket_haul"))
-    best = card.groupBy("season", "bowler").agg(
-        F.max("wickets").alias("best_bowling_wickets"),
-        F.sum("is_five_wicket_haul").alias("five_wicket_hauls"),
-        F.sum("is_three_wicket_haul").alias("three_wicket_hauls"),
-    )
-    joined = totals.join(best, ["season", "bowler"], "left")
-    return joined.select(
+    return totals.select(
         "season", "bowler", "bowling_team", "matches", "balls_bowled", "runs_conceded", "wickets",
         "wides", "no_balls", *_bowling_rates(),
-        "best_bowling_wickets", "five_wicket_hauls", "three_wicket_hauls",
+        *_over_all_teams("bowler", {"best_bowling_wickets": F.max("_best"), "five_wicket_hauls": F.sum("_fives"),
+                                    "three_wicket_hauls": F.sum("_threes")}),
     )
 
 

@@ -51,17 +51,18 @@ def silver_refresh(spark: SparkSession, raw_matches: DataFrame, raw_deliveries:
 def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str) -> DataFrame:
     """Write the eleven gold tables from silver matches and deliveries; audit the stored counts.
 
-    The enriched balls feed seven tables, so they are persisted (the silver
-    columns plus match context) and materialised once for the duration of the
-    refresh, then released. Independent tables are written as concurrent
-    jobs; the season tables follow, taking their milestones from the stored
-    scorecards instead of recomputing them.
+    The enriched balls feed five tables, so they are persisted for the duration
+    of the refresh. Batting measures are aggregated from them once and kept: the
+    scorecard and the season table both start there. Bowling seasons roll up from the stored
+    scorecard. Independent tables are written as concurrent jobs.
     """
     enriched = silver.enrich_deliveries(deliveries, matches).persist(StorageLevel.MEMORY_AND_DISK)
+    batting = gold.batting_innings(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        enriched.count()
+        batting.count()
         overwrite_tables([
-            (gold.batting_scorecard(enriched), "gold", "batting_scorecard"),
+            (gold.batting_card(batting), "gold", "batting_scorecard"),
+            (gold.batter_seasons(batting), "gold", "batter_season_stats"),
             (gold.bowling_scorecard(enriched), "gold", "bowling_scorecard"),
             (gold.partnership_stats(enriched), "gold", "partnership_stats"),
             (gold.venue_stats(enriched), "gold", "venue_stats"),
@@ -71,14 +72,11 @@ def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame,
             (gold.toss_analysis(matches), "gold", "toss_analysis"),
             (gold.toss_venue_analysis(matches), "gold", "toss_venue_analysis"),
         ], store_root)
-        batting = read_table(spark, store_root, "gold", "batting_scorecard")
-        bowling = read_table(spark, store_root, "gold", "bowling_scorecard")
-        overwrite_tables([
-            (gold.batter_season_stats(enriched, batting), "gold", "batter_season_stats"),
-            (gold.bowler_season_stats(enriched, bowling), "gold", "bowler_season_stats"),
-        ], store_root)
     finally:
+        batting.unpersist()
         enriched.unpersist()
+    bowling = read_table(spark, store_root, "gold", "bowling_scorecard")
+    overwrite_tables([(gold.bowler_seasons(bowling), "gold", "bowler_season_stats")], store_root)
     return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES)
 
 

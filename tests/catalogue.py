@@ -120,9 +120,11 @@ STATED = {
     "rate_per_over": (blocks.rate_per_over, blocks.RATE_PER_OVER_SQL),
     "rounded_ratio": (blocks.rounded_ratio, blocks.ROUNDED_RATIO_SQL),
     "guarded_ratio": (blocks.guarded_ratio_average, blocks.GUARDED_RATIO_SQL),
+    "left_join_lookup": (blocks.left_join_lookup, blocks.LEFT_JOIN_LOOKUP_SQL),
+    "left_join_using": (blocks.left_join_using, blocks.LEFT_JOIN_USING_SQL),
     "weighted_points": (blocks.weighted_points, blocks.WEIGHTED_POINTS_SQL),
 }
 
 # Jobs whose results are one row per ball; the slow row-by-row comparison runs on the smallest tables only.
-PER_BALL = {"table_scan", "fill_defaults", "indicator_flag", "range_bucket", "unordered_pair_key", "clean_deliveries", "enrich_deliveries", "deliveries_dedup", "score_progression", "bronze_ingest",
+PER_BALL = {"table_scan", "left_join_lookup", "fill_defaults", "indicator_flag", "range_bucket", "unordered_pair_key", "clean_deliveries", "enrich_deliveries", "deliveries_dedup", "score_progression", "bronze_ingest",
             "deliveries_incremental_merge", "chase_state", "feed_parse_quarantine"}
