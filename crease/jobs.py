@@ -9,6 +9,7 @@ fresh folder below the session's checkpoint root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -458,10 +459,9 @@ def _chase_rows(spark: SparkSession, root: str) -> DataFrame:
     return state.join(matches.select(F.col("id").alias("match_id"), "match_year"), "match_id", "inner")
 
 
-def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the chase model on seasons to 2023 (stored for the live scorer) and score 2024-2026."""
-    model_path = f"{scratch_folder(spark, 'chase-model')}/model"
-    return models.win_probability_model(_chase_rows(spark, root), model_path)
+def win_probability_model(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fit the chase model on seasons to 2023, keep it in ``store`` for the live scorer, and score 2024-2026."""
+    return models.win_probability_model(_chase_rows(spark, root), f"{store or scratch_folder(spark, 'chase-model')}/chase_model")
 
 
 def first_innings_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -474,15 +474,14 @@ def first_innings_projection(spark: SparkSession, root: str) -> DataFrame:
     return models.first_innings_projection(rows)
 
 
-def live_win_probability_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the chase model on past seasons, store it, and score live chases ball by ball from the feed."""
-    from pyspark.ml import PipelineModel
-
-    store = scratch_folder(spark, "live-win-probability")
-    models.fit_chase_model(_chase_rows(spark, root)).write().overwrite().save(f"{store}/model")
-    model = PipelineModel.load(f"{store}/model")
-    return streams.live_win_probability_stream(spark, raw_path(root, "ball_feed"), store, model,
-                                               latest_matches(spark, root))
+def live_win_probability_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Score live chases ball by ball from the feed with the chase model kept in ``store``; without one, fit and keep it first."""
+    store = store or scratch_folder(spark, "live-win-probability")
+    path = f"{store}/chase_model"
+    if not storage.path_exists(spark, path):
+        models.fit_chase_model(_chase_rows(spark, root)).write().save(path)
+    return streams.live_win_probability_stream(spark, raw_path(root, "ball_feed"), f"{store}/live_win_probability",
+                                               PipelineModel.load(path), latest_matches(spark, root))
 
 
 def dismissal_graph_rank(spark: SparkSession, root: str) -> DataFrame:

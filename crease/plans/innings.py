@@ -96,6 +96,12 @@ def chase_state(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def targets_from_first_innings(deliveries: DataFrame, overs: float = 20.0) -> DataFrame:
+    """Chase targets for :func:`chase_state` of matches without a match row: one more than the first innings made, in full ``overs``."""
+    made = deliveries.where(c("inning") == 1).groupBy(c("match_id").alias("id")).agg((F.sum("total_runs") + 1).cast("int").alias("target_runs"))
+    return made.select("id", "target_runs", F.lit(overs).alias("target_overs"), F.lit(None).cast("string").alias("winner"))
+
+
 def partnerships_by_wicket(deliveries: DataFrame) -> DataFrame:
     """Runs and legal balls added between consecutive falls of wicket (retirements close one too).
 

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.merge import bucket_of
+from crease.plans.innings import chase_state, targets_from_first_innings
+from crease.plans.models import score_chase
 from crease.schemas import RAW_BALL_FEED
 from crease.streaming import feed
 
@@ -157,17 +159,16 @@ def live_win_probability_stream(spark: SparkSession, feed_path: str, store_root:
     """Score the chasing side's win chance before each second-innings ball as feed messages arrive.
 
     ``model`` is the fitted chase model and ``matches`` the match table that
-    supplies each chase's target. Returns the stored table of
+    supplies each chase's target. A match that has not landed there takes it from
+    the first innings in the feed, so a late message of either innings scores the chase again. Returns the stored table of
     (match_id, over, ball) with the state and ``win_prob``.
     """
-    from crease.plans.innings import chase_state
-    from crease.plans.models import score_chase
+    known = matches.select(c("id").cast("bigint").alias("id"), "target_runs", "target_overs", "winner")
 
     def recompute(landed: DataFrame, keys: DataFrame) -> DataFrame:
-        chases = keys.where(c("inning") == 2)
-        balls = feed.as_ball_rows(_touched_balls(landed, chases, ["match_id", "inning"]))
-        state = chase_state(matches.withColumn("id", c("id").cast("bigint")), balls)
-        scored = score_chase(model, state)
+        balls = feed.as_ball_rows(_touched_balls(landed, keys, ["match_id"]))
+        live = targets_from_first_innings(balls).join(known.select("id"), "id", "left_anti")
+        scored = score_chase(model, chase_state(known.unionByName(live), balls))
         return scored.select("match_id", "over", "ball", "runs_needed", "balls_left", "wickets_left", "win_prob")
 
     run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], recompute,

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease import jobs
@@ -153,6 +154,27 @@ def test_over_summary_and_volume_streams_equal_their_batch_definitions(spark, sm
                       [tuple(r) for r in feed.feed_volume_windows(classified).collect()])
 
 
+def test_live_chases_use_the_stored_model_and_need_no_match_row(spark, small):
+    store = scratch_folder(spark, "test-live-chase")
+    jobs.win_probability_model(spark, small, store)
+    stored = os.path.getmtime(f"{store.removeprefix('file:')}/chase_model")
+    scored = jobs.live_win_probability_stream(spark, small, store)
+    assert os.path.getmtime(f"{store.removeprefix('file:')}/chase_model") == stored
+    matches = jobs.latest_matches(spark, small)
+    messages = feed.valid_messages(feed.classify(read_raw(spark, small, "ball_feed")), keep_payload=True)
+    balls = feed.as_ball_rows(feed.kept_balls(messages))
+    state = ["match_id", "over", "ball", "runs_needed", "balls_left", "wickets_left"]
+    landed = scored.join(matches.select(F.col("id").alias("match_id")), "match_id", "left_semi")
+    assert_rows_equal([tuple(r) for r in landed.select(state).collect()], [tuple(r) for r in innings.chase_state(matches, balls).select(state).collect()])
+    assert scored.where("win_prob IS NULL OR win_prob NOT BETWEEN 0 AND 1").isEmpty()
+
+    plain = matches.where("method = 'Normal' AND target_overs = 20").join(scored, F.col("id") == F.col("match_id"), "left_semi").first()["id"]
+    model = PipelineModel.load(f"{store}/chase_model")
+    again = streams.live_win_probability_stream(spark, os.path.join(small, "ball_feed.parquet"), scratch_folder(spark, "test-unlanded"), model, matches.where(F.col("id") != plain))
+    rows = [sorted(map(tuple, t.where(F.col("match_id") == plain).select("over", "ball", "balls_left", "wickets_left").collect())) for t in (scored, again)]
+    assert rows[0] and rows[0] == rows[1]
+
+
 def test_incremental_merge_resumes_after_a_stop(spark, small):
     raw = read_raw(spark, small, "deliveries")
     store = scratch_folder(spark, "test-incremental")
