@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import count_where, is_credited_wicket, is_legal, overs_text, pct, per_over, ratio
-from crease.operators.ranking import top_with_ties
+from crease.operators.ranking import numbered, top_with_ties
 from crease.plans.registry import PLAYER_NAME_RESOLUTION_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
 from crease.plans.sqltext import CREDITED, bsum, cnt, legal, overs
@@ -148,18 +148,25 @@ def highest_individual_scores(card: DataFrame, matches: DataFrame, k: int = 20)
         c("rank").cast("int"), "match_id", "inning", "batter", "runs", "balls_faced", "out", "season")
 
 
-def batter_form_rolling(card: DataFrame, matches: DataFrame, window_innings: int = 5) -> DataFrame:
-    """Runs, outs and average over each batter's current and previous four dated innings."""
+def batter_form_rolling(card: DataFrame, matches: DataFrame, window_innings: int = 5, block: int = 1000) -> DataFrame:
+    """Runs, outs and average over each batter's current and previous four dated innings.
+
+    Innings are numbered and cut into blocks of ``block``, so a long career is
+    many small windows; the last four innings of a block also go to the next one, as its past.
+    """
     dated = card.join(matches.where(c("date").isNotNull()).select(c("id").alias("match_id"), "date"),
-                      "match_id", "inner")
-    frame = Window.partitionBy("batter").orderBy("date", "match_id", "inning").rowsBetween(
-        -(window_innings - 1), Window.currentRow)
-    rolled = dated.select(
+                      "match_id", "inner").select("batter", "match_id", "inning", "date", "runs", "out")
+    placed = numbered(dated, ["batter"], "date", ["date", "match_id", "inning"], "_place")
+    own, left = F.floor(c("_place") / block), block - c("_place") % block
+    blocks = F.when(left < window_innings, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = placed.select("*", own.alias("_own"), F.explode(blocks).alias("_block"))
+    frame = Window.partitionBy("batter", "_block").orderBy("_place").rowsBetween(-(window_innings - 1), Window.currentRow)
+    rolled = spread.select(
         "batter", "match_id", "inning", "date", "runs",
         F.count(F.lit(1)).over(frame).cast("int").alias("window_innings"),
         F.sum("runs").over(frame).alias("window_runs"),
-        F.sum("out").over(frame).cast("bigint").alias("window_outs"))
-    return rolled.withColumn("window_average", ratio("window_runs", "window_outs", None))
+        F.sum("out").over(frame).cast("bigint").alias("window_outs"), "_own", "_block").where(c("_own") == c("_block"))
+    return rolled.drop("_own", "_block").withColumn("window_average", ratio("window_runs", "window_outs", None))
 
 
 def player_profile(players: DataFrame, resolution: DataFrame, batting: DataFrame, bowling: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Team and ground reports over the latest match rows: standings, rivalries, streaks, spells, finishes.
 
 Team names are trimmed of outer spaces before comparing, since landed files
-occasionally pad them. Per-team windows (streaks, spells) are partitioned by
-team and season or by player, whose sizes are bounded by fixtures and careers,
-not by the size of the ball table.
+occasionally pad them. Streaks and spells number the matches of a team or player
+month by month, so no window holds a whole history.
 """
 
 from __future__ import annotations
@@ -11,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import balls_quota, count_where, pct
+from crease.functions import balls_quota, count_where, flag, pct
 from crease.operators.joins import join_on_group_keys
+from crease.operators.ranking import numbered
 from crease.plans.innings import INNINGS_TOTALS_SQL
 from crease.plans.registry import VENUE_CANONICALIZE_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
@@ -94,10 +94,9 @@ def winning_streaks(matches: DataFrame) -> DataFrame:
     sides = team_matches(matches.where(c("date").isNotNull())).where(c("team").isNotNull())
     counts = sides.groupBy("season", "team").agg(F.count(F.lit(1)).alias("matches"))
     decided = sides.where(c("outcome") != "N")
-    by_team = Window.partitionBy("season", "team").orderBy("date", "id")
-    by_outcome = Window.partitionBy("season", "team", "outcome").orderBy("date", "id")
-    islands = decided.select("season", "team", "outcome",
-                             (F.row_number().over(by_team) - F.row_number().over(by_outcome)).alias("_island"))
+    placed = numbered(decided.select("season", "team", "outcome", "date", "id"), ["season", "team"], "date", ["date", "id"], "_place")
+    placed = numbered(placed, ["season", "team", "outcome"], "date", ["date", "id"], "_of_outcome")
+    islands = placed.select("season", "team", "outcome", (c("_place") - c("_of_outcome")).alias("_island"))
     runs = islands.groupBy("season", "team", "outcome", "_island").agg(F.count(F.lit(1)).alias("_len"))
     longest = runs.groupBy("season", "team").agg(
         F.max(F.when(c("outcome") == "W", c("_len"))).alias("_w"),
@@ -137,7 +136,10 @@ def venue_chasing_record(matches: DataFrame, canonical: DataFrame, totals: DataF
 
 
 def player_team_spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Dated spells of each player with one team: maximal runs of consecutive appearances for it."""
+    """Dated spells of each player with one team: maximal runs of consecutive appearances for it.
+
+    Within a spell, an appearance's number among all of the player's and its number among those for the team grow together.
+    """
     dated = matches.where(c("date").isNotNull()).select(c("id").alias("match_id"), "date")
     roles = F.array(
         F.struct(c("batter").alias("player"), c("batting_team").alias("team")),
@@ -145,18 +147,14 @@ def player_team_spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         F.struct(c("bowler").alias("player"), c("bowling_team").alias("team")))
     appearances = (deliveries.select("match_id", F.explode(roles).alias("a")).select("match_id", "a.*")
                    .distinct().join(dated, "match_id", "inner"))
-    order = Window.partitionBy("player").orderBy("date", "match_id", "team")
-    changes = appearances.select(
-        "*", F.when(F.lag("team").over(order).eqNullSafe(c("team")), 0).otherwise(1).alias("_new"))
-    spells = changes.select("*", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-                            .cast("int").alias("spell_number"))
-    grouped = spells.groupBy("player", "spell_number").agg(
-        F.first("team").alias("team"), F.min("date").alias("valid_from"), F.max("date").alias("valid_to"),
-        F.count_distinct("match_id").alias("matches"))
-    last = Window.partitionBy("player")
-    return grouped.select("player", "spell_number", "team", "valid_from", "valid_to", "matches",
-                          F.when(c("spell_number") == F.max("spell_number").over(last), 1).otherwise(0)
-                          .alias("is_current"))
+    placed = numbered(appearances, ["player"], "date", ["date", "match_id", "team"], "_place")
+    placed = numbered(placed, ["player", "team"], "date", ["date", "match_id"], "_for_team")
+    spells = placed.groupBy("player", "team", (c("_place") - c("_for_team")).alias("_spell")).agg(
+        F.min("date").alias("valid_from"), F.max("date").alias("valid_to"), F.count(F.lit(1)).alias("matches"), F.min("_place").alias("_first"))
+    spells = numbered(spells, ["player"], "valid_from", ["valid_from", "_first"], "spell_number")
+    last = spells.groupBy("player").agg(F.max("spell_number").alias("_last"))
+    return join_on_group_keys(spells, last, ["player"]).select(
+        "player", c("spell_number").cast("int"), "team", "valid_from", "valid_to", "matches", flag(c("spell_number") == c("_last")).alias("is_current"))
 
 
 # ---------------------------------------------------------------- statements
@@ -238,7 +236,7 @@ a AS (SELECT DISTINCT p.match_id, p.player, p.team, lm.date FROM (
         UNION ALL SELECT match_id, non_striker, batting_team FROM dd
         UNION ALL SELECT match_id, bowler, bowling_team FROM dd) p
       JOIN lm ON p.match_id = lm.id WHERE lm.date IS NOT NULL),
-f AS (SELECT *, CASE WHEN lag(team) OVER o IS NOT DISTINCT FROM team THEN 0 ELSE 1 END AS nw FROM a
+f AS (SELECT *, CASE WHEN row_number() OVER o > 1 AND lag(team) OVER o IS NOT DISTINCT FROM team THEN 0 ELSE 1 END AS nw FROM a
       WINDOW o AS (PARTITION BY player ORDER BY date, match_id, team)),
 s AS (SELECT *, CAST(SUM(nw) OVER (PARTITION BY player ORDER BY date, match_id, team
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_number FROM f),

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease import jobs
-from crease.plans import graph, incremental, innings, models, silver
+from crease.plans import graph, incremental, innings, models, official, silver
 from crease.plans.innings import INNINGS_TOTALS_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, DELIVERIES_DEDUP_SQL, LATEST_MATCHES_CTE
 from crease.session import scratch_folder
@@ -229,3 +229,9 @@ def test_medallion_refresh_rerun_gives_the_same_tables(spark, data_root):
     first = sorted(map(tuple, refresh.medallion_refresh(spark, root, store).collect()))
     second = sorted(map(tuple, refresh.medallion_refresh(spark, root, store).collect()))
     assert first == second and len(first) == 15
+
+
+def test_form_does_not_depend_on_how_careers_are_cut(spark, small):
+    card, matches = jobs.official_batting_scorecard(spark, small), jobs.latest_matches(spark, small)
+    whole, cut = (official.batter_form_rolling(card, matches, block=n).collect() for n in (1000, 7))
+    assert sorted(map(str, whole)) == sorted(map(str, cut))
