@@ -8,7 +8,7 @@ analytics. ``enrich_deliveries`` attaches match context to every ball.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import as_double, as_truncated_int, flag, iso_date
@@ -117,22 +117,21 @@ BALL_KEY = ["match_id", "inning", "over", "ball"]
 
 
 def latest_delivery_rows(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
-    """Raw ball rows of each match's latest landed file, exact copies collapsed.
-
-    The per-match latest load time is a small map-side-combined aggregate; a
-    semi join keeps the rows of that load (broadcast when the aggregate is
-    small, a skew-split shuffle join otherwise). Rows equal in ball key and
-    load time are copies of one landed row, so copies collapse by that key:
-    the de-duplication combines copies inside each task before shuffling on
-    the ball key, so even a heavily repeated landing spreads over all tasks,
-    and columns a consumer does not use are pruned at the Parquet scan.
-    ``whole_rows`` collapses copies with a whole-row hash ``distinct``
-    instead: the same rows, cheaper when every column is kept (no column can
-    be pruned then, and a hash aggregation avoids sorting text columns).
+    """Raw ball rows of each match's latest landed file, exact copies collapsed; rows without a match id are left out.
+
+    Balls are shuffled once, by match: finding the latest load, collapsing
+    copies by ball key and any later grouping or window within a match share that
+    partitioning, and columns a consumer does not use are pruned at the Parquet scan.
+    ``whole_rows`` keeps every column and collapses copies with a whole-row hash
+    ``distinct`` instead, which avoids sorting text columns.
     """
-    latest = raw.groupBy("match_id").agg(F.max("loaded_at").alias("loaded_at"))
-    kept = raw.join(latest, ["match_id", "loaded_at"], "left_semi")
-    return kept.distinct() if whole_rows else kept.dropDuplicates(BALL_KEY + ["loaded_at"])
+    if whole_rows:
+        latest = raw.groupBy("match_id").agg(F.max("loaded_at").alias("loaded_at"))
+        return raw.join(latest, ["match_id", "loaded_at"], "left_semi").distinct()
+    # The cast comes first: Spark would not recognise the partitioning behind a later one.
+    balls = raw.withColumn("match_id", F.col("match_id").cast("int")).where(F.col("match_id").isNotNull())
+    loads = balls.withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("match_id")))
+    return loads.where(F.col("loaded_at") == F.col("_latest")).drop("_latest").dropDuplicates(BALL_KEY)
 
 
 def deliveries_dedup(raw: DataFrame, whole_rows: bool = False) -> DataFrame:

@@ -169,3 +169,15 @@ def test_incremental_merge_of_an_empty_landing_is_empty(spark):
     raw = spark.createDataFrame([], RAW_DELIVERIES)
     assert incremental.batch_bounds(raw, 4) == []
     incremental.run_incremental(incremental.BatchLog(spark, scratch_folder(spark, "test-empty")), raw)
+
+
+def test_balls_are_shuffled_once_for_deduplication_and_innings(spark, data_root):
+    from crease import jobs
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.innings_totals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
