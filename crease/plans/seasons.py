@@ -156,12 +156,12 @@ FROM b GROUP BY season, batter"""
 
 EXTRAS_BREAKDOWN_SQL = f"""{_SEASON_BALLS}
 SELECT season, bowling_team,
-       {", ".join(f"{bsum(f'CASE WHEN extras_type = {chr(39)}{k}{chr(39)} THEN extra_runs ELSE 0 END')} AS {k}" for k in EXTRAS_KINDS)},
+       {", ".join(f"{bsum(f"CASE WHEN extras_type = '{k}' THEN extra_runs ELSE 0 END")} AS {k}" for k in EXTRAS_KINDS)},
        {bsum('extra_runs')} AS total_extras
 FROM b GROUP BY season, bowling_team"""
 
 DISMISSAL_KIND_BREAKDOWN_SQL = f"""{_SEASON_BALLS}
-SELECT season, {", ".join(f"{cnt(f'dismissal_kind = {chr(39)}{k}{chr(39)}')} AS {n}" for k, n in DISMISSAL_KIND_COLUMNS)},
+SELECT season, {", ".join(f"{cnt(f"dismissal_kind = '{k}'")} AS {n}" for k, n in DISMISSAL_KIND_COLUMNS)},
        {cnt("dismissal_kind IS NULL OR dismissal_kind NOT IN (" + ", ".join(f"'{k}'" for k, _ in DISMISSAL_KIND_COLUMNS) + ")")} AS other,
        count(*) AS total
 FROM b WHERE is_wicket = 1 GROUP BY season"""
@@ -174,8 +174,8 @@ FROM (SELECT *, {phase_sql()} AS phase FROM b) GROUP BY ROLLUP (season, batting_
 
 PHASE_PIVOT_SQL = f"""{_SEASON_BALLS}
 SELECT season, batting_team,
-       {", ".join(f"{bsum(f'CASE WHEN ph = {chr(39)}{label}{chr(39)} THEN total_runs ELSE 0 END')} AS {name}_runs" for label, name in [("Powerplay", "powerplay"), ("Middle", "middle"), ("Death", "death")])},
-       {", ".join(f"{bsum(f'CASE WHEN ph = {chr(39)}{label}{chr(39)} THEN is_wicket ELSE 0 END')} AS {name}_wickets" for label, name in [("Powerplay", "powerplay"), ("Middle", "middle"), ("Death", "death")])}
+       {", ".join(f"{bsum(f"CASE WHEN ph = '{label}' THEN total_runs ELSE 0 END")} AS {name}_runs" for label, name in [("Powerplay", "powerplay"), ("Middle", "middle"), ("Death", "death")])},
+       {", ".join(f"{bsum(f"CASE WHEN ph = '{label}' THEN is_wicket ELSE 0 END")} AS {name}_wickets" for label, name in [("Powerplay", "powerplay"), ("Middle", "middle"), ("Death", "death")])}
 FROM (SELECT *, {phase_sql()} AS ph FROM b) GROUP BY season, batting_team"""
 
 TOP_RUN_SCORERS_SQL = f"""{_SEASON_BALLS},
