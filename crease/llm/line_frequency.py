@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from crease.llm.texts import fresh_name, stored
 from crease.sources.tables import raw_path
 
-MAX_RATIO = 0.01
-MIN_PAGES = 5
+MAX_RATIO = 0.1
 
 
 def line_keys(text: Column) -> Column:
@@ -18,11 +17,12 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda line: F.when(F.length(trimmed(line)) > 0, F.xxhash64(trimmed(line))))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = MAX_RATIO) -> DataFrame:
     """One row per host with such lines: their keys as an array ``boilerplate``.
 
-    A line counts once a page. It is boilerplate where over ``max_ratio`` of
-    the host's pages, and at least ``min_pages`` of them, contain it, so a host's
+    A line counts once a page. It is boilerplate where a page that contains it
+    shares it with over ``max_ratio`` of the host's other pages. So a line on all
+    pages always is, from two pages up, one on a single page never is, and a host's
     array holds at most 1 / ``max_ratio`` times the lines of an average page.
     A null host is a host of its own; null and empty texts are pages without lines.
     """
@@ -30,10 +30,10 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
     # The null key stands for the page itself: one aggregation counts pages and lines.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.filter(F.coalesce("keys", F.array().cast("array<long>")), lambda k: k.isNotNull()))
     counts = pages.select("host", F.explode(keys).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    counts = stored(counts.filter((F.col("n") >= min_pages) | F.col("key").isNull()), "line-counts")
+    counts = stored(counts.filter((F.col("n") > 1) | F.col("key").isNull()), "line-counts")
     totals = counts.filter("key IS NULL").select(F.col("host").alias("of"), F.col("n").alias("n_pages"))
     often = counts.filter("key IS NOT NULL").join(totals, F.col("host").eqNullSafe(F.col("of")))
-    return often.filter(F.col("n") > max_ratio * F.col("n_pages")).groupBy("host").agg(F.collect_set("key").alias("boilerplate"))
+    return often.filter(F.col("n") - 1 > max_ratio * (F.col("n_pages") - 1)).groupBy("host").agg(F.collect_set("key").alias("boilerplate"))
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", name: str = "n_dropped", **limits) -> DataFrame:

@@ -140,6 +140,13 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert rows[10]["text"] is None and rows[11]["text"] == "" and rows[12]["text"] == "menu"
 
 
+@pytest.mark.parametrize("pages", [2, 4, 12, 600])
+def test_boilerplate_is_a_share_of_pages_at_every_host_size(spark, pages):
+    texts = [f"menu\nline {k}" + "\nThank you." * (pages > 10 and k < 2) for k in range(pages)]
+    rows = line_frequency.drop_boilerplate(documents(spark, texts)).select("doc_id", "text").collect()
+    assert {r[0]: r[1] for r in rows} == {k: t.removeprefix("menu\n") for k, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("n, kinds", [(0, 5), (1, 5), (7, 1), (3000, 300), (200_000, 40_000)])
 def test_huffman_round_trip(n, kinds):
     ids = np.minimum(np.random.default_rng(n).zipf(1.2, n) - 1, kinds - 1).astype(np.uint32)
