@@ -8,6 +8,8 @@ few allowed URLs would fall below it.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,25 +39,56 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
+def covers(host: Column, domain: str) -> Column:
+    """Whether ``host`` is ``domain`` or one of its subdomains."""
+    return (host == domain) | host.endswith(f".{domain}")
+
+
 def longest_rule(host: Column, path: Column, policy: dict[str, str]) -> Column:
     """The longest rule of ``policy`` that covers host and path, else null."""
     fits = []
     for rule in sorted(policy, key=lambda r: (-len(r), r)):
         domain, slash, rest = rule.partition("/")
-        covers = (host == domain) | host.endswith(f".{domain}")
-        fits.append(F.when(covers & path.startswith(slash + rest), F.lit(rule)))
+        fits.append(F.when(covers(host, domain) & path.startswith(slash + rest), F.lit(rule)))
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
-def model_text(host: Column, path: Column) -> Column:
-    """What the models read: the host's labels before its registered domain, and the path after its first segment.
+def own_host(host: Column, policy: dict[str, str]) -> Column:
+    """``host`` without the labels at its end that rules name: ``casino.`` for casino.com and casino.example.org.
+
+    A label counts at its place from the end, whatever stands beside it, so a rule for example.net covers the example of example.org.
+    """
+    places: dict[int, set[str]] = {}
+    for rule in policy:
+        for place, label in enumerate(reversed(rule.partition("/")[0].split("."))):
+            places.setdefault(place, set()).add(re.escape(label))
+    named = ""
+    for place in sorted(places, reverse=True):
+        labels = f"(?:{'|'.join(sorted(places[place]))})"
+        named = rf"(?:{named}{labels}\.)?" if place else named + labels
+    return F.regexp_replace(host, rf"(?:^|(?<=\.)){named}\z", "")
+
+
+def own_path(host: Column, path: Column, policy: dict[str, str]) -> Column:
+    """``path`` without the segments at its start that a rule names, or that decide whether a rule for ``host`` holds.
+
+    Where a rule allows only /en/, any other first segment means "not allowed" and says as much about the policy as /en/ does.
+    """
+    rules = sorted((len(rest.strip("/").split("/")), domain, rest.rstrip("/")) for domain, _, rest in (r.partition("/") for r in policy) if rest)
+    named = "|".join(re.escape(f"/{rest}") for _, _, rest in reversed(rules))
+    own = F.regexp_replace(path, rf"^(?:{named})(?=/|\z)", "")
+    for depth, domain, _ in rules:
+        own = F.when(covers(host, domain), F.regexp_replace(path, rf"^(?:/[^/]*){{1,{depth}}}", "")).otherwise(own)
+    return own
+
+
+def model_text(host: Column, path: Column, policy: dict[str, str]) -> Column:
+    """What the models read: host and path without the parts that the policy speaks of.
 
-    Rules speak of registered domains and first segments. Models that saw
-    those would only repeat the policy, not learn what blocked sites look like.
+    Models that saw those would only repeat the policy, not learn what blocked sites look like.
     A run of digits reads as one 0.
     """
-    rest = F.concat(F.regexp_extract(host, r"(?s)^(.*\.)[^.]*\.[^.]*$", 1), F.regexp_replace(path, r"^/[^/]*", ""))
-    return F.regexp_replace(rest, "[0-9]+", "0")
+    return F.regexp_replace(F.concat(own_host(host, policy), own_path(host, path, policy)), "[0-9]+", "0")
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -125,9 +158,9 @@ def with_ratio(df: DataFrame, ratio: np.ndarray, text_col: str = "text", name: s
     return with_text_result(df, text_col, name, "double", start)
 
 
-def site_fold(host: Column, folds: int) -> Column:
+def site_fold(host: Column, policy: dict[str, str], folds: int) -> Column:
     """A number below ``folds`` that all URLs of a site share, whatever their subdomain prefix."""
-    return F.pmod(F.xxhash64(F.regexp_extract(host, r"(?s)([^.]*)\.[^.]*\.[^.]*$", 1)), F.lit(folds))
+    return F.pmod(F.xxhash64(F.regexp_extract(own_host(host, policy), r"([^.]*)\.?\z", 1)), F.lit(folds))
 
 
 def judge_urls(pages: DataFrame, policy: dict[str, str] = POLICY, false_block_rate: float = 0.001, url_col: str = "url", folds: int = 4) -> DataFrame:
@@ -142,10 +175,10 @@ def judge_urls(pages: DataFrame, policy: dict[str, str] = POLICY, false_block_ra
     host, path = host_and_path(F.col(url_col))
     parts = pages.withColumn("judged", F.struct(host.alias("host"), path.alias("path")))
     rule = longest_rule(F.col("judged.host"), F.col("judged.path"), policy)
-    text = model_text(F.col("judged.host"), F.col("judged.path"))
+    text = model_text(F.col("judged.host"), F.col("judged.path"), policy)
     parts = parts.withColumn("judged", F.struct("judged.*", rule.alias("rule"), text.alias("text")))
     by_rule = F.coalesce(*(F.when(F.col("judged.rule") == r, F.lit(v)) for r, v in policy.items()), F.lit(None).cast("string"))
-    labelled = parts.select("judged.text", by_rule.alias("verdict"), site_fold(F.col("judged.host"), folds).alias("fold"))
+    labelled = parts.select("judged.text", by_rule.alias("verdict"), site_fold(F.col("judged.host"), policy, folds).alias("fold"))
     # Each pattern counts once, or a site with many pages would teach the models its own name.
     counts = gram_counts(labelled.filter("verdict IS NOT NULL").distinct())
     ratio = ratio_table(counts)

@@ -215,6 +215,25 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_models_read_whole_site_names(spark):
+    urls = ["https://casino9.com/buy", "https://www.casino9.com/buy", "https://garden9.com/buy", "https://www.garden9.com/buy"]
+    urls += [f"http://casino{k % 7}.net/buy/{k}" for k in range(60)] + [f"http://garden{k % 7}.example.net/en/buy/{k}" for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r[0]: r[1] for r in url_filter.judge_urls(pages).select("page_id", "judged.verdict").collect()}
+    assert [got[k] for k in range(4)] == ["block", "block", "allow", "allow"]
+
+
+def test_url_models_skip_what_the_policy_names(spark):
+    cases = {
+        "www.cheap-seeds.com/buy/1": "www.cheap-seeds./buy/0", "a.example.org/es/1": "a./0", "example.net/en/x": "/x", "b.com/en/x": "b./x",
+        "b.com/english": "b./english", "shop.de/a": "shop.de/a", "myexample.com/": "myexample./", "com": "",
+    }
+    rows = spark.createDataFrame([(u, u.partition("/")[0], u[len(u.partition("/")[0]) :]) for u in cases], "url string, host string, path string")
+    text = url_filter.model_text(rows["host"], rows["path"], url_filter.POLICY)
+    assert {r[0]: r[1] for r in rows.select("url", text).collect()} == cases
+    assert rows.select(url_filter.model_text(rows["host"], rows["path"], {})).first()[0] == "www.cheap-seeds.com/buy/0"
+
+
 def test_tool_calls(spark):
     schema = '{"properties":{"q":{"type":"string"},"n":{"type":"number"}},"required":["q"],"additionalProperties":false}'
     calls = [
