@@ -25,6 +25,8 @@ POLICY = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_"
 SYMBOLS = len(ALPHABET) + 1
 ORDER = 4
+# Weights are whole numbers of this fraction, so their sums do not depend on the order of tasks.
+WEIGHT_UNIT = 1 / 1024
 OTHER = ALPHABET.index("_") + 1
 _CODES = np.array(
     [OTHER if chr(c) not in ALPHABET else ALPHABET.index(chr(c)) + 1 for c in range(128)] + [OTHER] * 128, np.int64
@@ -119,7 +121,7 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
 
 
 def gram_counts(labelled: DataFrame) -> pd.DataFrame:
-    """Counts of every character window by ``verdict`` and ``fold``, over all labelled rows (column ``text``).
+    """Weighted counts ``n`` of every character window by ``verdict`` and ``fold``, over all labelled rows (columns ``text``, ``weight``).
 
     Tasks count first and Spark sums. At most ``32 ** ORDER`` windows a verdict
     and fold can exist, which bounds what is gathered whatever the input.
@@ -127,14 +129,15 @@ def gram_counts(labelled: DataFrame) -> pd.DataFrame:
     def count(batches):
         kept: dict[tuple, np.ndarray] = {}
         for batch in batches:
-            for key, texts in batch.groupby(["verdict", "fold"])["text"]:
+            for key, rows in batch.groupby(["verdict", "fold"]):
                 total = kept.setdefault(key, np.zeros(SYMBOLS**ORDER, np.int64))
-                np.add.at(total, np.concatenate([grams(t) for t in texts]), 1)
+                found = [grams(t) for t in rows["text"]]
+                np.add.at(total, np.concatenate(found), np.repeat(rows["weight"].to_numpy(), [len(f) for f in found]))
         for (verdict, fold), total in kept.items():
             gram = np.flatnonzero(total)
             yield pd.DataFrame({"verdict": verdict, "fold": fold, "gram": gram, "n": total[gram]})
 
-    counted = labelled.select("verdict", "fold", "text").mapInPandas(count, "verdict string, fold long, gram long, n long")
+    counted = labelled.select("verdict", "fold", "text", "weight").mapInPandas(count, "verdict string, fold long, gram long, n long")
     return counted.groupBy("verdict", "fold", "gram").agg(F.sum("n").alias("n")).toPandas()
 
 
@@ -143,7 +146,7 @@ def ratio_table(counts: pd.DataFrame) -> np.ndarray:
     logs = []
     for verdict in ("allow", "block"):
         part = counts[counts["verdict"] == verdict]
-        logs.append(log_probabilities(np.bincount(part["gram"].astype(np.int64), part["n"], SYMBOLS**ORDER)))
+        logs.append(log_probabilities(np.bincount(part["gram"].astype(np.int64), part["n"] * WEIGHT_UNIT, SYMBOLS**ORDER)))
     return logs[0] - logs[1]
 
 
@@ -158,9 +161,21 @@ def with_ratio(df: DataFrame, ratio: np.ndarray, text_col: str = "text", name: s
     return with_text_result(df, text_col, name, "double", start)
 
 
-def site_fold(host: Column, policy: dict[str, str], folds: int) -> Column:
-    """A number below ``folds`` that all URLs of a site share, whatever their subdomain prefix."""
-    return F.pmod(F.xxhash64(F.regexp_extract(own_host(host, policy), r"([^.]*)\.?\z", 1)), F.lit(folds))
+def site_name(host: Column, policy: dict[str, str]) -> Column:
+    """The label that all hosts of a site share, whatever their subdomain prefix."""
+    return F.regexp_extract(own_host(host, policy), r"([^.]*)\.?\z", 1)
+
+
+def weighted_patterns(labelled: DataFrame) -> DataFrame:
+    """Distinct texts of ``labelled`` (``verdict``, ``site``, ``fold``, ``text``) with the ``weight`` of all URLs that read so.
+
+    A site's URLs weigh the square root of their number together. So every URL
+    adds to what is learnt, but a site with many pages does not teach the models its own name.
+    """
+    patterns = labelled.groupBy("verdict", "site", "fold", "text").agg(F.count("*").alias("n"))
+    sites = patterns.groupBy("verdict", "site").agg(F.sum("n").alias("of_site"))
+    weight = F.greatest(F.round(F.col("n") / F.sqrt("of_site") / WEIGHT_UNIT), F.lit(1)).cast("long")
+    return patterns.join(sites, ["verdict", "site"]).withColumn("weight", weight)
 
 
 def judge_urls(pages: DataFrame, policy: dict[str, str] = POLICY, false_block_rate: float = 0.001, url_col: str = "url", folds: int = 4) -> DataFrame:
@@ -178,9 +193,9 @@ def judge_urls(pages: DataFrame, policy: dict[str, str] = POLICY, false_block_ra
     text = model_text(F.col("judged.host"), F.col("judged.path"), policy)
     parts = parts.withColumn("judged", F.struct("judged.*", rule.alias("rule"), text.alias("text")))
     by_rule = F.coalesce(*(F.when(F.col("judged.rule") == r, F.lit(v)) for r, v in policy.items()), F.lit(None).cast("string"))
-    labelled = parts.select("judged.text", by_rule.alias("verdict"), site_fold(F.col("judged.host"), policy, folds).alias("fold"))
-    # Each pattern counts once, or a site with many pages would teach the models its own name.
-    counts = gram_counts(labelled.filter("verdict IS NOT NULL").distinct())
+    labelled = parts.select("judged.text", by_rule.alias("verdict"), site_name(F.col("judged.host"), policy).alias("site"))
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("site"), F.lit(folds)))
+    counts = gram_counts(weighted_patterns(labelled.filter("verdict IS NOT NULL")))
     ratio = ratio_table(counts)
     unseen = None
     for fold in range(folds):

@@ -223,6 +223,13 @@ def test_url_models_read_whole_site_names(spark):
     assert [got[k] for k in range(4)] == ["block", "block", "allow", "allow"]
 
 
+def test_every_url_adds_to_the_models(spark):
+    rows = [("allow", "a", 0, "a./0")] * 9 + [("allow", "a", 0, "a./x")] * 7 + [("allow", "b", 1, "b./0"), ("block", "a", 0, "a./0")]
+    found = url_filter.weighted_patterns(spark.createDataFrame(rows, "verdict string, site string, fold long, text string")).collect()
+    weights = {(r["verdict"], r["text"]): r["weight"] * url_filter.WEIGHT_UNIT for r in found}
+    assert weights == {("allow", "a./0"): 9 / 4, ("allow", "a./x"): 7 / 4, ("allow", "b./0"): 1, ("block", "a./0"): 1}
+
+
 def test_url_models_skip_what_the_policy_names(spark):
     cases = {
         "www.cheap-seeds.com/buy/1": "www.cheap-seeds./buy/0", "a.example.org/es/1": "a./0", "example.net/en/x": "/x", "b.com/en/x": "b./x",
