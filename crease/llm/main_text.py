@@ -43,12 +43,16 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
     """The page's blocks in order: text, whether it stands apart from articles, whether it is in a marked article."""
     lines, pieces, at = [], [], 0
     open_tags: list[tuple[str, bool, bool]] = []
-    apart = marked = 0
+    # Open surroundings, each with its place in the page and whether only its labels say so.
+    apart: list[tuple[int, bool]] = []
+    # All articles with the surroundings they are in, and the numbers of the open ones.
+    articles: list[tuple[str, tuple]] = []
+    inside: list[int] = []
 
     def close_line() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            lines.append((text, apart > 0, marked > 0))
+            lines.append((text, tuple(apart), tuple(inside)))
         pieces.clear()
 
     for token in TOKEN.finditer(page):
@@ -64,21 +68,47 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
             labels = " ".join(v.strip("\"'") for v in LABELS.findall(token.group(4) or ""))
             is_article = name in ("article", "main")
             # The header of an article holds its title.
-            is_apart = not is_article and (name in APART and not (name == "header" and marked) or bool(labels and MARKS.search(labels)))
+            is_title = name == "header" and bool(inside)
+            by_name = name in APART and not is_title
+            by_label = not is_title and name not in ("html", "body") and bool(MARKS.search(labels.lower().replace("header", "") if inside else labels))
+            is_apart = not is_article and (by_name or by_label)
             if not (token.group(4) or "").endswith("/") and name != "p":
                 open_tags.append((name, is_apart, is_article))
-                apart += is_apart
-                marked += is_article
+                if is_apart:
+                    apart.append((at, not by_name))
+                if is_article:
+                    inside.append(len(articles))
+                    articles.append((name, tuple(apart)))
         elif any(tag[0] == name for tag in open_tags):
             while True:
                 tag, was_apart, was_article = open_tags.pop()
-                apart -= was_apart
-                marked -= was_article
+                if was_apart:
+                    apart.pop()
+                if was_article:
+                    inside.pop()
                 if tag == name:
                     break
     pieces.append(page[at:])
     close_line()
-    return lines
+    wrappers = article_wrappers(lines, articles)
+    return [(text, not wrappers.issuperset(around), bool(within)) for text, around, within in lines]
+
+
+def article_wrappers(lines: list[tuple[str, tuple, tuple]], articles: list[tuple[str, tuple]]) -> set:
+    """Elements that look like surroundings by their labels only, but hold the page's article.
+
+    Teasers and comments are often articles too, within surroundings of their own. So the
+    page's article is the one in the fewest surroundings, then the longest; or the main element, where that holds more text.
+    """
+    sizes = [0] * len(articles)
+    for text, around, within in lines:
+        for k in within:
+            sizes[k] += len(text) * (len(around) == len(articles[k][1]))
+    best = []
+    for kind in ("article", "main"):
+        found = [(len(around), -size, around) for (name, around), size in zip(articles, sizes) if name == kind and size and all(only for _, only in around)]
+        best += [min(found)] if found else []
+    return set(min(best, key=lambda b: b[1])[2]) if best else set()
 
 
 def surge_and_dive(lengths: np.ndarray, least: int = 0, window: int = WINDOW) -> tuple[int, int]:

@@ -188,6 +188,19 @@ def test_main_text():
     assert main_text.main_text(f"<body>{menu}<div>{long}</div><div>Short.</div><div>{long}</div>{menu}") == f"{long} Short. {long}"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><article><p>One.</p></article><div class="sidebar">Links</div></body>', "One."),
+    ('<body class="no-header"><div>One.</div></body>', "One."),
+    ('<div class="with sidebar"><p>Home</p><main><article>One.</article></main><div class="widget">Links</div></div>', "One."),
+    ('<main><h1>Blog</h1><div class="has-sidebar"><article>One long text.</article></div></main>', "Blog One long text."),
+    ('<article><header class="entry-header"><h1>Title</h1></header><div class="post-header">By me</div>One.<div class="share">Send</div></article>', "Title By me One."),
+    ('<div class="has-sidebar"><article>One.</article><div class="comments"><article>A longer answer.</article></div></div>', "One."),
+    ('<main>One long text.</main><div class="related"><article>Two.</article></div><aside><article>Three.</article></aside>', "One long text."),
+])
+def test_labels_of_wrappers_do_not_drop_the_article(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_language_is_found_on_held_out_texts(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
