@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.texts import with_text_result
@@ -67,14 +67,22 @@ def profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL")
     sums = rows.mapInPandas(count, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-    # Smallest structs first: most frequent, then by code. Only the head of each language's array is kept.
-    best = sums.groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "ngram"))), 1, size).alias("ranked"))
+    best = most_frequent(sums, size).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "ngram"))).alias("ranked"))
     found = best.select("lang", F.col("ranked.ngram").alias("ngrams")).limit(max_languages + 1).collect()
     if len(found) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     return {row["lang"]: np.array(row["ngrams"], np.int64) for row in sorted(found)}
 
 
+def most_frequent(sums: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent n-grams of each language with their ``place`` from 1; ties by code.
+
+    Spark keeps only each task's first ones before it brings a language together.
+    """
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
+    return sums.withColumn("place", place).filter(F.col("place") <= size)
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     codes, counts = (np.concatenate(p).astype(np.int64) for p in zip(*parts))
     distinct, where = np.unique(codes, return_inverse=True)

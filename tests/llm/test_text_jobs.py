@@ -208,6 +208,16 @@ def test_language_is_found_on_held_out_texts(spark, data_root):
     assert right > 0.97
 
 
+def test_profiles_are_cut_before_a_language_meets(spark):
+    sums = spark.range(5000).selectExpr("IF(id % 5 = 0, 'x', 'y') AS lang", "id AS ngram", "id % 7 AS n").repartition(4, "ngram")
+    found = language.most_frequent(sums, 3)
+    assert sorted((r["lang"], r["place"], r["ngram"]) for r in found.collect()) == [
+        ("x", 1, 20), ("x", 2, 55), ("x", 3, 90), ("y", 1, 6), ("y", 2, 13), ("y", 3, 27),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.index("hashpartitioning(lang")
+
+
 def test_language_of_odd_texts():
     ranks = language.Ranks({"x": language.top(*language.ranked_ngrams("abc abd abe")), "y": language.top(*language.ranked_ngrams("xyz xyw"))})
     assert [ranks.nearest(t)[0] for t in (None, "", "123 ...", "ab abc", "XYZ")] == ["und", "und", "und", "x", "y"]
