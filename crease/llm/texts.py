@@ -22,14 +22,22 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or an error if a column of ``df`` has it already (case ignored)."""
+    if fresh_name(df, name) != name:
+        raise ValueError(f"there is a column {name} already; choose another name for the result")
+    return name
+
+
 def with_text_result(df: DataFrame, text_col: str, name: str, kind: str, start: Callable[[], Callable[[list], Sequence]]) -> DataFrame:
     """``df`` plus a column ``name`` of DDL type ``kind`` worked out from each whole text.
 
     ``start`` runs once a task and returns the function from a list of texts
     (None for null) to their results. All other columns pass through as Arrow
     buffers, so extra columns cost nothing and cannot clash. Texts are handled
-    a few hundred rows at a time, which bounds the worker's memory.
+    a few hundred rows at a time, which bounds the worker's memory. ``name`` must be new to ``df``.
     """
+    unused_name(df, name)
     result = T._parse_datatype_string(kind)
     position = df.columns.index(text_col)
 
