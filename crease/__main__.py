@@ -18,7 +18,7 @@ from crease import jobs
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) in (["spark", "root"], ["spark", "root", "store"]))
+                  and list(inspect.signature(fn).parameters)[:3] in (["spark", "root"], ["spark", "root", "store"]))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.plans import (
+    changes,
     corrections,
     gold,
     graph,
@@ -21,19 +22,22 @@ from crease.plans import (
     innings,
     models,
     official,
+    publishing,
     quality,
     refresh,
     registry,
     seasons,
     silver,
+    situations,
     summaries,
     teams,
 )
 from crease.operators.ranking import top_with_ties
 from crease.session import checkpoint_root, scratch_folder
 from crease.sources import storage
+from crease.sources.store import TableStore
 from crease.sources.tables import raw_path, read_raw
-from crease.streaming import feed
+from crease.streaming import feed, live_balls
 from crease.streaming import jobs as streams
 
 RAW_TABLE_NAMES = ["cricket_matches", "deliveries", "ball_feed", "match_corrections", "players", "venues"]
@@ -159,6 +163,33 @@ def medallion_refresh(spark: SparkSession, root: str, store: str | None = None)
     return refresh.medallion_refresh(spark, root, store or scratch_folder(spark, "medallion-refresh"))
 
 
+def _store(spark: SparkSession, store: str | None, purpose: str, fmt: str) -> TableStore:
+    """The caller's lasting tables, or those of a new folder, whose names in the catalog nothing else uses."""
+    folder = store or scratch_folder(spark, purpose)
+    return TableStore(spark, folder, fmt, prefix="" if store else folder.rsplit("/", 1)[-1].replace("-", "_") + "_")
+
+
+def refresh_change_report(spark: SparkSession, root: str, store: str | None = None, first_cutoff: str = changes.FIRST_CUTOFF,
+                          fmt: str = "parquet") -> DataFrame:
+    """Refresh the gold tables from what had landed before ``first_cutoff``, then from everything; report what the second refresh changed."""
+    tables = _store(spark, store, "gold-changes", fmt)
+    landed = [read_raw(spark, root, name) for name in ("cricket_matches", "deliveries")]
+    changes.refreshed_gold(tables, *[df.where(F.col("loaded_at") < F.lit(first_cutoff).cast("timestamp")) for df in landed])
+    return changes.refreshed_gold(tables, *landed)
+
+
+def match_publish_gate(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Release matches that pass every check, hold back the others, and say why."""
+    return publishing.publish_matches(_store(spark, store, "match-release", fmt), read_raw(spark, root, "cricket_matches"),
+                                      read_raw(spark, root, "deliveries"))
+
+
+def star_schema_export(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Store balls, matches, players and grounds as a star schema; returns the ball facts."""
+    return publishing.star_schema(_store(spark, store, "star-schema", fmt), *[
+        read_raw(spark, root, name) for name in ("cricket_matches", "deliveries", "players", "venues")])
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -254,6 +285,15 @@ def hat_tricks(spark: SparkSession, root: str) -> DataFrame:
     return innings.hat_tricks(dedup_deliveries(spark, root))
 
 
+def player_run_value(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return situations.player_run_value(dedup_deliveries(spark, root), latest_matches(spark, root))
+
+
+def match_momentum(spark: SparkSession, root: str) -> DataFrame:
+    return situations.match_momentum(dedup_deliveries(spark, root))
+
+
 def super_over_summary(spark: SparkSession, root: str) -> DataFrame:
     return innings.super_over_summary(dedup_deliveries(spark, root), latest_matches(spark, root))
 
@@ -409,6 +449,10 @@ def live_score(spark: SparkSession, root: str) -> DataFrame:
     return feed.live_score(feed.kept_balls(feed.valid_messages(_classified_feed(spark, root), keep_payload=True)))
 
 
+def balls_including_live(spark: SparkSession, root: str) -> DataFrame:
+    return live_balls.balls_including_live(read_raw(spark, root, "deliveries"), read_raw(spark, root, "ball_feed"))
+
+
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_reconciliation(live_score(spark, root), dedup_deliveries(spark, root))
 

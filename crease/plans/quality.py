@@ -59,9 +59,9 @@ def _rule_rows(df: DataFrame, rules: list[tuple[str, Column]], key: list[str]) -
     return flagged.dropDuplicates(key + ["rule"])
 
 
-def delivery_rule_breaks(raw: DataFrame) -> DataFrame:
-    """Every landed ball row that breaks a basic scoring rule, once per rule ('NA' counts as missing)."""
-    rules = [
+def delivery_rules() -> list[tuple[str, Column]]:
+    """Basic scoring rules by name, each with what breaks it ('NA' counts as missing)."""
+    return [
         ("total_mismatch", c("total_runs") != c("batsman_runs") + c("extra_runs")),
         ("bad_over", (c("over") < 0) | (c("over") > 19)),
         ("bad_ball", c("ball") < 1),
@@ -71,7 +71,11 @@ def delivery_rule_breaks(raw: DataFrame) -> DataFrame:
         ("same_team", c("batting_team") == c("bowling_team")),
         ("bad_inning", (c("inning") < 1) | (c("inning") > 4)),
     ]
-    return _rule_rows(raw, rules, ["match_id", "inning", "over", "ball", "loaded_at"])
+
+
+def delivery_rule_breaks(raw: DataFrame) -> DataFrame:
+    """Every landed ball row that breaks a basic scoring rule, once per rule."""
+    return _rule_rows(raw, delivery_rules(), ["match_id", "inning", "over", "ball", "loaded_at"])
 
 
 def _name(column: str) -> Column:
@@ -83,10 +87,10 @@ def _plays(team: Column) -> Column:
     return team.eqNullSafe(_name("team1")) | team.eqNullSafe(_name("team2"))
 
 
-def match_rule_breaks(raw: DataFrame) -> DataFrame:
-    """Every landed match row that breaks a basic consistency rule, once per rule."""
+def match_rules() -> list[tuple[str, Column]]:
+    """Basic consistency rules of a match row by name, each with what breaks it."""
     result = c("result")
-    rules = [
+    return [
         ("bad_date", iso_date("date").isNull()),
         ("same_teams", _name("team1") == _name("team2")),
         ("winner_not_playing", _name("winner").isNotNull() & ~_plays(_name("winner"))),
@@ -96,7 +100,11 @@ def match_rule_breaks(raw: DataFrame) -> DataFrame:
         ("margin_not_numeric", result.isin("runs", "wickets") & as_double("result_margin").isNull()),
         ("winner_without_result", (result == "no result") & ~missing("winner")),
     ]
-    return _rule_rows(raw, rules, ["id", "loaded_at", "source_file"])
+
+
+def match_rule_breaks(raw: DataFrame) -> DataFrame:
+    """Every landed match row that breaks a basic consistency rule, once per rule."""
+    return _rule_rows(raw, match_rules(), ["id", "loaded_at", "source_file"])
 
 
 # ---------------------------------------------------------------- orphans

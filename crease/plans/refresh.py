@@ -9,6 +9,9 @@ one uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,35 +51,39 @@ def silver_refresh(spark: SparkSession, raw_matches: DataFrame, raw_deliveries:
     return stored_row_counts(spark, store_root, SILVER_TABLES)
 
 
-def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str) -> DataFrame:
-    """Write the eleven gold tables from silver matches and deliveries; audit the stored counts.
+@contextmanager
+def gold_tables(matches: DataFrame, deliveries: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The eleven gold tables of silver matches and deliveries by name, to be written inside the ``with`` block.
 
-    The enriched balls feed five tables, so they are persisted for the duration
-    of the refresh. Batting measures are aggregated from them once and kept: the
-    scorecard and the season table both start there. Bowling seasons roll up from the stored
-    scorecard. Independent tables are written as concurrent jobs.
+    The batting and bowling lines of each innings feed two tables each, so these
+    aggregates are kept meanwhile. All other tables read only the columns they use from the stored balls.
     """
-    enriched = silver.enrich_deliveries(deliveries, matches).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = silver.enrich_deliveries(deliveries, matches)
     batting = gold.batting_innings(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+    bowling = gold.bowling_scorecard(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batting.count()
-        overwrite_tables([
-            (gold.batting_card(batting), "gold", "batting_scorecard"),
-            (gold.batter_seasons(batting), "gold", "batter_season_stats"),
-            (gold.bowling_scorecard(enriched), "gold", "bowling_scorecard"),
-            (gold.partnership_stats(enriched), "gold", "partnership_stats"),
-            (gold.venue_stats(enriched), "gold", "venue_stats"),
-            (gold.phase_stats(enriched), "gold", "phase_stats"),
-            (gold.match_summary(matches), "gold", "match_summary"),
-            (gold.team_season_stats(matches), "gold", "team_season_stats"),
-            (gold.toss_analysis(matches), "gold", "toss_analysis"),
-            (gold.toss_venue_analysis(matches), "gold", "toss_venue_analysis"),
-        ], store_root)
+        yield {
+            "gold.match_summary": gold.match_summary(matches),
+            "gold.batting_scorecard": gold.batting_card(batting),
+            "gold.bowling_scorecard": bowling,
+            "gold.team_season_stats": gold.team_season_stats(matches),
+            "gold.batter_season_stats": gold.batter_seasons(batting),
+            "gold.bowler_season_stats": gold.bowler_seasons(bowling),
+            "gold.partnership_stats": gold.partnership_stats(enriched),
+            "gold.venue_stats": gold.venue_stats(enriched),
+            "gold.toss_analysis": gold.toss_analysis(matches),
+            "gold.toss_venue_analysis": gold.toss_venue_analysis(matches),
+            "gold.phase_stats": gold.phase_stats(enriched),
+        }
     finally:
         batting.unpersist()
-        enriched.unpersist()
-    bowling = read_table(spark, store_root, "gold", "bowling_scorecard")
-    overwrite_tables([(gold.bowler_seasons(bowling), "gold", "bowler_season_stats")], store_root)
+        bowling.unpersist()
+
+
+def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str) -> DataFrame:
+    """Write the eleven gold tables from silver matches and deliveries as concurrent jobs; audit the stored counts."""
+    with gold_tables(matches, deliveries) as tables:
+        overwrite_tables([(df, *name.split(".")) for name, df in tables.items()], store_root)
     return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES)
 
 

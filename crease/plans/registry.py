@@ -38,6 +38,12 @@ def venue_canonicalize(matches: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
+def players_by_name(players: DataFrame) -> DataFrame:
+    """Each short name of the register with its number of ``candidates`` and the smallest ``player_id`` among them."""
+    return players.groupBy(c("player_name").alias("name")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("player_id").alias("player_id"))
+
+
 def player_name_resolution(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     """Resolve short names used as batter, bowler or non-striker to register ids.
 
@@ -46,15 +52,13 @@ def player_name_resolution(deliveries: DataFrame, players: DataFrame) -> DataFra
     """
     names = deliveries.select(F.explode(F.array("batter", "bowler", "non_striker")).alias("name"))
     used = names.where(c("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("appearances"))
-    register = players.groupBy(c("player_name").alias("name")).agg(
-        F.count(F.lit(1)).alias("candidates"), F.min("player_id").alias("_id"))
-    joined = used.join(register, "name", "left")
+    joined = used.join(players_by_name(players), "name", "left")
     n = F.coalesce(c("candidates"), F.lit(0))
     return joined.select(
         "name",
         F.when(n == 1, F.lit("unique")).when(n > 1, F.lit("ambiguous")).otherwise(F.lit("unknown")).alias("status"),
         n.cast("bigint").alias("candidates"),
-        F.when(n == 1, c("_id")).alias("player_id"),
+        F.when(n == 1, c("player_id")).alias("player_id"),
         "appearances",
     )
 

@@ -105,10 +105,10 @@ KEPT_FIELDS = ["rev", "event_id", "total_runs", "batter_runs", "extras_type", "w
                "batting_team"]
 
 
-def kept_balls(messages: DataFrame) -> DataFrame:
+def kept_balls(messages: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One message per ball: redeliveries collapse to the earliest copy, then the highest rev wins.
 
-    Both steps are map-side-combined ``max``/``min`` aggregations over
+    ``more`` names parsed columns to keep besides the usual ones. Both steps are map-side-combined ``max``/``min`` aggregations over
     structs, so a heavily redelivered message never gathers in one task.
     """
     tie_break = ["payload"] if "payload" in messages.columns else []
@@ -118,8 +118,8 @@ def kept_balls(messages: DataFrame) -> DataFrame:
     unique = first_copy.select(c("m._e").alias("event_id"),
                                *[c(f"m.{x}").alias(x) for x in PARSED_COLUMNS if x != "event_id"])
     best = unique.groupBy("match_id", "inning", "over", "ball").agg(
-        F.max(F.struct(*KEPT_FIELDS)).alias("k"))
-    return best.select("match_id", "inning", "over", "ball", *[c(f"k.{x}").alias(x) for x in KEPT_FIELDS])
+        F.max(F.struct(*KEPT_FIELDS, *more)).alias("k"))
+    return best.select("match_id", "inning", "over", "ball", *[c(f"k.{x}").alias(x) for x in (*KEPT_FIELDS, *more)])
 
 
 def _counted_wicket() -> F.Column:
@@ -224,6 +224,8 @@ u AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY
 k AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY match_id, inning, "over", ball
                                                 ORDER BY rev DESC, event_id DESC) = 1)"""
 
+KEPT_BALLS_CTES = _KEPT_SQL.strip().removeprefix("WITH ")
+
 _WK = "wicket_kind IS NOT NULL AND wicket_kind <> 'retired hurt'"
 _LEGAL = "(extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs'))"
 

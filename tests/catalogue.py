@@ -3,19 +3,22 @@
 from crease import jobs
 from crease.plans import (
     blocks,
+    changes,
     corrections,
     gold,
     incremental,
     innings,
     official,
+    publishing,
     quality,
     registry,
     seasons,
     silver,
+    situations,
     summaries,
     teams,
 )
-from crease.streaming import feed
+from crease.streaming import feed, live_balls
 
 STATED = {
     "clean_matches": (jobs.clean_matches, silver.CLEAN_MATCHES_SQL),
@@ -92,6 +95,12 @@ STATED = {
     "silver_refresh": (jobs.silver_refresh, summaries.SILVER_REFRESH_SQL),
     "gold_refresh": (jobs.gold_refresh, summaries.GOLD_REFRESH_SQL),
     "medallion_refresh": (jobs.medallion_refresh, summaries.MEDALLION_REFRESH_SQL),
+    "refresh_change_report": (jobs.refresh_change_report, changes.REFRESH_CHANGE_REPORT_SQL),
+    "match_publish_gate": (jobs.match_publish_gate, publishing.MATCH_PUBLISH_GATE_SQL),
+    "star_schema_export": (jobs.star_schema_export, publishing.STAR_SCHEMA_EXPORT_SQL),
+    "balls_including_live": (jobs.balls_including_live, live_balls.BALLS_INCLUDING_LIVE_SQL),
+    "player_run_value": (jobs.player_run_value, situations.PLAYER_RUN_VALUE_SQL),
+    "match_momentum": (jobs.match_momentum, situations.MATCH_MOMENTUM_SQL),
     "approx_top_run_scorers": (jobs.approx_top_run_scorers, summaries.APPROX_TOP_RUN_SCORERS_SQL),
     "bowler_phase_economy": (jobs.bowler_phase_economy, seasons.BOWLER_PHASE_ECONOMY_SQL),
     "batting_position_stats": (jobs.batting_position_stats, official.BATTING_POSITION_STATS_SQL),
@@ -127,4 +136,5 @@ STATED = {
 
 # Jobs whose results are one row per ball; the slow row-by-row comparison runs on the smallest tables only.
 PER_BALL = {"table_scan", "left_join_lookup", "fill_defaults", "indicator_flag", "range_bucket", "unordered_pair_key", "clean_deliveries", "enrich_deliveries", "deliveries_dedup", "score_progression", "bronze_ingest",
-            "deliveries_incremental_merge", "chase_state", "feed_parse_quarantine"}
+            "deliveries_incremental_merge", "chase_state", "feed_parse_quarantine",
+            "star_schema_export", "balls_including_live"}
