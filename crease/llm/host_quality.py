@@ -76,20 +76,23 @@ def host_verdicts(failures: DataFrame, host_col: str = "source", trusted_rate: f
 
     A document counts as failed when it breaks any rule. The beta prior has
     the mean and variance of the hosts' own failure rates (method of moments,
-    the variance less what sampling alone explains), so a host of few
+    hosts weighted by their documents, the variance less what sampling alone explains), so a host of few
     documents is judged much like the average host. A host with a rate of up
     to ``trusted_rate`` may have one strike a document, others none; -1 rejects
     a host over ``rejected_rate``. A null host is a host of its own.
     """
     failed = F.col("rules.base_failed") | (F.col("rules.strikes") > 0)
     hosts = failures.groupBy(F.col(host_col).alias("host")).agg(F.count("*").alias("n_docs"), F.sum(failed.cast("long")).alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
+    n = F.col("n_docs")
     moments = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("n_docs")).alias("noise")
+        F.sum(n).alias("n"), F.count("*").alias("hosts"), (F.sum("n_failed") / F.sum(n)).alias("mean"),
+        F.sum(F.col("n_failed") * F.col("n_failed") / n).alias("squares"), F.sum(n * n / F.lit(1.0)).alias("sizes"),
     )
-    unit = F.col("mean") * (1 - F.col("mean"))
-    between = F.greatest(F.col("spread") - unit * F.col("noise"), F.lit(1e-9))
-    prior = moments.select("mean", F.greatest(unit / between - 1, F.lit(0.0)).alias("weight"))
+    # How alike two documents of a host are, beyond what sampling explains; every host counts by its documents.
+    unit = F.greatest(F.col("mean") * (1 - F.col("mean")), F.lit(1e-12))
+    sampling = F.col("hosts") - 1
+    alike = ((F.col("squares") - n * F.col("mean") ** 2) / unit - sampling) / F.greatest(n - F.col("sizes") / n - sampling, F.lit(1e-9))
+    prior = moments.withColumnRenamed("n", "n_docs").select("mean", (1 / F.greatest(F.least(alike, F.lit(1.0)), F.lit(1e-9)) - 1).alias("weight"))
     shrunk = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
     allowed = F.when(shrunk <= trusted_rate, 1).when(shrunk <= rejected_rate, 0).otherwise(-1)
     # The prior is a single row: this join only adds two numbers to each host.
