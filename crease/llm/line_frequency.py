@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.texts import fresh_name, stored
+from crease.llm.words import WHITE_SPACE
 from crease.sources.tables import raw_path
 
 MAX_RATIO = 0.1
@@ -13,7 +14,7 @@ MAX_RATIO = 0.1
 
 def line_keys(text: Column) -> Column:
     """A 64-bit key for every ``\\n``-split line, without white space at its ends; null for a blank line."""
-    trimmed = lambda line: F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode()))
     return F.transform(F.split(text, "\n", -1), lambda line: F.when(F.length(trimmed(line)) > 0, F.xxhash64(trimmed(line))))
 
 
@@ -24,9 +25,12 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
     shares it with over ``max_ratio`` of the host's other pages. So a line on all
     pages always is, from two pages up, one on a single page never is, and a host's
     array holds at most 1 / ``max_ratio`` times the lines of an average page.
+    Equal texts are one page: copies of a page do not make its lines boilerplate.
     A null host is a host of its own; null and empty texts are pages without lines.
     """
-    pages = docs.select(F.col(host_col).alias("host"), F.array_distinct(line_keys(F.col(text_col))).alias("keys"))
+    text = F.col(text_col)
+    pages = docs.select(F.col(host_col).alias("host"), F.xxhash64(text).alias("page"), F.hash(text).alias("page_2"), F.array_distinct(line_keys(text)).alias("keys"))
+    pages = pages.dropDuplicates(["host", "page", "page_2"])
     # The null key stands for the page itself: one aggregation counts pages and lines.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.filter(F.coalesce("keys", F.array().cast("array<long>")), lambda k: k.isNotNull()))
     counts = pages.select("host", F.explode(keys).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
