@@ -35,8 +35,8 @@ EXTENDED_PERCENT = 50
 
 BREAK = b"."
 LOWER_AND_BREAKS = bytes(BREAK[0] if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in LOWER)
-CHUNK_CHARS = 2_000_000
-HELD_PHRASES = 600_000
+CHUNK_CHARS = 1_000_000
+HELD_PHRASES = 400_000
 
 
 def tokens(texts: Iterable[str | None]) -> list[bytes]:
@@ -97,11 +97,10 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), {}
 
-        def summed() -> Iterator[pa.RecordBatch]:
-            for (lang, size), counter in seen.items():
-                found = pa.array(counter, pa.binary()).cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(counter)), pa.array(counter.values(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counter)), *found], names=["lang", "phrase", "words", "n"])
-            seen.clear()
+        def taken(lang: str, size: int) -> pa.RecordBatch:
+            counter = seen.pop((lang, size))
+            found = pa.array(counter, pa.binary()).cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(counter)), pa.array(counter.values(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counter)), *found], names=["lang", "phrase", "words", "n"])
 
         for lang, words in chunks(batches):
             keys, inside = pair_keys(lang, words, hashes)
@@ -115,9 +114,10 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 at = np.flatnonzero(starts).tolist()
                 seen.setdefault((lang, size), Counter()).update(b" ".join(words[k : k + size]) for k in at)
                 starts = starts[:-1] & goes_on[size - 1 :]
-            if sum(map(len, seen.values())) > HELD_PHRASES:
-                yield from summed()
-        yield from summed()
+            while sum(map(len, seen.values())) > HELD_PHRASES:  # the fullest counts, those of long phrases, repeat least
+                yield taken(*max(seen, key=lambda of: len(seen[of])))
+        for of in list(seen):
+            yield taken(*of)
 
     found = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
