@@ -7,7 +7,7 @@ can be decoded on their own; checkpoints give the bit offset of every
 with one look-up table.
 
 Format: a Parquet folder ``blocks`` with one row a block - ``part`` and
-``block`` (their order is document order), ``docs`` (document ids), ``lengths``
+``block`` (their order is document order), ``start`` (ids before it in its part), ``n`` (its ids), ``docs`` (document ids), ``lengths``
 (ids of each document, unsigned 32-bit), ``offsets`` (checkpoints, unsigned
 32-bit) and ``bits`` (codes, first bit highest) - and a Parquet folder ``code``
 with the code length of every id, from which the codes follow.
@@ -16,103 +16,138 @@ with the code length of every id, from which the codes follow.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from crease.llm.texts import stored, with_text_result
+from crease.llm.texts import stored, unused_name
 from crease.session import scratch_folder
 from crease.sources.tables import raw_path
 
 MAX_BITS = 16
 CHECKPOINT = 128
 BLOCK_IDS = 1_000_000
+SLICE_BYTES = 16_000_000
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
+ENDED_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)").fullmatch
+# Texts that are not lower-cased beforehand: with letters beyond Latin ones, accents that join the letter before them, or names of special tokens.
+KEEPS_CASE = r"[^\x00-\x{12F}\x{131}-\x{24F}\x{2010}-\x{205E}]|<\|"
 
 
 class WordTokens(dict):
     """Ids, as bytes, of words seen before; emptied when it holds ``most`` words.
 
-    For tokenizers that lower-case, drop white space, part letters from
-    punctuation and mark the ends of words: a text's ids are then those of its
+    With a tokenizer that lower-cases, drops white space, parts letters from
+    punctuation and marks the ends of words, a text's ids are those of its
     words in a row, and "The," has the ids of "the" and ",". Words repeat far
-    more than texts do, so few need a tokenizer run.
+    more than texts do, so few need a tokenizer run. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 800_000):
+    def __init__(self, tokenizer_json: str, most: int = 900_000):
         self.most = most
         self.whole = Tokenizer.from_str(tokenizer_json)
-        # Lower-case ASCII words need no normalising: they go through in one run, told apart by their last ids.
+        # Words of lower-case Latin letters need no normalising: they go through in one run, told apart by their last ids.
         self.plain = Tokenizer.from_str(tokenizer_json)
-        self.plain.normalizer, self.plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.is_last = np.zeros(self.whole.get_vocab_size(), bool)
         self.is_last[[k for token, k in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
+        self.by_word = self.is_last.any() and self._ids("\tThe,.& Zoë\n") == [k for w in ("the", ",.&", "zoë") for k in self._ids(w)]
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        if len(self) > self.most:
-            self.clear()
-        parts = {w: _parts(w) for w in words if w not in self}
-        new = {p for p in chain.from_iterable(parts.values()) if p not in self}
-        letters = [p for p in new if p.isalpha()]
+    def _ids(self, text: str) -> list[int]:
+        return self.whole.encode(text, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Run the tokenizer for words that are new."""
+        letters = [w for w in words if PLAIN_WORD(w)]
         if letters:
-            ids = np.array(self.plain.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.plain.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
             raw, first = ids.tobytes(), 0
-            for part, end in zip(letters, (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()):
-                self[part] = raw[first:end]
+            for word, end in zip(letters, (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()):
+                self[word] = raw[first:end]
                 first = end
-        others = [p for p in new if not p.isalpha()]
-        for part, found in zip(others, self.whole.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)):
-            self[part] = np.array(found.ids, "<u4").tobytes()
-        for word, of in parts.items():
-            self[word] = b"".join([self[p] for p in of])
+        others = [w for w in words if w not in self]
+        for word, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
 
-    def of(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """An ASCII word in lower case, apart from a full stop or comma after it; any other word as it is."""
-    if word.isalpha():
-        return (word.lower(),)
-    if word[-1:] in (b".", b",") and word[:-1].isalpha():
-        return word[:-1].lower(), word[-1:]
-    return (word,)
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; punctuation after letters is looked up by itself."""
+        if len(self) > self.most:
+            self.clear()
+        found = list(map(self.get, words))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        parts = [m.groups() if (m := ENDED_WORD(words[k])) else (words[k],) for k in missing]
+        self.learn([w for w in set(chain.from_iterable(parts)) if w not in self])
+        for k, of in zip(missing, parts):
+            found[k] = b"".join([self[part] for part in of])
+        return found
+
+    def of(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end."""
+        texts = pc.fill_null(texts, "")
+        if not self.by_word:
+            found = [np.array(e.ids, np.uint32) for e in self.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, KEEPS_CASE), texts, pc.utf8_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        known = self.ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        # Every word's ids are copied from where the distinct words' ids stand.
+        index = coded.indices.to_numpy()
+        n = sizes[index]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], n) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(known), "<u4")[at], ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", end_id: int = 2, name: str = "ids") -> DataFrame:
     """``docs`` plus a binary column ``name``: little-endian 32-bit ids of each whole text, then ``end_id``.
 
-    A null text is an empty one. The tokenizer must treat white space as
-    ``WordTokens`` says. Its file is read once here and its content sent to the tasks.
+    A null text is an empty one; ``name`` must be new to ``docs``. The tokenizer's file is read once here and its content sent to the tasks.
     """
+    unused_name(docs, name)
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
+    position = docs.columns.index(text_col)
 
-    def start():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         here = shared.value  # stays with the worker process, whose next task finds the words already learnt
         if "words" not in here:
             here["words"] = WordTokens(here["tokenizer"])
-        end = np.array([end_id], "<u4").tobytes()
-        return lambda texts: [ids + end for ids in here["words"].of(texts)]
+        for batch in batches:
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(position)), 0).to_numpy()) // SLICE_BYTES
+            bounds = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
+            for first, end in pairwise(bounds):
+                part = batch.slice(first, end - first)
+                ids, ends = here["words"].of(part.column(position))
+                data = np.insert(ids, ends, end_id).astype("<u4")
+                offsets = np.concatenate([[0], 4 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
+                found = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, name])
 
-    return with_text_result(docs, text_col, name, "binary", start)
+    return docs.mapInArrow(run, T.StructType([*(T.StructField(f.name, f.dataType) for f in docs.schema), T.StructField(name, T.BinaryType())]))
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
-    """Optimal code lengths of at most ``max_bits`` for symbols with these counts (package-merge); 0 where the count is 0."""
+    """Optimal code lengths of at most ``max_bits`` for symbols with these counts (package-merge); 0 where the count is 0.
+
+    Where more symbols occur than codes of that length can tell apart, the limit is the least that can.
+    """
     symbols = np.flatnonzero(counts)
     lengths = np.zeros(len(counts), np.uint8)
-    if len(symbols) > 1 << max_bits:
-        raise ValueError(f"{len(symbols)} symbols do not fit into codes of {max_bits} bits")
+    max_bits = max(max_bits, (len(symbols) - 1).bit_length())
     if len(symbols) < 2:
         lengths[symbols] = 1
         return lengths
@@ -162,11 +197,12 @@ def pack(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every ``MAX_BITS``-bit window: the symbol that it starts with and that symbol's length."""
-    symbols, widths = np.zeros(1 << MAX_BITS, np.uint32), np.ones(1 << MAX_BITS, np.int64)
+    """For every window as long as the longest code: the symbol that it starts with and that symbol's length."""
+    widest = int(lengths.max(initial=1))
+    symbols, widths = np.zeros(1 << widest, np.uint32), np.ones(1 << widest, np.int64)
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    spans = 1 << (MAX_BITS - lengths[order].astype(np.int64))
+    spans = 1 << (widest - lengths[order].astype(np.int64))
     used = int(spans.sum())
     symbols[:used], widths[:used] = np.repeat(order, spans), np.repeat(lengths[order], spans)
     return symbols, widths
@@ -179,7 +215,7 @@ def unpack(bits: bytes, offsets: bytes, n: int, table: tuple[np.ndarray, np.ndar
     windows = (words[:-1] << np.uint64(32)) | words[1:]
     at = np.frombuffer(offsets, "<u4").astype(np.int64)
     out = np.zeros((CHECKPOINT, len(at)), np.uint32)
-    shift, mask = 64 - MAX_BITS, np.uint64((1 << MAX_BITS) - 1)
+    shift, mask = 65 - len(symbols).bit_length(), np.uint64(len(symbols) - 1)
     last = (len(windows) << 5) - 1
     for step in range(min(CHECKPOINT, n)):
         window = (windows[at >> 5] >> (shift - (at & 31)).astype(np.uint64)) & mask
@@ -216,17 +252,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, block, waiting, n = TaskContext.get().partitionId(), 0, [], 0
+        part, block, start, waiting, n = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def flush() -> pd.DataFrame:
-            nonlocal block, waiting, n
+            nonlocal block, start, waiting, n
             ids = np.frombuffer(b"".join(raw for _, raw in waiting), "<u4")
             bits, offsets = pack(ids, *shared.value)
             row = {
-                "part": part, "block": block, "docs": [None if pd.isna(d) else int(d) for d, _ in waiting],
+                "part": part, "block": block, "start": start, "n": len(ids), "docs": [None if pd.isna(d) else int(d) for d, _ in waiting],
                 "lengths": np.array([len(raw) // 4 for _, raw in waiting], "<u4").tobytes(), "offsets": offsets, "bits": bits,
             }
-            block, waiting, n = block + 1, [], 0
+            block, start, waiting, n = block + 1, start + len(ids), [], 0
             return pd.DataFrame([row])
 
         for batch in batches:
@@ -239,7 +275,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
             yield flush()
 
     in_order = rows.repartitionByRange(F.col("doc").asc_nulls_first()).sortWithinPartitions(F.col("doc").asc_nulls_first(), "ids")
-    in_order.mapInPandas(blocks, "part int, block int, docs array<long>, lengths binary, offsets binary, bits binary").write.parquet(f"{folder}/blocks")
+    in_order.mapInPandas(blocks, "part int, block int, start long, n long, docs array<long>, lengths binary, offsets binary, bits binary").write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str, id_col: str = "doc_id", with_ids: bool = True) -> DataFrame:
@@ -248,17 +284,14 @@ def read_tokens(spark: SparkSession, folder: str, id_col: str = "doc_id", with_i
     lengths = np.zeros(len(code), np.uint8)
     lengths[code["id"]] = code["bits"]
     blocks = spark.read.parquet(f"{folder}/blocks")
-    # Where each block starts: one small row a block of a million ids.
-    sizes = blocks.select("part", "block", "lengths").mapInPandas(
-        lambda batches: (pd.DataFrame({"part": b["part"], "block": b["block"], "n": [int(np.frombuffer(x, "<u4").sum(dtype=np.int64)) for x in b["lengths"]]}) for b in batches),
-        "part int, block int, n long",
-    ).toPandas().sort_values(["part", "block"])
-    starts = dict(zip(zip(sizes["part"], sizes["block"]), (sizes["n"].cumsum() - sizes["n"]).tolist()))
-    shared = spark.sparkContext.broadcast((lengths, starts))
+    # One small row a part, whatever the number of documents: a running sum in one task.
+    parts = blocks.groupBy("part").agg(F.sum("n").alias("ids"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.join(parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before")), "part")
+    shared = spark.sparkContext.broadcast(lengths)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lengths, starts = shared.value
-        table = decoding_table(lengths)
+        table = decoding_table(shared.value)
         for batch in batches:
             for row in batch.itertuples():
                 sizes = np.frombuffer(row.lengths, "<u4").astype(np.int64)
@@ -266,12 +299,12 @@ def read_tokens(spark: SparkSession, folder: str, id_col: str = "doc_id", with_i
                 ids = unpack(row.bits, row.offsets, int(ends[-1]), table).astype("<u4")
                 raws = [ids[end - n : end].tobytes() for end, n in zip(ends.tolist(), sizes.tolist())]
                 out = pd.DataFrame({
-                    id_col: pd.array(row.docs, "Int64"), "start": starts[row.part, row.block] + ends - sizes, "n_tokens": sizes,
+                    id_col: pd.array(row.docs, "Int64"), "start": row.before + row.start + ends - sizes, "n_tokens": sizes,
                     "ids_crc32": [zlib.crc32(raw) for raw in raws],
                 })
                 yield out.assign(ids=raws) if with_ids else out
 
-    return blocks.mapInPandas(decode, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
+    return placed.mapInPandas(decode, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def token_round_trip(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

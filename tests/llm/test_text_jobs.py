@@ -140,6 +140,12 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert rows[10]["text"] is None and rows[11]["text"] == "" and rows[12]["text"] == "menu"
 
 
+def test_copies_keep_their_lines_and_long_blanks_are_fast(spark):
+    copies = ["One.\nTwo.", "One.\nTwo.", "a" + " " * 1_000_000 + "b\nThree.", "menu\nFour.", "menu\nFive."]
+    rows = line_frequency.drop_boilerplate(documents(spark, copies, ["x", "x", "y", "z", "z"])).select("doc_id", "text", "n_dropped").collect()
+    assert {r[0]: r[1] for r in rows} == dict(enumerate([*copies[:3], "Four.", "Five."]))
+
+
 @pytest.mark.parametrize("pages", [2, 4, 12, 600])
 def test_boilerplate_is_a_share_of_pages_at_every_host_size(spark, pages):
     texts = [f"menu\nline {k}" + "\nThank you." * (pages > 10 and k < 2) for k in range(pages)]
@@ -152,6 +158,7 @@ def test_huffman_round_trip(n, kinds):
     ids = np.minimum(np.random.default_rng(n).zipf(1.2, n) - 1, kinds - 1).astype(np.uint32)
     lengths = token_files.code_lengths(np.bincount(ids.astype(int), minlength=1))
     assert lengths.max(initial=0) <= token_files.MAX_BITS
+    assert token_files.code_lengths(np.ones(40), 5).max() == 6  # more symbols than codes of five bits
     bits, offsets = token_files.pack(ids, lengths, token_files.canonical_codes(lengths))
     assert (token_files.unpack(bits, offsets, n, token_files.decoding_table(lengths)) == ids).all()
 
@@ -164,7 +171,7 @@ def test_length_limit_is_kept_and_codes_are_complete():
 
 
 def test_token_files_equal_the_tokenizer(spark, texts):
-    odd = texts + ["It's 12 o'clock, a ́ b <|endoftext|> <|ENDOFTEXT|> ΣΑΣ x y z.. e‍moji & The. the, THE"]
+    odd = texts + ["J\u030c J ÀÉ. Ünder,.. K\u212a İI (a) b&&& c'd. e1. “F” <|startoftext|>A", " \n\x0b lead", "ΣΑΣ. ΑΣ"] + ["It's 12 o'clock, a ́ b <|endoftext|> <|ENDOFTEXT|> ΣΑΣ x y z.. e‍moji & The. the, THE"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     start, expected = 0, []
     for k, text in enumerate(odd):
