@@ -250,8 +250,10 @@ def match_corrections_merge(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_table(spark, store, "silver", "matches")
 
 
-def match_result_history(spark: SparkSession, root: str) -> DataFrame:
-    return corrections.match_result_history(latest_matches(spark, root), read_raw(spark, root, "match_corrections"))
+def match_result_history(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Every version of each match result, kept in ``store`` and extended by corrections that it does not have yet."""
+    return corrections.keep_result_history(_store(spark, store, "result-history", fmt), latest_matches(spark, root),
+                                           read_raw(spark, root, "match_corrections"))
 
 
 # ---------------------------------------------------------------- innings
@@ -487,8 +489,10 @@ def stratified_delivery_sample(spark: SparkSession, root: str) -> DataFrame:
     return summaries.stratified_delivery_sample(_season_balls(spark, root))
 
 
-def approx_top_run_scorers(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.approx_top_run_scorers(summaries.batter_run_summary(dedup_deliveries(spark, root)))
+def approx_top_run_scorers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All-time run leaders from a stored summary, into which newly landed balls are merged first."""
+    summary = summaries.merge_run_summary(spark, store or scratch_folder(spark, "run-summary"), read_raw(spark, root, "deliveries"))
+    return summaries.approx_top_run_scorers(summary)
 
 
 def season_partitioned_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import as_double
 from crease.plans.silver import LATEST_MATCHES_CTE
 from crease.schemas import MATCH_DEFAULTS, SILVER_MATCH_COLUMNS
+from crease.sources.store import TableStore
 
 c = F.col
+HISTORY_COLUMNS = ["id", "version", "valid_from", "valid_to", "winner", "result", "result_margin", "is_deleted", "is_current"]
 CORRECTED = ["winner", "result", "result_margin", "method", "player_of_match"]
 
 
@@ -54,33 +59,56 @@ def match_corrections_merge(matches: DataFrame, corrections: DataFrame) -> DataF
         for name in SILVER_MATCH_COLUMNS])
 
 
-def match_result_history(matches: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every version of each match result as validity-dated rows (version 0 is the landed result).
+def _landed_versions(matches: DataFrame) -> DataFrame:
+    return matches.select("id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("long").alias("change_id"),
+                          "winner", "result", "result_margin", F.lit(0).alias("is_deleted"))
 
-    Versions are numbered per match in (changed_at, change_id) order; each
-    version is valid until the next one starts, and only the last is current.
-    A delete is a version with NULL values and ``is_deleted = 1``.
-    """
-    base = matches.select(
-        "id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("long").alias("change_id"),
-        "winner", "result", "result_margin", F.lit(0).alias("is_deleted"))
-    known = corrections.join(matches.select(c("id").alias("match_id")), "match_id", "left_semi")
-    cleaned = _cleaned_change()
-    is_delete = c("op") == "D"
-    changes = known.select(
+
+def _changed_versions(corrections: DataFrame) -> DataFrame:
+    cleaned, is_delete = _cleaned_change(), c("op") == "D"
+    return corrections.select(
         c("match_id").cast("int").alias("id"), c("changed_at").alias("valid_from"), "change_id",
-        F.when(~is_delete, cleaned["winner"]).alias("winner"),
-        F.when(~is_delete, cleaned["result"]).alias("result"),
-        F.when(~is_delete, cleaned["result_margin"]).alias("result_margin"),
+        *[F.when(~is_delete, cleaned[name]).alias(name) for name in ("winner", "result", "result_margin")],
         F.when(is_delete, 1).otherwise(0).alias("is_deleted"))
-    versions = base.unionByName(changes)
+
+
+def _with_validity(versions: DataFrame) -> DataFrame:
+    """Number each match's versions in (changed_at, change_id) order; each is valid until the next starts."""
     order = Window.partitionBy("id").orderBy(c("valid_from").asc_nulls_first(), c("change_id").asc_nulls_first())
     numbered = versions.select(
         "*", (F.row_number().over(order) - 1).alias("version"),
         F.lead("valid_from").over(order).alias("valid_to"),
         F.lead("is_deleted").over(order).isNull().alias("_last"))
-    return numbered.select("id", c("version").cast("int"), "valid_from", "valid_to", "winner", "result",
-                           "result_margin", "is_deleted", F.when(c("_last"), 1).otherwise(0).alias("is_current"))
+    return numbered.select("id", c("version").cast("int"), *HISTORY_COLUMNS[2:-1], F.when(c("_last"), 1).otherwise(0).alias("is_current"), "change_id")
+
+
+def extended_history(stored: DataFrame | None, matches: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The history with ``corrections`` added: new versions are appended and each closes the one before it.
+
+    Version 0 is the landed result. A delete is a version with NULL values and
+    ``is_deleted = 1``. A change counts once, by its ``change_id``, however often
+    it is delivered; one that arrives late takes its place in time. Only matches with a new change or a newly landed
+    result are numbered anew. ``stored`` is the history so far, None if there is none.
+    """
+    landed = _landed_versions(matches)
+    changes = _changed_versions(corrections.join(matches.select(c("id").alias("match_id")), "match_id", "left_semi"))
+    if stored is None:
+        return _with_validity(landed.unionByName(changes))
+    fresh = changes.join(stored.where(c("change_id").isNotNull()).select("change_id"), "change_id", "left_anti")
+    first = stored.where("version = 0").select(*[c(name).alias(f"_{name}") for name in ("id", "winner", "result", "result_margin")])
+    same = reduce(and_, (c(name).eqNullSafe(c(f"_{name}")) for name in ("winner", "result", "result_margin")), c("id") == c("_id"))
+    touched = fresh.select("id").union(landed.join(first, same, "left_anti").select("id")).distinct()
+    known = stored.where(c("change_id").isNotNull()).select(*landed.columns)
+    rebuilt = landed.unionByName(known).unionByName(fresh).join(touched, "id", "left_semi")
+    return stored.join(touched, "id", "left_anti").unionByName(_with_validity(rebuilt))
+
+
+def keep_result_history(store: TableStore, matches: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add corrections to the stored history ``history.match_results`` and return it."""
+    name = "history.match_results"
+    stored = store.read(name) if store.has(name) else None
+    store.publish({name: extended_history(stored, matches, corrections)})
+    return store.read(name).select(*HISTORY_COLUMNS)
 
 
 _CLEAN_CHANGE_SQL = """coalesce(winner, 'No Result') AS winner, result,

@@ -66,6 +66,9 @@ class TableStore:
         layer, table = name.split(".")
         return self.spark.table(f"`{self.prefix}{layer}`.`{table}`")
 
+    def has(self, name: str) -> bool:
+        return not self._current().where(F.col("name") == name).isEmpty()
+
     def read_before(self, name: str, version: int) -> DataFrame | None:
         """A table as it was before a version was published; None if it was not there yet."""
         found = self._current(before=version).where(F.col("name") == name).first()

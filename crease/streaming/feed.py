@@ -160,15 +160,25 @@ def late_event_report(messages: DataFrame, late_after_seconds: float = 600) -> D
     return report.withColumn("late_share", c("late_messages") / c("messages"))
 
 
+def window_counts(classified: DataFrame, minutes: int = 10) -> DataFrame:
+    """Messages and malformed payloads per arrival window, match and event: all that window totals need, without payloads."""
+    start = F.window("received_at", f"{minutes} minutes").start
+    return classified.groupBy(start.alias("window_start"), "match_id", "event_id").agg(
+        F.count(F.lit(1)).alias("messages"), count_where(c("reason").isNotNull()).alias("malformed"))
+
+
+def window_totals(counts: DataFrame, minutes: int = 10) -> DataFrame:
+    """Messages, matches, malformed payloads and distinct events per arrival window, from any number of partial counts."""
+    totals = counts.groupBy("window_start").agg(
+        F.sum("messages").alias("messages"), F.count_distinct("match_id").alias("matches"),
+        F.sum("malformed").alias("malformed"), F.count_distinct("event_id").alias("distinct_events"))
+    end = (c("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end")
+    return totals.select("window_start", end, "messages", "matches", "malformed", "distinct_events")
+
+
 def feed_volume_windows(classified: DataFrame, minutes: int = 10) -> DataFrame:
     """Messages, matches, malformed payloads and distinct events per tumbling window of arrival time."""
-    windowed = classified.groupBy(F.window("received_at", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("match_id").alias("matches"),
-        count_where(c("reason").isNotNull()).alias("malformed"),
-        F.count_distinct("event_id").alias("distinct_events"))
-    return windowed.select(c("w.start").alias("window_start"), c("w.end").alias("window_end"), "messages",
-                           "matches", "malformed", "distinct_events")
+    return window_totals(window_counts(classified, minutes), minutes)
 
 
 def feed_reconciliation(score: DataFrame, deliveries: DataFrame) -> DataFrame:

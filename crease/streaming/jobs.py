@@ -28,6 +28,7 @@ from crease.operators.merge import bucket_of
 from crease.plans.innings import chase_state, targets_from_first_innings
 from crease.plans.models import score_chase
 from crease.schemas import RAW_BALL_FEED
+from crease.sources.storage import path_exists
 from crease.streaming import feed
 
 c = F.col
@@ -89,6 +90,12 @@ def run_feed_stream(spark: SparkSession, feed_path: str, store_root: str, touche
         finally:
             classified.unpersist()
 
+    run_batches(spark, feed_path, store_root, on_batch, max_files_per_trigger)
+
+
+def run_batches(spark: SparkSession, feed_path: str, store_root: str, on_batch: Callable[[DataFrame, int], None],
+                max_files_per_trigger: int | None = None) -> None:
+    """Hand every feed file not yet processed to ``on_batch``, then stop; progress is kept below ``store_root``."""
     reader = spark.readStream.schema(RAW_BALL_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -122,16 +129,10 @@ def _over_rows(landed: DataFrame, keys: DataFrame) -> DataFrame:
     return feed.live_over_summary(_touched_balls(landed, keys, ["match_id", "inning"]))
 
 
-def _window_rows(landed: DataFrame, keys: DataFrame) -> DataFrame:
-    recent = landed
-    touched = keys.select(F.window("received_at", f"{WINDOW_MINUTES} minutes").start.alias("window_start")).distinct()
-    return feed.feed_volume_windows(recent, WINDOW_MINUTES).join(touched, "window_start", "left_semi")
-
-
 WINDOW_MINUTES = 10
 SCORE_KEYS = ["match_id", "inning"]
 OVER_KEYS = ["match_id", "inning", "over"]
-WINDOW_KEYS = ["window_start"]
+WINDOW_VALUES = ["window_end", "messages", "matches", "malformed", "distinct_events"]
 
 
 def live_score_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
@@ -148,10 +149,53 @@ def live_over_summary_stream(spark: SparkSession, feed_path: str, store_root: st
     return current_table(spark, store_root, OVER_KEYS)
 
 
-def feed_volume_windows_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
-    """Maintain per-window feed volumes (ten-minute arrival windows); returns the stored table."""
-    run_feed_stream(spark, feed_path, store_root, ["arrival_day", "received_at"], _window_rows, land_by=["arrival_day"], **options)
-    return current_table(spark, store_root, WINDOW_KEYS)
+def feed_volume_windows_stream(spark: SparkSession, feed_path: str, store_root: str, close_after_minutes: int = 60,
+                               **options) -> DataFrame:
+    """Store feed volumes of ten-minute arrival windows as they close; returns them with those still open.
+
+    A window closes when the feed has moved ``close_after_minutes`` past its end.
+    Messages that arrive later still count: their window is written again. A
+    batch lands counts by window, match and event, so no payload is read twice.
+    """
+    landed_path, log_path, mark_path = (f"{store_root}/{name}" for name in ("landed", "log", "marks"))
+    landed_schema = "window_start timestamp, match_id long, event_id long, messages long, malformed long, arrival_day date, batch_id long"
+    log_schema = "window_start timestamp, window_end timestamp, messages long, matches long, malformed long, distinct_events long, batch_id long"
+
+    def stored(path: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def open_from(before_batch: int | None = None):
+        """Start of the first window that is still open: the greatest arrival time so far, less the time allowed."""
+        marks = stored(mark_path, "mark timestamp, batch_id long")
+        marks = marks if before_batch is None else marks.where(c("batch_id") < before_batch)
+        late = F.expr(f"INTERVAL {close_after_minutes + WINDOW_MINUTES} MINUTES")
+        return marks.agg((F.max("mark") - late).cast("string")).first()[0]
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = feed.window_counts(feed.classify(batch), WINDOW_MINUTES)
+        counts = counts.withColumn("arrival_day", F.to_date("window_start")).withColumn("batch_id", F.lit(batch_id))
+        _write_batch(counts, landed_path, ["arrival_day", "batch_id"])
+        _write_batch(batch.agg(F.max("received_at").alias("mark")).withColumn("batch_id", F.lit(batch_id)), mark_path, ["batch_id"])
+        landed = stored(landed_path, landed_schema)
+        touched = landed.where(c("batch_id") == batch_id).select("arrival_day", "window_start").distinct()
+        before, now = open_from(before_batch=batch_id), open_from()
+        closed = landed.where(c("window_start") <= F.lit(now).cast("timestamp"))
+        if before is not None:
+            # Besides the windows that this batch changed, those that it closed.
+            since = F.lit(before).cast("timestamp")
+            closing = closed.where((c("arrival_day") >= F.to_date(since)) & (c("window_start") > since)).select("arrival_day", "window_start")
+            touched = touched.union(closing).distinct()
+        rows = feed.window_totals(closed.join(touched, ["arrival_day", "window_start"], "left_semi"), WINDOW_MINUTES)
+        _write_batch(rows.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
+
+    run_batches(spark, feed_path, store_root, on_batch, **options)
+    latest = stored(log_path, log_schema).groupBy("window_start").agg(F.max_by(F.struct(*WINDOW_VALUES), "batch_id").alias("v"))
+    still_open = stored(landed_path, landed_schema)
+    since = open_from()
+    if since is not None:
+        since = F.lit(since).cast("timestamp")
+        still_open = still_open.where((c("arrival_day") >= F.to_date(since)) & (c("window_start") > since))
+    return latest.select("window_start", "v.*").unionByName(feed.window_totals(still_open, WINDOW_MINUTES))
 
 
 def live_win_probability_stream(spark: SparkSession, feed_path: str, store_root: str, model, matches: DataFrame,
