@@ -9,8 +9,8 @@ with one look-up table.
 Format: a Parquet folder ``blocks`` with one row a block - ``part`` and
 ``block`` (their order is document order), ``start`` (ids before it in its part), ``n`` (its ids), ``docs`` (document ids), ``lengths``
 (ids of each document, unsigned 32-bit), ``offsets`` (checkpoints, unsigned
-32-bit) and ``bits`` (codes, first bit highest) - and a Parquet folder ``code``
-with the code length of every id, from which the codes follow.
+32-bit) and ``bits`` (codes, first bit highest) - a Parquet folder ``parts`` with the
+number of ids ``before`` each part, and a Parquet folder ``code`` with the code length of every id, from which the codes follow.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from crease.sources.tables import raw_path
 MAX_BITS = 16
 CHECKPOINT = 128
 BLOCK_IDS = 1_000_000
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
 ENDED_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)").fullmatch
 # Texts that are not lower-cased beforehand: with letters beyond Latin ones, accents that join the letter before them, or names of special tokens.
@@ -54,7 +54,7 @@ class WordTokens(dict):
     more than texts do, so few need a tokenizer run. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 900_000):
+    def __init__(self, tokenizer_json: str, most: int = 600_000):
         self.most = most
         self.whole = Tokenizer.from_str(tokenizer_json)
         # Words of lower-case Latin letters need no normalising: they go through in one run, told apart by their last ids.
@@ -276,6 +276,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
 
     in_order = rows.repartitionByRange(F.col("doc").asc_nulls_first()).sortWithinPartitions(F.col("doc").asc_nulls_first(), "ids")
     in_order.mapInPandas(blocks, "part int, block int, start long, n long, docs array<long>, lengths binary, offsets binary, bits binary").write.parquet(f"{folder}/blocks")
+    # One small row a part, whatever the number of documents: a running sum in one task.
+    parts = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n").alias("ids"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before")).write.parquet(f"{folder}/parts")
 
 
 def read_tokens(spark: SparkSession, folder: str, id_col: str = "doc_id", with_ids: bool = True) -> DataFrame:
@@ -284,10 +288,7 @@ def read_tokens(spark: SparkSession, folder: str, id_col: str = "doc_id", with_i
     lengths = np.zeros(len(code), np.uint8)
     lengths[code["id"]] = code["bits"]
     blocks = spark.read.parquet(f"{folder}/blocks")
-    # One small row a part, whatever the number of documents: a running sum in one task.
-    parts = blocks.groupBy("part").agg(F.sum("n").alias("ids"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = blocks.join(parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before")), "part")
+    placed = blocks.join(spark.read.parquet(f"{folder}/parts"), "part")
     shared = spark.sparkContext.broadcast(lengths)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
