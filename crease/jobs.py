@@ -24,6 +24,7 @@ from crease.plans import (
     official,
     publishing,
     quality,
+    records,
     refresh,
     registry,
     seasons,
@@ -256,6 +257,13 @@ def match_result_history(spark: SparkSession, root: str, store: str | None = Non
                                            read_raw(spark, root, "match_corrections"))
 
 
+def standings_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How re-sent match files and corrections changed each season's standings since they were first published."""
+    raw = read_raw(spark, root, "cricket_matches")
+    now = corrections.match_corrections_merge(silver.matches_latest_version(raw), read_raw(spark, root, "match_corrections"))
+    return corrections.standings_restatement(silver.matches_first_version(raw), now)
+
+
 # ---------------------------------------------------------------- innings
 
 
@@ -337,6 +345,20 @@ def player_profile(spark: SparkSession, root: str) -> DataFrame:
                                    career_batting(spark, root), career_bowling(spark, root))
 
 
+def fielding_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return records.fielding_season_stats(dedup_deliveries(spark, root), latest_matches(spark, root), read_raw(spark, root, "players"))
+
+
+def batter_match_features(spark: SparkSession, root: str) -> DataFrame:
+    return records.batter_match_features(official_batting_scorecard(spark, root), innings_totals(spark, root),
+                                         latest_matches(spark, root), venue_canonicalize(spark, root))
+
+
+def opposition_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return records.opposition_adjusted_ratings(dedup_deliveries(spark, root))
+
+
 def highest_team_totals(spark: SparkSession, root: str) -> DataFrame:
     totals = innings_totals(spark, root).where(F.col("inning").isin(1, 2))
     top = top_with_ties(totals, "runs", 20)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import as_double
-from crease.plans.silver import LATEST_MATCHES_CTE
+from crease.plans.silver import LATEST_MATCHES_CTE, MATCHES_LATEST_VERSION_SQL
 from crease.schemas import MATCH_DEFAULTS, SILVER_MATCH_COLUMNS
 from crease.sources.store import TableStore
 
@@ -111,6 +111,32 @@ def keep_result_history(store: TableStore, matches: DataFrame, corrections: Data
     return store.read(name).select(*HISTORY_COLUMNS)
 
 
+def _season_points(matches: DataFrame, name: str) -> DataFrame:
+    """League points of each team by season and match, in the column ``name``."""
+    teams = F.array_distinct(F.array_compact(F.array(F.trim("team1"), F.trim("team2"))))
+    won = F.when(F.trim("winner") == c("team"), 2).otherwise(0) + F.when(c("result") == "no result", 1).otherwise(0)
+    return matches.select("season", "id", "winner", "result", F.explode(teams).alias("team")).select("season", "team", "id", won.alias(name))
+
+
+def standings_restatement(first: DataFrame, now: DataFrame) -> DataFrame:
+    """Each team's points and position per season as first published and as they stand now, and how many matches made the difference.
+
+    Both versions are added up together, by match and then by team. A team that only one version has gets NULL in the other.
+    """
+    both = _season_points(first, "was").unionByName(_season_points(now, "is"), allowMissingColumns=True)
+    per_match = both.groupBy("season", "team", "id").agg(F.sum("was").alias("was"), F.sum("is").alias("is"))
+    changed = F.coalesce("was", F.lit(0)) != F.coalesce("is", F.lit(0))
+    table = per_match.groupBy("season", "team").agg(
+        F.sum("was").alias("points_first"), F.sum("is").alias("points_now"), F.count_if(changed).alias("matches_changed"))
+
+    def position(points: str) -> F.Column:
+        place = F.rank().over(Window.partitionBy("season").orderBy(c(points).desc_nulls_last()))
+        return F.when(c(points).isNotNull(), place)
+
+    return table.select("season", "team", "points_first", position("points_first").alias("position_first"), "points_now",
+                        position("points_now").alias("position_now"), "matches_changed")
+
+
 _CLEAN_CHANGE_SQL = """coalesce(winner, 'No Result') AS winner, result,
        TRY_CAST(result_margin AS DOUBLE) AS result_margin, coalesce(method, 'Normal') AS method,
        coalesce(player_of_match, 'No Award') AS player_of_match"""
@@ -147,3 +173,26 @@ n AS (SELECT *, row_number() OVER w - 1 AS version, lead(valid_from) OVER w AS v
       FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from ASC NULLS FIRST, change_id ASC NULLS FIRST))
 SELECT id, CAST(version AS INTEGER) AS version, valid_from, valid_to, winner, result, result_margin, is_deleted,
        CASE WHEN last_ THEN 1 ELSE 0 END AS is_current FROM n"""
+
+
+_POINTS_SQL = """SELECT season, team, id, 2 * CAST(coalesce(trim(winner) = team, false) AS INTEGER)
+                        + CAST(coalesce(result = 'no result', false) AS INTEGER) AS points
+                 FROM (SELECT season, id, winner, result, trim(team1) AS team FROM {0} UNION SELECT season, id, winner, result, trim(team2) FROM {0})
+                 WHERE team IS NOT NULL"""
+_STANDINGS_SQL = "SELECT season, team, sum(points) AS points, rank() OVER (PARTITION BY season ORDER BY sum(points) DESC) AS position FROM {0} GROUP BY season, team"
+
+STANDINGS_RESTATEMENT_SQL = f"""
+WITH v1 AS (WITH cricket_matches AS (SELECT * FROM main.cricket_matches m
+              WHERE loaded_at = (SELECT min(loaded_at) FROM main.cricket_matches o WHERE o.id = m.id)) SELECT * FROM ({MATCHES_LATEST_VERSION_SQL})),
+v2 AS ({MATCH_CORRECTIONS_MERGE_SQL}),
+p1 AS ({_POINTS_SQL.format("v1")}), p2 AS ({_POINTS_SQL.format("v2")}),
+s1 AS ({_STANDINGS_SQL.format("p1")}), s2 AS ({_STANDINGS_SQL.format("p2")}),
+d AS (SELECT coalesce(p1.season, p2.season) AS season, coalesce(p1.team, p2.team) AS team, count(*) AS n
+      FROM p1 FULL JOIN p2 ON p1.id = p2.id AND p1.team = p2.team AND p1.season IS NOT DISTINCT FROM p2.season
+      WHERE coalesce(p1.points, 0) <> coalesce(p2.points, 0) GROUP BY ALL),
+k AS (SELECT season, team FROM s1 UNION SELECT season, team FROM s2)
+SELECT k.season, k.team, CAST(s1.points AS BIGINT) AS points_first, CAST(s1.position AS INTEGER) AS position_first,
+       CAST(s2.points AS BIGINT) AS points_now, CAST(s2.position AS INTEGER) AS position_now, coalesce(d.n, 0) AS matches_changed
+FROM k LEFT JOIN s1 ON k.team = s1.team AND k.season IS NOT DISTINCT FROM s1.season
+LEFT JOIN s2 ON k.team = s2.team AND k.season IS NOT DISTINCT FROM s2.season
+LEFT JOIN d ON k.team = d.team AND k.season IS NOT DISTINCT FROM d.season"""

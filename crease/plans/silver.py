@@ -113,6 +113,12 @@ def matches_latest_version(raw: DataFrame) -> DataFrame:
     return clean_matches(latest_match_rows(raw)).select(*SILVER_MATCH_COLUMNS)
 
 
+def matches_first_version(raw: DataFrame) -> DataFrame:
+    """Each match as it first landed, cleaned into the silver schema (``id`` unique)."""
+    first = raw.groupBy("id").agg(F.min("loaded_at").alias("loaded_at"))
+    return matches_latest_version(raw.join(first, ["id", "loaded_at"], "left_semi"))
+
+
 BALL_KEY = ["match_id", "inning", "over", "ball"]
 
 

@@ -11,6 +11,7 @@ from crease.plans import (
     official,
     publishing,
     quality,
+    records,
     registry,
     seasons,
     silver,
@@ -101,6 +102,9 @@ STATED = {
     "balls_including_live": (jobs.balls_including_live, live_balls.BALLS_INCLUDING_LIVE_SQL),
     "player_run_value": (jobs.player_run_value, situations.PLAYER_RUN_VALUE_SQL),
     "match_momentum": (jobs.match_momentum, situations.MATCH_MOMENTUM_SQL),
+    "fielding_season_stats": (jobs.fielding_season_stats, records.FIELDING_SEASON_STATS_SQL),
+    "batter_match_features": (jobs.batter_match_features, records.BATTER_MATCH_FEATURES_SQL),
+    "standings_restatement": (jobs.standings_restatement, corrections.STANDINGS_RESTATEMENT_SQL),
     "approx_top_run_scorers": (jobs.approx_top_run_scorers, summaries.APPROX_TOP_RUN_SCORERS_SQL),
     "bowler_phase_economy": (jobs.bowler_phase_economy, seasons.BOWLER_PHASE_ECONOMY_SQL),
     "batting_position_stats": (jobs.batting_position_stats, official.BATTING_POSITION_STATS_SQL),

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease import jobs
-from crease.plans import graph, incremental, innings, models, official, silver
+from crease.plans import graph, incremental, innings, models, official, records, silver
 from crease.plans.innings import INNINGS_TOTALS_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, DELIVERIES_DEDUP_SQL, LATEST_MATCHES_CTE
 from crease.session import scratch_folder
@@ -90,6 +90,28 @@ def test_pagerank_on_a_hand_built_graph_with_a_dangling_node(spark):
     assert abs(sum(ranks.values()) - 1) < 1e-9
 
 
+def test_ratings_solve_the_penalised_least_squares(spark, small):
+    got = {(r.player, r.role): (r.balls, r.raw, r.adjusted) for r in jobs.opposition_adjusted_ratings(spark, small).collect()}
+    _, pairs = duck_result(f"WITH {DEDUP_DELIVERIES_CTE} SELECT batter, bowler, count(*), sum(batsman_runs) FROM dd "
+                           "WHERE extras_type <> 'wides' GROUP BY 1, 2", small)
+    names = {key: k for k, key in enumerate(sorted({(b, "batter") for b, *_ in pairs} | {(w, "bowler") for _, w, *_ in pairs}))}
+    assert set(got) == set(names)
+    mean = sum(runs for *_, runs in pairs) / sum(n for *_, n, _ in pairs)
+    system, right, balls = 100 * np.eye(len(names)), np.zeros(len(names)), np.zeros(len(names))
+    for batter, bowler, n, runs in pairs:
+        both = [names[batter, "batter"], names[bowler, "bowler"]]
+        system[np.ix_(both, both)] += n
+        right[both] += float(runs) - mean * n
+        balls[both] += n
+    effects = np.linalg.solve(system, right)
+    for key, k in names.items():
+        assert got[key][0] == balls[k] and got[key][1:] == pytest.approx((right[k] / balls[k], effects[k]), abs=1e-8)
+
+
+def test_ratings_without_balls(spark, small):
+    assert records.opposition_adjusted_ratings(jobs.dedup_deliveries(spark, small).limit(0)).count() == 0
+
+
 def test_win_probability_beats_the_base_rate_on_held_out_seasons(spark, small):
     rows = jobs._chase_rows(spark, small)
     scored = jobs.win_probability_model(spark, small).join(
