@@ -146,22 +146,22 @@ def row_count_audit_of(spark: SparkSession, root: str, names: list[str]) -> Data
     return storage.row_count_audit({name: read_raw(spark, root, name) for name in names})
 
 
-def bronze_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    return refresh.bronze_ingest(spark, root, store or scratch_folder(spark, "bronze-ingest"))
+def bronze_ingest(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    return refresh.bronze_ingest(spark, root, store or scratch_folder(spark, "bronze-ingest"), store_fmt=fmt)
 
 
-def silver_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def silver_refresh(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
     return refresh.silver_refresh(spark, read_raw(spark, root, "cricket_matches"),
-                                  read_raw(spark, root, "deliveries"), store or scratch_folder(spark, "silver-refresh"))
+                                  read_raw(spark, root, "deliveries"), store or scratch_folder(spark, "silver-refresh"), store_fmt=fmt)
 
 
-def gold_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def gold_refresh(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
     return refresh.gold_refresh(spark, _matches(spark, root), _deliveries(spark, root),
-                                store or scratch_folder(spark, "gold-refresh"))
+                                store or scratch_folder(spark, "gold-refresh"), store_fmt=fmt)
 
 
-def medallion_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    return refresh.medallion_refresh(spark, root, store or scratch_folder(spark, "medallion-refresh"))
+def medallion_refresh(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    return refresh.medallion_refresh(spark, root, store or scratch_folder(spark, "medallion-refresh"), store_fmt=fmt)
 
 
 def _store(spark: SparkSession, store: str | None, purpose: str, fmt: str) -> TableStore:

@@ -27,28 +27,28 @@ SILVER_TABLES = ["silver.matches", "silver.deliveries"]
 GOLD_TABLE_NAMES = [f"gold.{name}" for name in gold.GOLD_TABLES]
 
 
-def bronze_ingest(spark: SparkSession, landing_root: str, store_root: str, fmt: str = "parquet") -> DataFrame:
+def bronze_ingest(spark: SparkSession, landing_root: str, store_root: str, fmt: str = "parquet", store_fmt: str = "parquet") -> DataFrame:
     """Land raw match and ball files as ``bronze.matches`` and ``bronze.deliveries``.
 
     Files are read with the declared schemas; unreadable rows go to
-    ``quarantine.<table>`` with file name and reason. Returns the stored
-    bronze deliveries table.
+    ``quarantine.<table>`` with file name and reason. ``fmt`` is the format of the
+    files, ``store_fmt`` that of the tables. Returns the stored bronze deliveries table.
     """
     writes = []
     for table, raw in BRONZE_TABLES.items():
         rows, quarantine = read_landed(spark, raw_path(landing_root, raw), RAW_SCHEMAS[raw], fmt,
                                        REQUIRED_COLUMNS[raw])
         writes += [(rows, "bronze", table), (quarantine, "quarantine", table)]
-    overwrite_tables(writes, store_root)
-    return read_table(spark, store_root, "bronze", "deliveries")
+    overwrite_tables(writes, store_root, store_fmt)
+    return read_table(spark, store_root, "bronze", "deliveries", store_fmt)
 
 
 def silver_refresh(spark: SparkSession, raw_matches: DataFrame, raw_deliveries: DataFrame,
-                   store_root: str) -> DataFrame:
+                   store_root: str, store_fmt: str = "parquet") -> DataFrame:
     """Write ``silver.matches`` and ``silver.deliveries`` by the cleaning rules; audit the stored counts."""
     overwrite_tables([(silver.clean_matches(raw_matches), "silver", "matches"),
-                      (silver.clean_deliveries(raw_deliveries), "silver", "deliveries")], store_root)
-    return stored_row_counts(spark, store_root, SILVER_TABLES)
+                      (silver.clean_deliveries(raw_deliveries), "silver", "deliveries")], store_root, store_fmt)
+    return stored_row_counts(spark, store_root, SILVER_TABLES, store_fmt)
 
 
 @contextmanager
@@ -80,19 +80,20 @@ def gold_tables(matches: DataFrame, deliveries: DataFrame) -> Iterator[dict[str,
         bowling.unpersist()
 
 
-def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str, store_fmt: str = "parquet") -> DataFrame:
     """Write the eleven gold tables from silver matches and deliveries as concurrent jobs; audit the stored counts."""
     with gold_tables(matches, deliveries) as tables:
-        overwrite_tables([(df, *name.split(".")) for name, df in tables.items()], store_root)
-    return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES)
+        overwrite_tables([(df, *name.split(".")) for name, df in tables.items()], store_root, store_fmt)
+    return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES, store_fmt)
 
 
-def medallion_refresh(spark: SparkSession, landing_root: str, store_root: str, fmt: str = "parquet") -> DataFrame:
+def medallion_refresh(spark: SparkSession, landing_root: str, store_root: str, fmt: str = "parquet", store_fmt: str = "parquet") -> DataFrame:
     """Full refresh raw -> bronze -> silver -> gold, then an audit of all fifteen stored tables."""
-    bronze_ingest(spark, landing_root, store_root, fmt)
-    silver_refresh(spark, read_table(spark, store_root, "bronze", "matches"),
-                   read_table(spark, store_root, "bronze", "deliveries"), store_root)
-    gold_refresh(spark, read_table(spark, store_root, "silver", "matches"),
-                 read_table(spark, store_root, "silver", "deliveries"), store_root)
+    def stored(layer: str) -> list[DataFrame]:
+        return [read_table(spark, store_root, layer, table, store_fmt) for table in ("matches", "deliveries")]
+
+    bronze_ingest(spark, landing_root, store_root, fmt, store_fmt)
+    silver_refresh(spark, *stored("bronze"), store_root, store_fmt)
+    gold_refresh(spark, *stored("silver"), store_root, store_fmt)
     names = [f"bronze.{t}" for t in BRONZE_TABLES] + SILVER_TABLES + GOLD_TABLE_NAMES
-    return stored_row_counts(spark, store_root, names)
+    return stored_row_counts(spark, store_root, names, store_fmt)

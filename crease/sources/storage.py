@@ -1,7 +1,7 @@
 """Layered table storage under one root folder (``<root>/<layer>/<table>``) and row-count audits.
 
-Every write replaces the table's rows and schema. Tables are plain Parquet
-folders, so any Spark (or other Parquet) reader can use them; a table is
+Every write replaces the table's rows and schema. Tables are plain folders
+of the format asked for (Parquet by default), so any reader of it can use them; a table is
 named ``layer.table`` in audits.
 """
 
@@ -70,6 +70,6 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def stored_row_counts(spark: SparkSession, store_root: str, names: list[str]) -> DataFrame:
+def stored_row_counts(spark: SparkSession, store_root: str, names: list[str], fmt: str = "parquet") -> DataFrame:
     """Audit of stored tables named ``layer.table``, read back from storage."""
-    return row_count_audit({name: read_table(spark, store_root, *name.split(".", 1)) for name in names})
+    return row_count_audit({name: read_table(spark, store_root, *name.split(".", 1), fmt) for name in names})

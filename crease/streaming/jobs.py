@@ -24,7 +24,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.merge import bucket_of
 from crease.plans.innings import chase_state, targets_from_first_innings
 from crease.plans.models import score_chase
 from crease.schemas import RAW_BALL_FEED
@@ -35,10 +34,6 @@ c = F.col
 
 Recompute = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Landed messages are partitioned by a hash bucket of the match id (a fixed number of folders, however many
-# matches the feed carries) or by arrival day, so recomputation reads only the partitions a batch touched.
-LAND_BUCKETS = 32
-
 
 def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -55,37 +50,30 @@ def stream_source(path: str) -> str:
 
 
 def run_feed_stream(spark: SparkSession, feed_path: str, store_root: str, touched: list[str],
-                    recompute: Recompute, land_by: list[str] | None = None,
-                    max_files_per_trigger: int | None = None) -> None:
+                    recompute: Recompute, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file not yet processed, then stop (``availableNow``).
 
     ``touched`` names the landed columns that identify the keys a batch
     changes; ``recompute(landed, touched_keys)`` returns the table's rows for
-    those keys. ``land_by`` (``bucket`` or ``arrival_day``) partitions the
-    landed messages; recomputation reads only the partitions the batch touched.
+    those keys. An index of the matches in each batch tells which earlier batches have messages
+    of the touched matches; only those are read again.
     """
-    landed_path, log_path = f"{store_root}/landed", f"{store_root}/log"
+    landed_path, log_path, index_path = f"{store_root}/landed", f"{store_root}/log", f"{store_root}/matches_by_batch"
     quarantine_path = f"{store_root}/quarantine"
-    land_by = (land_by or []) + ["batch_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify(batch).withColumn("batch_id", F.lit(batch_id))
-        if "arrival_day" in land_by:
-            classified = classified.withColumn("arrival_day", F.to_date("received_at"))
-        if "bucket" in land_by:
-            classified = classified.withColumn("bucket", bucket_of(c("match_id"), LAND_BUCKETS))
-        classified = classified.persist()
+        classified = feed.classify(batch).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            _write_batch(classified, landed_path, land_by)
+            _write_batch(classified, landed_path, ["batch_id"])
             _write_batch(feed.quarantined_messages(classified).withColumn("batch_id", F.lit(batch_id)),
                          quarantine_path, ["batch_id"])
-            keys = classified.select(*touched, *[p for p in land_by if p != "batch_id"]).distinct()
-            landed = spark.read.parquet(landed_path)
-            for part in land_by:
-                if part != "batch_id":
-                    hit = [r[0] for r in keys.select(part).distinct().collect()]
-                    landed = landed.where(c(part).isin(hit))
-            rows = recompute(landed, keys)
+            matches = classified.select("match_id", "batch_id").distinct()
+            _write_batch(matches, index_path, ["batch_id"])
+            index = spark.read.schema(matches.schema).parquet(index_path)
+            batches = index.join(matches.select("match_id"), "match_id", "left_semi").select("batch_id").distinct()
+            # A match is in play for a few hours, so this is a short list, and it prunes folders.
+            landed = spark.read.schema(classified.schema).parquet(landed_path).where(c("batch_id").isin([r[0] for r in batches.collect()]))
+            rows = recompute(landed, classified.select(*touched).distinct())
             _write_batch(rows.withColumn("batch_id", F.lit(batch_id)), log_path, ["batch_id"])
         finally:
             classified.unpersist()
@@ -137,15 +125,13 @@ WINDOW_VALUES = ["window_end", "messages", "matches", "malformed", "distinct_eve
 
 def live_score_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
     """Maintain the live score per innings from the feed stream; returns the stored table."""
-    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _score_rows,
-                    land_by=["bucket"], **options)
+    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _score_rows, **options)
     return current_table(spark, store_root, SCORE_KEYS)
 
 
 def live_over_summary_stream(spark: SparkSession, feed_path: str, store_root: str, **options) -> DataFrame:
     """Maintain per-over summaries of each live innings from the feed stream; returns the stored table."""
-    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _over_rows,
-                    land_by=["bucket"], **options)
+    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], _over_rows, **options)
     return current_table(spark, store_root, OVER_KEYS)
 
 
@@ -215,6 +201,5 @@ def live_win_probability_stream(spark: SparkSession, feed_path: str, store_root:
         scored = score_chase(model, chase_state(known.unionByName(live), balls))
         return scored.select("match_id", "over", "ball", "runs_needed", "balls_left", "wickets_left", "win_prob")
 
-    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], recompute,
-                    land_by=["bucket"], **options)
+    run_feed_stream(spark, feed_path, store_root, ["match_id", "inning", "reason"], recompute, **options)
     return current_table(spark, store_root, ["match_id", "over", "ball"])

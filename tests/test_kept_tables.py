@@ -1,13 +1,16 @@
 """Tables that jobs keep and extend: the same end state however the input arrives, on rows made up for these tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease import jobs
 from crease.plans import corrections, summaries
-from crease.schemas import RAW_BALL_FEED
+from crease.schemas import RAW_BALL_FEED, RAW_DELIVERIES
+from crease.sources.bronze import read_landed
 from crease.sources.store import TableStore
 from crease.sources.tables import read_raw
 from crease.streaming import feed
@@ -41,6 +44,39 @@ def test_run_summary_merges_new_loads(spark, data_root, tmp_path):
     assert rows(summary) == rows(summaries.merge_run_summary(spark, f"{tmp_path}/once", balls))
 
 
+@pytest.mark.parametrize("fmt, good, bad", [
+    ("json", '{"match_id":1,"inning":1,"over":0,"ball":1,"batter":"x"}', '{"match_id":1,"inning"'),
+    ("csv", "1,1,A,B,0,1,x,y,b", "one,1,A,B,0,1,x,y,b"),
+])
+def test_unreadable_lines_are_set_aside_with_file_and_reason(spark, tmp_path, fmt, good, bad):
+    (tmp_path / f"landed.{fmt}").write_text(f"{good}\n{bad}\n{good}\n")
+    fields = RAW_DELIVERIES.fieldNames()[:9] if fmt == "csv" else RAW_DELIVERIES.fieldNames()
+    found, aside = read_landed(spark, str(tmp_path), T.StructType([RAW_DELIVERIES[name] for name in fields]), fmt, ["match_id", "inning"])
+    assert found.columns == fields and [(r["match_id"], r["ball"], r["batter"]) for r in found.collect()] == [(1, 1, "x")] * 2
+    assert [(r["source_file"][-len(fmt) :], r["reason"], r["raw_record"]) for r in aside.collect()] == [(fmt, "malformed record", bad)]
+
+
+def test_refreshes_write_the_format_asked_for(spark, data_root, tmp_path):
+    counts = jobs.medallion_refresh(spark, f"{data_root}/sf0.001", store=str(tmp_path), fmt="orc")
+    assert counts.count() == 15 and counts.where("row_count = 0").isEmpty()
+    assert spark.read.orc(f"{tmp_path}/gold/match_summary").count() == counts.where("table_name = 'gold.match_summary'").first()["row_count"]
+
+
+def test_a_match_is_read_again_only_from_its_own_batches(spark, tmp_path, monkeypatch):
+    def land(*messages):
+        rows = [(event, match, T0, json.dumps({"inning": 1, "over": 0, "ball": event, "runs": {"total": 1}, "rev": 1, "event_time": "2024-04-01T12:00:00Z"}))
+                for event, match in messages]
+        spark.createDataFrame(rows, RAW_BALL_FEED).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+
+    read, touched_balls = [], streams._touched_balls
+    monkeypatch.setattr(streams, "_touched_balls", lambda landed, *rest: read.append({r[0] for r in landed.select("event_id").collect()}) or touched_balls(landed, *rest))
+    for messages in ([(1, 1), (2, 2)], [(3, 3)], [(4, 1)]):
+        land(*messages)
+        score = streams.live_score_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/store")
+    assert read == [{1, 2}, {3}, {1, 2, 4}]
+    assert sorted((r["match_id"], r["runs"]) for r in score.collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
 @pytest.fixture
 def feed_files(spark, tmp_path):
     """Adds a file of cut-off messages that arrived so many minutes after noon; returns the folder."""
