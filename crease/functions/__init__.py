@@ -24,28 +24,3 @@ from crease.functions.columns import (
     balls_quota,
     points,
 )
-
-__all__ = [
-    "col",
-    "flag",
-    "band",
-    "count_where",
-    "sum_where",
-    "split_by",
-    "pct",
-    "per_over",
-    "ratio",
-    "guarded_ratio",
-    "pair_key",
-    "phase",
-    "overs_text",
-    "is_legal",
-    "is_credited_wicket",
-    "is_counted_wicket",
-    "as_double",
-    "as_truncated_int",
-    "iso_date",
-    "missing",
-    "balls_quota",
-    "points",
-]

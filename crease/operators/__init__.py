@@ -1 +1 @@
-"""Domain-free frame operators: top-k with ties, runs of equal values, latest row per key."""
+"""Domain-free frame operators: top-k with ties, numbering of long histories, joins on group keys."""
