@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from crease.llm.near_copies import components
 from crease.llm.texts import stored, with_text_result
-from crease.llm.words import LOWER, _MIX, _mixed
+from crease.llm.words import LOWER, MIX, mixed
 from crease.sources.tables import raw_path
 
 SEED = 42
@@ -65,7 +65,7 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "finge
 def sides(part: np.ndarray, node: np.ndarray, tree: int) -> np.ndarray:
     """How far each part is beyond the median distance from its node's vantage point (0 and less: the near side)."""
     width = PART_BITS[tree]
-    point = _mixed((node.astype(np.uint64) * np.uint64(2) + np.uint64(tree)) * _MIX) & np.uint64((1 << width) - 1)
+    point = mixed((node.astype(np.uint64) * np.uint64(2) + np.uint64(tree)) * MIX) & np.uint64((1 << width) - 1)
     return np.bitwise_count(part ^ point).astype(np.int64) - width // 2
 
 

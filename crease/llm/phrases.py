@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.key_filter import key_filter
 from crease.llm.texts import stored
-from crease.llm.words import LOWER, WordHashes, _MIX, _mixed
+from crease.llm.words import LOWER, MIX, WordHashes, mixed
 from crease.sources.tables import raw_path
 
 LONGEST = 3
@@ -62,7 +62,7 @@ def pair_keys(lang: str, words: list[bytes], hashes: WordHashes) -> tuple[np.nda
     """A 64-bit key for every word and the next one in a language, and whether the two are a phrase."""
     found = hashes.of(words)
     inside = found != np.uint64(hashes[BREAK])
-    keys = _mixed(_mixed(found[:-1] * _MIX + np.uint64(xxhash.xxh3_64_intdigest(lang))) * _MIX + found[1:])
+    keys = mixed(mixed(found[:-1] * MIX + np.uint64(xxhash.xxh3_64_intdigest(lang))) * MIX + found[1:])
     return keys, inside[:-1] & inside[1:]
 
 

@@ -9,7 +9,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 SHINGLE_WORDS = 5
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -29,7 +29,7 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * _MIX_2
     return values ^ (values >> np.uint64(29))
 
@@ -47,5 +47,5 @@ def shingle_set(text: str | None, hashes: WordHashes, width: int = SHINGLE_WORDS
     last = len(words) - span + 1
     rolled = np.full(last, span, np.uint64)
     for k in range(span):
-        rolled = _mixed(rolled * _MIX + words[k : k + last])
+        rolled = mixed(rolled * MIX + words[k : k + last])
     return np.unique(rolled)
