@@ -4,7 +4,8 @@ Landed ball rows are consumed in batches of increasing ``loaded_at``. Each
 batch is written once, into a folder of its own, and counts from the moment
 a progress row names that folder. Stored batches are never rewritten: a
 stop during a write leaves a folder that nothing refers to, and the next run does that
-batch again. All rows of a match's latest load share one ``loaded_at`` and so
+batch again. Now and then the current rows of many batches are merged into one, so that
+readers open few folders and no replaced load. All rows of a match's latest load share one ``loaded_at`` and so
 lie in one batch, which readers find by taking each match's latest load.
 """
 
@@ -20,7 +21,8 @@ from crease.sources.storage import path_exists
 
 c = F.col
 
-PROGRESS = "part string, number int, high_water double, folder string"
+PROGRESS = "part string, number int, high_water double, folder string, merged boolean"
+MERGE_AFTER = 20
 
 
 def batch_bounds(raw: DataFrame, batches: int, after: float | None = None) -> list[float]:
@@ -53,23 +55,33 @@ class BatchLog:
     def high_water(self, part: str) -> float | None:
         return max((r["high_water"] for r in self.entries(part)), default=None)
 
-    def add(self, part: str, high_water: float, rows: DataFrame | None = None) -> None:
-        """Write ``rows`` into a new folder and record it; without rows, record the mark alone."""
+    def add(self, part: str, high_water: float, rows: DataFrame | None = None, merged: bool = False) -> None:
+        """Write ``rows`` into a new folder and record it; without rows, record the mark alone.
+
+        ``merged`` rows stand for all batches before them.
+        """
         number, folder = len(self.entries(part)), ""
         if rows is not None:
             folder = f"{self.root}/{part}/{uuid.uuid4().hex}"
-            rows.write.parquet(folder)
-        self.spark.createDataFrame([(part, number, float(high_water), folder)], PROGRESS).coalesce(1).write.mode(
+            rows.withColumn("batch", F.lit(number)).write.parquet(folder)
+        self.spark.createDataFrame([(part, number, float(high_water), folder, merged)], PROGRESS).coalesce(1).write.mode(
             "append").parquet(self.progress_path)
 
+    def folders(self, part: str) -> list[str]:
+        """Folders that hold the part's rows: the last merged one and those after it."""
+        entries = [r for r in self.entries(part) if r["folder"]]
+        first = max((k for k, r in enumerate(entries) if r["merged"]), default=0)
+        return [r["folder"] for r in entries[first:]]
+
     def read(self, part: str) -> DataFrame | None:
         """All rows of a part's finished batches, with the number of their batch as ``batch``."""
-        frames = [(r["number"], r["folder"]) for r in self.entries(part) if r["folder"]]
-        if not frames:
-            return None
-        rows = self.spark.read.parquet(*[folder for _, folder in frames])
-        numbers = F.create_map(*[F.lit(x) for n, folder in frames for x in (folder.rsplit("/", 1)[1], n)])
-        return rows.withColumn("batch", numbers[F.element_at(F.split(F.input_file_name(), "/"), -2)])
+        folders = self.folders(part)
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def merge(self, part: str, current: DataFrame) -> None:
+        """Once a part has many batches, write its ``current`` rows as one that stands for them all."""
+        if len(self.folders(part)) > MERGE_AFTER:
+            self.add(part, self.high_water(part), current, merged=True)
 
 
 def run_incremental(log: BatchLog, raw: DataFrame, batches: int = 4, on_batch=None, stop_after: int | None = None) -> None:
@@ -86,6 +98,8 @@ def run_incremental(log: BatchLog, raw: DataFrame, batches: int = 4, on_batch=No
             on_batch(rows, upper)
         log.add("deliveries", upper, rows)
         low = upper
+    if low is not None:
+        log.merge("deliveries", stored_deliveries(log))
 
 
 def stored_deliveries(log: BatchLog) -> DataFrame:
@@ -137,6 +151,11 @@ def incremental_gold_refresh(spark: SparkSession, raw: DataFrame, matches: DataF
     for kind, top in latest.items():
         if top is not None and (seen[kind] is None or top > seen[kind]):
             log.add(kind, top)
+    log.merge("batting_scorecard", _newest_cards(log))
+    return _newest_cards(log)
+
+
+def _newest_cards(log: BatchLog) -> DataFrame:
     cards = log.read("batting_scorecard")
     newest = cards.groupBy("match_id").agg(F.max("batch").alias("batch"))
     return cards.join(newest, ["match_id", "batch"], "left_semi").drop("batch")

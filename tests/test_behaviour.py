@@ -243,6 +243,19 @@ def test_incremental_merge_does_not_depend_on_batch_sizes(spark, data_root):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, silver.deliveries_dedup(raw).collect()))
 
 
+def test_many_batches_are_merged_into_one(spark, data_root, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_AFTER", 3)
+    root, store = os.path.join(data_root, "sf0.001"), scratch_folder(spark, "test-merged")
+    raw, log = read_raw(spark, root, "deliveries"), incremental.BatchLog(spark, store)
+    middle = raw.selectExpr("percentile_approx(loaded_at, 0.5)").first()[0]
+    for landed in (raw.where(F.col("loaded_at") <= F.lit(middle)), raw, raw):
+        cards = incremental.incremental_gold_refresh(spark, landed, jobs.latest_matches(spark, root), {}, store, batches=4)
+    whole = incremental.incremental_gold_refresh(spark, raw, jobs.latest_matches(spark, root), {}, scratch_folder(spark, "test-whole"), batches=1)
+    assert len(log.folders("deliveries")) == len(log.folders("batting_scorecard")) == 1 < len(log.entries("deliveries"))
+    assert sorted(map(str, cards.collect())) == sorted(map(str, whole.collect()))
+    assert sorted(map(str, incremental.deliveries_incremental_merge(spark, raw, store).collect())) == sorted(map(str, silver.deliveries_dedup(raw).collect()))
+
+
 def test_medallion_refresh_rerun_gives_the_same_tables(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     store = scratch_folder(spark, "test-medallion")
