@@ -111,8 +111,13 @@ class WordTokens(dict):
         return np.frombuffer(b"".join(known), "<u4")[at], ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
 
-def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", end_id: int = 2, name: str = "ids") -> DataFrame:
-    """``docs`` plus a binary column ``name``: little-endian 32-bit ids of each whole text, then ``end_id``.
+def id_type(tokenizer_file: str, end_id: int) -> str:
+    """The narrowest type that holds every id of a tokenizer: unsigned, little-endian, 16 or 32 bits."""
+    return "<u2" if max(Tokenizer.from_file(tokenizer_file).get_vocab().values(), default=0) < 1 << 16 > end_id else "<u4"
+
+
+def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", end_id: int = 2, name: str = "ids", kind: str = "<u4") -> DataFrame:
+    """``docs`` plus a binary column ``name``: the ids of each whole text, then ``end_id``, as numbers of the type ``kind``.
 
     A null text is an empty one; ``name`` must be new to ``docs``. The tokenizer's file is read once here and its content sent to the tasks.
     """
@@ -132,8 +137,8 @@ def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", end_id
             for first, end in pairwise(bounds):
                 part = batch.slice(first, end - first)
                 ids, ends = here["words"].of(part.column(position))
-                data = np.insert(ids, ends, end_id).astype("<u4")
-                offsets = np.concatenate([[0], 4 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
+                data = np.insert(ids, ends, end_id).astype(kind)
+                offsets = np.concatenate([[0], data.itemsize * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
                 found = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, name])
 
@@ -224,13 +229,13 @@ def unpack(bits: bytes, offsets: bytes, n: int, table: tuple[np.ndarray, np.ndar
     return out.T.ravel()[:n]
 
 
-def id_counts(rows: DataFrame, name: str = "ids") -> np.ndarray:
+def id_counts(rows: DataFrame, name: str = "ids", kind: str = "<u4") -> np.ndarray:
     """How often each id occurs in all rows: tasks count, Spark sums, a row an id arrives here."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for first in range(0, len(batch), 256):
-                found = np.bincount(np.frombuffer(b"".join(batch[name][first : first + 256]), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(b"".join(batch[name][first : first + 256]), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
@@ -245,9 +250,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
 
     Nulls among document ids come first; rows that share an id stand next to each other.
     """
-    spark = docs.sparkSession
-    rows = stored(encoded(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")), tokenizer_file, "text", end_id).drop("text"), "token-ids")
-    lengths = code_lengths(id_counts(rows))
+    spark, kind = docs.sparkSession, id_type(tokenizer_file, end_id)
+    width = np.dtype(kind).itemsize
+    rows = stored(encoded(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")), tokenizer_file, "text", end_id, kind=kind).drop("text"), "token-ids")
+    lengths = code_lengths(id_counts(rows, kind=kind))
     spark.createDataFrame(pd.DataFrame({"id": np.arange(len(lengths)), "bits": lengths.astype(np.int32)}), "id long, bits int").coalesce(1).write.parquet(f"{folder}/code")
     shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
 
@@ -256,11 +262,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
 
         def flush() -> pd.DataFrame:
             nonlocal block, start, waiting, n
-            ids = np.frombuffer(b"".join(raw for _, raw in waiting), "<u4")
+            ids = np.frombuffer(b"".join(raw for _, raw in waiting), kind)
             bits, offsets = pack(ids, *shared.value)
             row = {
                 "part": part, "block": block, "start": start, "n": len(ids), "docs": [None if pd.isna(d) else int(d) for d, _ in waiting],
-                "lengths": np.array([len(raw) // 4 for _, raw in waiting], "<u4").tobytes(), "offsets": offsets, "bits": bits,
+                "lengths": np.array([len(raw) // width for _, raw in waiting], "<u4").tobytes(), "offsets": offsets, "bits": bits,
             }
             block, start, waiting, n = block + 1, start + len(ids), [], 0
             return pd.DataFrame([row])
@@ -268,7 +274,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
         for batch in batches:
             for doc, raw in zip(batch["doc"], batch["ids"]):
                 waiting.append((doc, raw))
-                n += len(raw) // 4
+                n += len(raw) // width
                 if n >= BLOCK_IDS:
                     yield flush()
         if waiting:

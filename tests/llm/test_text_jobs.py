@@ -170,7 +170,9 @@ def test_length_limit_is_kept_and_codes_are_complete():
     assert limited.max() == 4 and (2.0**-limited).sum() == 1
 
 
-def test_token_files_equal_the_tokenizer(spark, texts):
+@pytest.mark.parametrize("kind", ["<u2", "<u4"])
+def test_token_files_equal_the_tokenizer(spark, texts, monkeypatch, kind):
+    monkeypatch.setattr(token_files, "id_type", lambda *of: kind)
     odd = texts + ["J\u030c J ÀÉ. Ünder,.. K\u212a İI (a) b&&& c'd. e1. “F” <|startoftext|>A", " \n\x0b lead", "ΣΑΣ. ΑΣ"] + ["It's 12 o'clock, a ́ b <|endoftext|> <|ENDOFTEXT|> ΣΑΣ x y z.. e‍moji & The. the, THE"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     start, expected = 0, []
