@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import as_double, as_truncated_int, flag, iso_date
+from crease.operators.spreading import spread_by
 from crease.schemas import (
     DELIVERY_DEFAULTS,
     MATCH_CONTEXT_COLUMNS,
@@ -126,17 +127,17 @@ def latest_delivery_rows(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Raw ball rows of each match's latest landed file, exact copies collapsed; rows without a match id are left out.
 
     Balls are shuffled once, by match: finding the latest load, collapsing
-    copies by ball key and any later grouping or window within a match share that
-    partitioning, and columns a consumer does not use are pruned at the Parquet scan.
-    ``whole_rows`` keeps every column and collapses copies with a whole-row hash
-    ``distinct`` instead, which avoids sorting text columns.
+    copies and any later grouping or window within a match share that partitioning. By default copies are found by
+    ball key, the balls of a task are sorted once for all these steps, and columns a consumer does not use are pruned
+    at the Parquet scan. ``whole_rows`` keeps every column and collapses copies with a whole-row hash ``distinct``
+    instead, which avoids sorting text columns.
     """
+    raw = raw.where(F.col("match_id").isNotNull())
     if whole_rows:
-        latest = raw.groupBy("match_id").agg(F.max("loaded_at").alias("loaded_at"))
-        return raw.join(latest, ["match_id", "loaded_at"], "left_semi").distinct()
-    # The cast comes first: Spark would not recognise the partitioning behind a later one.
-    balls = raw.withColumn("match_id", F.col("match_id").cast("int")).where(F.col("match_id").isNotNull())
-    loads = balls.withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("match_id")))
+        latest = spread_by(raw, "match_id").withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("match_id")))
+        return latest.where(F.col("loaded_at") == F.col("_latest")).drop("_latest").distinct()
+    balls = raw.withColumn("match_id", F.col("match_id").cast("int"))
+    loads = spread_by(balls, "match_id").sortWithinPartitions(*BALL_KEY).withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("match_id")))
     return loads.where(F.col("loaded_at") == F.col("_latest")).drop("_latest").dropDuplicates(BALL_KEY)
 
 
@@ -146,7 +147,8 @@ def deliveries_dedup(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     A re-sent file replaces its whole match: balls missing from it disappear.
     Pass ``whole_rows=True`` when every column will be used.
     """
-    return clean_deliveries(latest_delivery_rows(raw, whole_rows))
+    # The cast comes first: Spark would not recognise the partitioning behind a later one.
+    return clean_deliveries(latest_delivery_rows(raw.withColumn("match_id", F.col("match_id").cast("int")), whole_rows))
 
 
 def _clean_matches_sql(source: str) -> str:
