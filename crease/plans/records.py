@@ -62,12 +62,12 @@ def batter_match_features(card: DataFrame, totals: DataFrame, matches: DataFrame
 
     ``card`` and ``totals`` are the standard batting card and the innings
     totals, ``grounds`` maps spellings (``venue``) to ``venue_id``. The day itself never counts, so later matches
-    change no earlier row.
+    change no earlier row. The innings are checkpointed: every feature looks back over them, and balls are read and added up once.
     """
     dated = matches.join(grounds.select("venue", "venue_id"), "venue", "left").where(c("date").isNotNull())
     dated = dated.select(c("id").alias("match_id"), "date", "venue_id", F.unix_date("date").alias("day"))
     innings = card.where(c("inning").isin(1, 2)).select("match_id", "inning", "batter", "runs", "balls_faced", "out")
-    innings = innings.join(totals.select("match_id", "inning", "bowling_team"), ["match_id", "inning"]).join(dated, "match_id")
+    innings = innings.join(totals.select("match_id", "inning", "bowling_team"), ["match_id", "inning"]).join(dated, "match_id").checkpoint()
 
     def earlier(keys: list[str], days: int | None = None):
         since = Window.unboundedPreceding if days is None else -days
