@@ -1,7 +1,7 @@
 """Data-quality reports over the raw landings: repeats, rule breaks, orphans and column profiles.
 
-All reports aggregate map-side before any shuffle, so a hot key (a team, a
-match landed many times) combines within each task first.
+Reports on single columns aggregate map-side before any shuffle, so a hot key (a
+team, a match landed many times) combines within each task first.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import as_double, count_where, is_counted_wicket, iso_date, missing
+from crease.operators.spreading import spread_by
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
 from crease.plans.sqltext import cnt
 
@@ -25,9 +26,10 @@ def duplicate_counts(raw: DataFrame, table_name: str, key: list[str]) -> DataFra
     """Rows, distinct rows, duplicates, keys and keys landed in several versions for one raw table.
 
     Whole rows are first counted per distinct row, then rolled up per key and
-    finally over the table: three aggregations, no join.
+    finally over the table: three aggregations, no join. Rows are shuffled once, by the first column of the
+    key and as they landed, since neighbouring rows are alike and compress well.
     """
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = spread_by(raw, key[0]).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*key).agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
