@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.plans import gold, silver
@@ -103,8 +103,17 @@ def run_incremental(log: BatchLog, raw: DataFrame, batches: int = 4, on_batch=No
 
 
 def stored_deliveries(log: BatchLog) -> DataFrame:
-    """The raw ball rows of each match's latest load among all finished batches."""
-    return silver.latest_delivery_rows(log.read("deliveries").drop("batch"), whole_rows=True)
+    """The raw ball rows of each match's latest load among all finished batches.
+
+    A load lies in one batch, which holds it without copies, so only replaced loads
+    have to go. They are few and written out first: Spark then knows their size, and balls need no shuffle while it is small.
+    """
+    balls = log.read("deliveries").drop("batch")
+    loads = balls.select("match_id", "loaded_at").distinct()
+    latest = F.max("loaded_at").over(Window.partitionBy("match_id"))
+    folder = f"{log.root}/replaced_loads/{uuid.uuid4().hex}"
+    loads.select("match_id", "loaded_at", latest.alias("latest")).where("loaded_at < latest").drop("latest").write.parquet(folder)
+    return balls.join(log.spark.read.parquet(folder), ["match_id", "loaded_at"], "left_anti").select(*balls.columns)
 
 
 def deliveries_incremental_merge(spark: SparkSession, raw: DataFrame, store_root: str, **options) -> DataFrame:
