@@ -11,8 +11,8 @@ DIRECT_TASKS = 200
 
 
 def tasks_for(rows: int) -> int:
-    """Tasks for so many rows: ``FEW_ROWS`` each up to ``DIRECT_TASKS`` tasks, then more rows each, up to ``MOST_ROWS``."""
-    return max(1, min(-(-rows // FEW_ROWS), DIRECT_TASKS), -(-rows // MOST_ROWS))
+    """Tasks for so many rows: ``FEW_ROWS`` each up to ``DIRECT_TASKS`` tasks, then more rows each, up to ``MOST_ROWS``; two at least."""
+    return max(2, min(-(-rows // FEW_ROWS), DIRECT_TASKS), -(-rows // MOST_ROWS))
 
 
 def spread_by(df: DataFrame, key: str) -> DataFrame:

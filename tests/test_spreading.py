@@ -4,15 +4,15 @@ import pytest
 
 from crease import jobs
 from crease.operators import spreading
-from crease.plans import silver
+from crease.plans import silver, summaries
 
 
 def test_tasks_hold_a_bounded_number_of_rows():
-    assert [spreading.tasks_for(n) for n in (0, 1, 200_001, 40_000_000, 900_000_000, 5_000_000_000)] == [1, 1, 2, 200, 200, 1000]
+    assert [spreading.tasks_for(n) for n in (0, 1, 200_001, 40_000_000, 900_000_000, 5_000_000_000)] == [2, 2, 2, 200, 200, 1000]
 
 
 def test_small_neighbouring_partitions_are_not_joined(spark, data_root, monkeypatch):
-    raw = spark.read.parquet(f"{data_root}/deliveries.parquet")
+    raw = spark.read.parquet(f"{data_root}/sf0.001/deliveries.parquet")
     monkeypatch.setattr(spreading, "FEW_ROWS", -(-raw.count() // 7))
     for whole in (False, True):
         assert silver.deliveries_dedup(raw, whole).rdd.getNumPartitions() == 7
@@ -27,8 +27,14 @@ def plan_of(df, capsys) -> str:
 @pytest.mark.parametrize("name", [
     "match_momentum",
     "load_duplicates_report",
-    "approx_top_run_scorers",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
-    plan = plan_of(getattr(jobs, name)(spark, data_root), capsys)
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_run_summary_deals_out_new_balls(spark, data_root, monkeypatch):
+    keys = []
+    monkeypatch.setattr(summaries, "spread_by", lambda df, key: keys.append(key) or spreading.spread_by(df, key))
+    assert jobs.approx_top_run_scorers(spark, f"{data_root}/sf0.001").count() >= 10
+    assert keys == ["match_id"]
