@@ -27,6 +27,7 @@ def plan_of(df, capsys) -> str:
 @pytest.mark.parametrize("name", [
     "match_momentum",
     "load_duplicates_report",
+    "batting_position_stats",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
