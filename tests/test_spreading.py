@@ -30,6 +30,7 @@ def plan_of(df, capsys) -> str:
     "batting_position_stats",
     "extras_breakdown",
     "dismissal_kind_breakdown",
+    "phase_pivot",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
