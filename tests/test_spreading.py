@@ -31,6 +31,7 @@ def plan_of(df, capsys) -> str:
     "extras_breakdown",
     "dismissal_kind_breakdown",
     "phase_pivot",
+    "season_runs_rollup",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
