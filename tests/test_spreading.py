@@ -34,6 +34,7 @@ def plan_of(df, capsys) -> str:
     "season_runs_rollup",
     "venue_chasing_record",
     "approx_first_innings_quantiles",
+    "feed_reconciliation",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
