@@ -35,6 +35,7 @@ def plan_of(df, capsys) -> str:
     "venue_chasing_record",
     "approx_first_innings_quantiles",
     "feed_reconciliation",
+    "result_consistency_check",
 ])
 def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
