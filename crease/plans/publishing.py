@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import or_
 
@@ -19,18 +20,18 @@ def _breaks_any(rules: list[tuple[str, Column]]) -> Column:
     return reduce(or_, (F.coalesce(predicate, F.lit(False)) for _, predicate in rules))
 
 
-def publish_decisions(raw_matches: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
+def publish_decisions(raw_matches: DataFrame, latest_balls: DataFrame) -> DataFrame:
     """``match_id``, ``status``, ``reasons`` and ``balls`` for every match id of either table.
 
-    Only a match's latest load counts, so a fault that a re-sent file mended does
+    Only a match's latest load counts (``latest_balls`` holds no other), so a fault that a re-sent file mended does
     not hold it back. Both sides are reduced to a row a match before they meet.
     """
     latest_load = F.max(F.struct("loaded_at", _breaks_any(quality.match_rules()).alias("broken")))
     result = silver.matches_latest_version(raw_matches).select(c("id").cast("bigint").alias("match_id"), "result")
     landed = raw_matches.groupBy(c("id").cast("bigint").alias("match_id")).agg(latest_load["broken"].alias("bad_match")).join(result, "match_id")
-    balls = silver.latest_delivery_rows(raw_deliveries).groupBy("match_id").agg(
+    balls = latest_balls.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("balls"), F.max(_breaks_any(quality.delivery_rules())).alias("bad_ball"))
-    differs = quality.result_consistency_check(silver.matches_latest_version(raw_matches), silver.deliveries_dedup(raw_deliveries))
+    differs = quality.result_consistency_check(silver.matches_latest_version(raw_matches), silver.clean_deliveries(latest_balls))
     differs = differs.select(c("match_id").cast("bigint"), F.lit(True).alias("differs"))
     both = landed.join(balls.withColumn("match_id", c("match_id").cast("bigint")), "match_id", "full").join(differs, "match_id", "left")
     reasons = F.array_compact(F.array(
@@ -47,16 +48,25 @@ def publish_decisions(raw_matches: DataFrame, raw_deliveries: DataFrame) -> Data
 def publish_matches(store: TableStore, raw_matches: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Release matches without a fault to ``published.*`` and hold the others in ``quarantine.*`` with the reasons.
 
-    All checks run first and their decisions are stored. The four tables and the
+    Balls are shuffled once, to find each match's latest load, which is written out for the checks and
+    the tables to read. All checks run first and their decisions are stored. The four tables and the
     decisions (``published.decisions``, returned) then change together.
     """
-    decisions = publish_decisions(raw_matches, raw_deliveries).checkpoint()
+    def written(df: DataFrame, name: str) -> DataFrame:
+        folder = f"{store.root}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return store.spark.read.parquet(folder)
+
+    raw_deliveries = raw_deliveries.withColumn("match_id", c("match_id").cast("int"))
+    latest = written(silver.latest_delivery_rows(raw_deliveries, whole_rows=True), "latest_balls")
+    decisions = publish_decisions(raw_matches, latest).checkpoint()
     released = decisions.where("status = 'published'").select("match_id")
-    held = decisions.where("status = 'held'").select("match_id", "reasons")
-    matches, balls = silver.matches_latest_version(raw_matches), silver.deliveries_dedup(raw_deliveries, whole_rows=True)
+    # Held matches are few. Spark knows the size of a written table, and balls need no shuffle to meet a small one.
+    held = written(decisions.where("status = 'held'").select("match_id", "reasons"), "held_matches")
+    matches, balls = silver.matches_latest_version(raw_matches), silver.clean_deliveries(latest)
     store.publish({
         "published.matches": matches.join(released, c("id") == c("match_id"), "left_semi"),
-        "published.deliveries": balls.join(released, "match_id", "left_semi").select(*balls.columns),
+        "published.deliveries": balls.join(held, "match_id", "left_anti").select(*balls.columns),
         "quarantine.matches": matches.join(held, c("id") == c("match_id")).select(*matches.columns, "reasons"),
         "quarantine.deliveries": balls.join(held, "match_id").select(*balls.columns, "reasons"),
         "published.decisions": decisions,

@@ -47,3 +47,10 @@ def test_run_summary_deals_out_new_balls(spark, data_root, monkeypatch):
     monkeypatch.setattr(summaries, "spread_by", lambda df, key: keys.append(key) or spreading.spread_by(df, key))
     assert jobs.approx_top_run_scorers(spark, f"{data_root}/sf0.001").count() >= 10
     assert keys == ["match_id"]
+
+
+def test_release_checks_share_one_shuffle_of_the_balls(spark, data_root, monkeypatch):
+    spreads = []
+    monkeypatch.setattr(silver, "spread_by", lambda df, key: spreads.append(key) or spreading.spread_by(df, key))
+    assert jobs.match_publish_gate(spark, f"{data_root}/sf0.001").count() > 0
+    assert spreads == ["match_id"]
