@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.operators.spreading import spread_by
 from crease.plans import gold, silver
 from crease.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 from crease.sources.bronze import read_landed
@@ -51,14 +52,25 @@ def silver_refresh(spark: SparkSession, raw_matches: DataFrame, raw_deliveries:
     return stored_row_counts(spark, store_root, SILVER_TABLES, store_fmt)
 
 
+@contextmanager
+def kept_by_match(balls: DataFrame) -> Iterator[DataFrame]:
+    """``balls`` shuffled once, by match, and kept that way inside the ``with`` block, for several tables to be made from them."""
+    kept = spread_by(balls, "match_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def gold_tables(matches: DataFrame, deliveries: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """The eleven gold tables of silver matches and deliveries by name, to be written inside the ``with`` block.
 
     The batting and bowling lines of each innings feed two tables each, so these
-    aggregates are kept meanwhile. All other tables read only the columns they use from the stored balls.
+    aggregates are kept meanwhile. Balls :func:`kept_by_match` meet their match and are added up where they are.
     """
-    enriched = silver.enrich_deliveries(deliveries, matches)
+    # Looking matches up in a hash table leaves the balls in place and in order; a merge join would sort them for every table.
+    enriched = silver.enrich_deliveries(deliveries, matches.hint("shuffle_hash"))
     batting = gold.batting_innings(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     bowling = gold.bowling_scorecard(enriched).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -82,7 +94,7 @@ def gold_tables(matches: DataFrame, deliveries: DataFrame) -> Iterator[dict[str,
 
 def gold_refresh(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, store_root: str, store_fmt: str = "parquet") -> DataFrame:
     """Write the eleven gold tables from silver matches and deliveries as concurrent jobs; audit the stored counts."""
-    with gold_tables(matches, deliveries) as tables:
+    with kept_by_match(deliveries) as balls, gold_tables(matches, balls) as tables:
         overwrite_tables([(df, *name.split(".")) for name, df in tables.items()], store_root, store_fmt)
     return stored_row_counts(spark, store_root, GOLD_TABLE_NAMES, store_fmt)
 
