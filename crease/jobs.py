@@ -174,9 +174,12 @@ def refresh_change_report(spark: SparkSession, root: str, store: str | None = No
                           fmt: str = "parquet") -> DataFrame:
     """Refresh the gold tables from what had landed before ``first_cutoff``, then from everything; report what the second refresh changed."""
     tables = _store(spark, store, "gold-changes", fmt)
-    landed = [read_raw(spark, root, name) for name in ("cricket_matches", "deliveries")]
-    changes.refreshed_gold(tables, *[df.where(F.col("loaded_at") < F.lit(first_cutoff).cast("timestamp")) for df in landed])
-    return changes.refreshed_gold(tables, *landed)
+    # Cast as the silver table has it: Spark would not recognise the partitioning behind a later cast.
+    deliveries = read_raw(spark, root, "deliveries").withColumn("match_id", F.col("match_id").cast("int"))
+    with refresh.kept_by_match(deliveries) as balls:
+        landed = [read_raw(spark, root, "cricket_matches"), balls]
+        changes.refreshed_gold(tables, *[df.where(F.col("loaded_at") < F.lit(first_cutoff).cast("timestamp")) for df in landed])
+        return changes.refreshed_gold(tables, *landed)
 
 
 def match_publish_gate(spark: SparkSession, root: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:

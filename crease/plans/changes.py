@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.spreading import spread_by
 from crease.plans import refresh
 from crease.plans.silver import clean_deliveries, clean_matches
 from crease.plans.summaries import GOLD_STATEMENTS
@@ -20,11 +21,14 @@ def row_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
 
     Rows pair off one to one when all columns are equal, NULL equalling NULL,
     so a row that is there twice needs two counterparts. A column that only one version has
-    counts as NULL in the other. Equal rows are counted within each task first, and no join is needed.
+    counts as NULL in the other. No join is needed. Rows that name a match are shuffled by it: neighbours then
+    stay together, and alike as they are, they take far less room than rows dealt out one by one.
     """
     old = after.limit(0) if before is None else before
     sides = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
         after.withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)), allowMissingColumns=True)
+    if "match_id" in sides.columns:
+        sides = spread_by(sides, "match_id")
     per_row = sides.groupBy(*[x for x in sides.columns if x not in ("_old", "_new")]).agg(
         F.sum("_old").alias("old"), F.sum("_new").alias("new"))
 

@@ -4,7 +4,7 @@ import pytest
 
 from crease import jobs
 from crease.operators import spreading
-from crease.plans import silver, summaries
+from crease.plans import refresh, silver, summaries
 
 
 def test_tasks_hold_a_bounded_number_of_rows():
@@ -54,3 +54,18 @@ def test_release_checks_share_one_shuffle_of_the_balls(spark, data_root, monkeyp
     monkeypatch.setattr(silver, "spread_by", lambda df, key: spreads.append(key) or spreading.spread_by(df, key))
     assert jobs.match_publish_gate(spark, f"{data_root}/sf0.001").count() > 0
     assert spreads == ["match_id"]
+
+
+def test_gold_tables_do_not_move_balls_again(spark, data_root, capsys):
+    matches, balls = (jobs.clean_matches(spark, f"{data_root}/sf0.001"), jobs.clean_deliveries(spark, f"{data_root}/sf0.001"))
+    with refresh.kept_by_match(balls) as kept, refresh.gold_tables(matches, kept) as tables:
+        for name in ("partnership_stats", "phase_stats"):
+            # The one shuffle is that of the match rows.
+            assert plan_of(tables[f"gold.{name}"], capsys).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_both_refreshes_of_a_change_report_share_one_shuffle_of_the_balls(spark, data_root, monkeypatch):
+    spreads = []
+    monkeypatch.setattr(refresh, "spread_by", lambda df, key: spreads.append(key) or spreading.spread_by(df, key))
+    assert jobs.refresh_change_report(spark, f"{data_root}/sf0.001").count() == 11
+    assert spreads == ["match_id"]
