@@ -4,7 +4,7 @@ import pytest
 
 from crease import jobs
 from crease.operators import spreading
-from crease.plans import refresh, silver, summaries
+from crease.plans import incremental, refresh, silver, summaries
 
 
 def test_tasks_hold_a_bounded_number_of_rows():
@@ -59,6 +59,7 @@ def test_release_checks_share_one_shuffle_of_the_balls(spark, data_root, monkeyp
 def test_gold_tables_do_not_move_balls_again(spark, data_root, capsys):
     matches, balls = (jobs.clean_matches(spark, f"{data_root}/sf0.001"), jobs.clean_deliveries(spark, f"{data_root}/sf0.001"))
     with refresh.kept_by_match(balls) as kept, refresh.gold_tables(matches, kept) as tables:
+        kept.count()  # Spark knows how kept rows are dealt out once they are there.
         for name in ("partnership_stats", "phase_stats"):
             # The one shuffle is that of the match rows.
             assert plan_of(tables[f"gold.{name}"], capsys).count("ENSURE_REQUIREMENTS") == 1
@@ -69,3 +70,22 @@ def test_both_refreshes_of_a_change_report_share_one_shuffle_of_the_balls(spark,
     monkeypatch.setattr(refresh, "spread_by", lambda df, key: spreads.append(key) or spreading.spread_by(df, key))
     assert jobs.refresh_change_report(spark, f"{data_root}/sf0.001").count() == 11
     assert spreads == ["match_id"]
+
+
+def test_export_looks_seasons_up_without_sorting_balls(spark, data_root, monkeypatch, capsys):
+    monkeypatch.setattr(summaries, "season_partitioned_export", lambda spark, balls, store: balls)
+    assert "ShuffledHashJoin" in plan_of(jobs.season_partitioned_export(spark, f"{data_root}/sf0.001"), capsys)
+
+
+def test_cards_of_a_batch_use_the_shuffle_of_its_balls(spark, data_root, capsys, tmp_path):
+    plans = []
+    incremental.run_incremental(incremental.BatchLog(spark, str(tmp_path)), spark.read.parquet(f"{data_root}/sf0.001/deliveries.parquet"), batches=1,
+                                on_batch=lambda rows, _: plans.append(plan_of(silver.clean_deliveries(rows).groupBy("match_id").count(), capsys)))
+    assert len(plans) == 1 and "REPARTITION_BY_NUM" in plans[0] and "ENSURE_REQUIREMENTS" not in plans[0]
+
+
+def test_full_refresh_shuffles_balls_once_for_its_gold_tables(spark, data_root, monkeypatch):
+    spreads = []
+    monkeypatch.setattr(refresh, "spread_by", lambda df, key: spreads.append(key) or spreading.spread_by(df, key))
+    assert jobs.medallion_refresh(spark, f"{data_root}/sf0.001").count() == 15
+    assert spreads == ["match_id"]
