@@ -93,10 +93,11 @@ def run_incremental(log: BatchLog, raw: DataFrame, batches: int = 4, on_batch=No
     low, t = log.high_water("deliveries"), c("loaded_at").cast("double")
     for upper in batch_bounds(raw, batches, low)[:stop_after]:
         rows = raw.where(t <= upper if low is None else (t > low) & (t <= upper))
-        rows = silver.latest_delivery_rows(rows, whole_rows=True)
+        # Cast as the silver table has it: Spark would not recognise the partitioning behind a later cast.
+        rows = silver.latest_delivery_rows(rows.withColumn("match_id", c("match_id").cast("int")), whole_rows=True)
         if on_batch is not None:
             on_batch(rows, upper)
-        log.add("deliveries", upper, rows)
+        log.add("deliveries", upper, rows.withColumn("match_id", c("match_id").cast("bigint")))
         low = upper
     if low is not None:
         log.merge("deliveries", stored_deliveries(log))
