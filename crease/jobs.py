@@ -593,6 +593,5 @@ def bowler_phase_economy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batting_position_stats(spark: SparkSession, root: str) -> DataFrame:
-    deliveries = dedup_deliveries(spark, root)
-    return official.batting_position_stats(official.official_batting_scorecard(deliveries),
-                                           official.batting_positions(deliveries), latest_matches(spark, root))
+    positions = official.batting_positions(official.batting_lines(dedup_deliveries(spark, root)))
+    return official.batting_position_stats(positions, latest_matches(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import count_where, is_credited_wicket, is_legal, overs_text, pct, per_over, ratio
+from crease.functions import count_where, flag, is_credited_wicket, is_legal, overs_text, pct, per_over, ratio
 from crease.operators.ranking import numbered, top_with_ties
 from crease.plans.registry import PLAYER_NAME_RESOLUTION_SQL
 from crease.plans.silver import DEDUP_DELIVERIES_CTE, LATEST_MATCHES_CTE
@@ -24,11 +24,16 @@ def _illegal() -> F.Column:
 
 
 def official_batting_scorecard(deliveries: DataFrame) -> DataFrame:
-    """Batting card per innings: every name at the crease, runs, balls (wides excluded), how out.
+    """Batting card per innings: every name at the crease, runs, balls (wides excluded), how out."""
+    return batting_lines(deliveries).drop("arrived")
+
+
+def batting_lines(deliveries: DataFrame) -> DataFrame:
+    """The batting card per innings, and when each batter ``arrived`` at the crease.
 
     Each ball contributes up to three records (the batter, the non-striker and
     the dismissed player) to a single aggregation per (match, innings, name),
-    so the card takes one shuffle.
+    so the card takes one shuffle. At a batter's first ball the striker arrives before the non-striker.
     """
     roles = F.array(
         F.struct(F.lit("bat").alias("role"), c("batter").alias("name")),
@@ -47,6 +52,7 @@ def official_batting_scorecard(deliveries: DataFrame) -> DataFrame:
         count_where(bat & (c("batsman_runs") == 6)).alias("sixes"),
         F.min(F.when(c("r.role") == "out", F.struct("over", "ball", "dismissal_kind", "fielder", "bowler"))
               ).alias("_w"),
+        F.min(F.when(c("r.role") != "out", F.struct("over", "ball", flag(c("r.role") == "ns").alias("end")))).alias("arrived"),
     )
     kind = c("_w.dismissal_kind")
     return card.where(c("_present") > 0).select(
@@ -54,7 +60,7 @@ def official_batting_scorecard(deliveries: DataFrame) -> DataFrame:
         F.when(c("_w").isNotNull() & (kind != "retired hurt"), 1).otherwise(0).alias("out"),
         kind.alias("dismissal_kind"), c("_w.fielder").alias("fielder"),
         F.when(~kind.isin("run out", "retired hurt"), c("_w.bowler")).alias("bowler_credited"),
-        pct("runs", "balls_faced", None).alias("strike_rate"),
+        pct("runs", "balls_faced", None).alias("strike_rate"), "arrived",
     )
 
 
@@ -272,25 +278,19 @@ LEFT JOIN cb ON p.player_name = cb.batter LEFT JOIN cw ON p.player_name = cw.bow
     "{resolution}", PLAYER_NAME_RESOLUTION_SQL)
 
 
-def batting_positions(deliveries: DataFrame) -> DataFrame:
-    """Each batter's position in an innings: order of first arrival at the crease.
+def batting_positions(lines: DataFrame) -> DataFrame:
+    """:func:`batting_lines` with each batter's ``position`` in the innings: the order of first arrival at the crease.
 
-    At a batter's first ball the striker precedes the non-striker, so the
-    openers are 1 and 2. The ranking window covers one innings.
+    The openers are 1 and 2. The ranking window covers one innings.
     """
-    arrivals = deliveries.select("match_id", "inning", F.explode(F.array(
-        F.struct(c("batter").alias("name"), c("over"), c("ball"), F.lit(0).alias("end")),
-        F.struct(c("non_striker").alias("name"), c("over"), c("ball"), F.lit(1).alias("end")))).alias("a"))
-    first = arrivals.groupBy("match_id", "inning", c("a.name").alias("batter")).agg(
-        F.min(F.struct("a.over", "a.ball", "a.end")).alias("_first"))
-    order = Window.partitionBy("match_id", "inning").orderBy("_first", "batter")
-    return first.select("match_id", "inning", "batter", F.row_number().over(order).cast("int").alias("position"))
+    order = Window.partitionBy("match_id", "inning").orderBy("arrived", "batter")
+    return lines.withColumn("position", F.row_number().over(order).cast("int")).drop("arrived")
 
 
-def batting_position_stats(card: DataFrame, positions: DataFrame, matches: DataFrame) -> DataFrame:
+def batting_position_stats(positions: DataFrame, matches: DataFrame) -> DataFrame:
     """Runs, outs, average and strike rate by season and batting position (standard scoring)."""
     seasons = matches.select(c("id").alias("match_id"), "season")
-    rows = card.join(positions, ["match_id", "inning", "batter"], "inner").join(seasons, "match_id", "inner")
+    rows = positions.dropna(subset=["inning", "batter"]).join(seasons, "match_id", "inner")
     stats = rows.groupBy("season", "position").agg(
         F.count(F.lit(1)).alias("innings"), F.sum("runs").alias("runs"), F.sum("balls_faced").alias("balls"),
         F.sum("out").cast("bigint").alias("outs"))

@@ -42,6 +42,10 @@ def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_positions_and_cards_of_batters_share_one_shuffle_of_the_balls(spark, data_root, capsys):
+    assert plan_of(jobs.batting_position_stats(spark, f"{data_root}/sf0.001"), capsys).count("REPARTITION_BY_NUM") == 1
+
+
 def test_run_summary_deals_out_new_balls(spark, data_root, monkeypatch):
     keys = []
     monkeypatch.setattr(summaries, "spread_by", lambda df, key: keys.append(key) or spreading.spread_by(df, key))
