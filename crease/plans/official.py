@@ -35,23 +35,23 @@ def batting_lines(deliveries: DataFrame) -> DataFrame:
     the dismissed player) to a single aggregation per (match, innings, name),
     so the card takes one shuffle. At a batter's first ball the striker arrives before the non-striker.
     """
+    # Only wicket records carry names beside the batter's: the aggregation sorts its records, and most are not wickets.
+    wicket = F.struct("over", "ball", "dismissal_kind", "fielder", "bowler")
     roles = F.array(
-        F.struct(F.lit("bat").alias("role"), c("batter").alias("name")),
-        F.struct(F.lit("ns").alias("role"), c("non_striker").alias("name")),
-        F.when(c("is_wicket") == 1, F.struct(F.lit("out").alias("role"), c("player_dismissed").alias("name"))),
+        F.struct(F.lit("bat").alias("role"), c("batter").alias("name"), F.when(F.lit(False), wicket).alias("wicket")),
+        F.struct(F.lit("ns").alias("role"), c("non_striker").alias("name"), F.when(F.lit(False), wicket).alias("wicket")),
+        F.when(c("is_wicket") == 1, F.struct(F.lit("out").alias("role"), c("player_dismissed").alias("name"), wicket.alias("wicket"))),
     )
-    records = deliveries.select("match_id", "inning", "over", "ball", "batsman_runs", "extras_type",
-                                "dismissal_kind", "fielder", "bowler",
+    records = deliveries.select("match_id", "inning", "over", "ball", "batsman_runs", flag(c("extras_type") != "wides").alias("_faced"),
                                 F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
     bat = c("r.role") == "bat"
     card = records.groupBy("match_id", "inning", c("r.name").alias("batter")).agg(
         count_where(c("r.role").isin("bat", "ns")).alias("_present"),
         F.coalesce(F.sum(F.when(bat, c("batsman_runs"))), F.lit(0)).cast("bigint").alias("runs"),
-        count_where(bat & (c("extras_type") != "wides")).alias("balls_faced"),
+        count_where(bat & (c("_faced") == 1)).alias("balls_faced"),
         count_where(bat & (c("batsman_runs") == 4)).alias("fours"),
         count_where(bat & (c("batsman_runs") == 6)).alias("sixes"),
-        F.min(F.when(c("r.role") == "out", F.struct("over", "ball", "dismissal_kind", "fielder", "bowler"))
-              ).alias("_w"),
+        F.min("r.wicket").alias("_w"),
         F.min(F.when(c("r.role") != "out", F.struct("over", "ball", flag(c("r.role") == "ns").alias("end")))).alias("arrived"),
     )
     kind = c("_w.dismissal_kind")
