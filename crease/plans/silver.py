@@ -138,7 +138,10 @@ def latest_delivery_rows(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
         return latest.where(F.col("loaded_at") == F.col("_latest")).drop("_latest").distinct()
     balls = raw.withColumn("match_id", F.col("match_id").cast("int"))
     loads = spread_by(balls, "match_id").sortWithinPartitions(*BALL_KEY).withColumn("_latest", F.max("loaded_at").over(Window.partitionBy("match_id")))
-    return loads.where(F.col("loaded_at") == F.col("_latest")).drop("_latest").dropDuplicates(BALL_KEY)
+    # Copies of a ball share its rank, so the first of them is the row whose number is its rank: no table of all balls is built to find them.
+    over = Window.partitionBy(*BALL_KEY[:-1]).orderBy(BALL_KEY[-1])
+    latest = loads.where(F.col("loaded_at") == F.col("_latest")).select("*", (F.row_number().over(over) == F.rank().over(over)).alias("_is_first"))
+    return latest.where("_is_first").drop("_latest", "_is_first")
 
 
 def deliveries_dedup(raw: DataFrame, whole_rows: bool = False) -> DataFrame:

@@ -181,3 +181,13 @@ def test_balls_are_shuffled_once_for_deduplication_and_innings(spark, data_root)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_one_row_is_kept_of_each_ball_of_the_latest_load(spark):
+    later = T0 + dt.timedelta(days=1)
+    raw = spark.createDataFrame([
+        _ball(ball=9), _ball(loaded_at=later), _ball(loaded_at=later), _ball(loaded_at=later), _ball(ball=2, loaded_at=later), _ball(over=1, loaded_at=later),
+        _ball(ball=None, loaded_at=later), _ball(ball=None, loaded_at=later), _ball(match_id=2), _ball(match_id=2), _ball(match_id=None),
+    ], RAW_DELIVERIES)
+    kept = silver.deliveries_dedup(raw).select("match_id", "over", "ball").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, 0, None), (1, 0, 1), (1, 0, 2), (1, 1, 1), (2, 0, 1)], key=repr)

@@ -1,5 +1,7 @@
 """Balls are dealt out by match over a number of tasks that follows from their count."""
 
+import re
+
 import pytest
 
 from crease import jobs
@@ -42,6 +44,14 @@ def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
     assert "REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("name", [
+    "extras_breakdown",
+])
+def test_copies_are_found_without_a_group_for_each_ball(spark, data_root, capsys, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*\bball#", plan)
+
+
 def test_positions_and_cards_of_batters_share_one_shuffle_of_the_balls(spark, data_root, capsys):
     assert plan_of(jobs.batting_position_stats(spark, f"{data_root}/sf0.001"), capsys).count("REPARTITION_BY_NUM") == 1
 
