@@ -47,6 +47,7 @@ def test_balls_are_dealt_out_by_row_count(spark, data_root, capsys, name):
 @pytest.mark.parametrize("name", [
     "extras_breakdown",
     "dismissal_kind_breakdown",
+    "phase_pivot",
 ])
 def test_copies_are_found_without_a_group_for_each_ball(spark, data_root, capsys, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), capsys)
